@@ -44,3 +44,13 @@ def ratio(numerator: Column, denominator: Column) -> Column:
     """``numerator / denominator`` as a double, 0 when the denominator is not positive."""
     return F.when(denominator > 0, numerator.cast("double") / denominator.cast("double")) \
         .otherwise(F.lit(0.0))
+
+
+def exact_mean(x: Column) -> Column:
+    """Mean of a double column summed as decimals, so it does not depend on row order.
+
+    Floating-point partial sums give last-digit differences between runs,
+    which can flip a value on a rounding boundary; decimal addition is exact.
+    Values up to 10**26 in magnitude with 12 decimal places are exact.
+    """
+    return F.avg(x.cast("decimal(38,12)")).cast("double")

@@ -147,7 +147,7 @@ def _vital_groups(vitals: DataFrame, median: Column | None) -> DataFrame:
     aggs = [
         _count().alias("observation_count"),
         F.count_distinct("patient_id").cast("bigint").alias("patient_count"),
-        F.avg("value_quantity").alias("avg_value"),
+        calc.exact_mean(F.col("value_quantity")).alias("avg_value"),
         F.stddev_samp("value_quantity").alias("std_dev"),
         F.min("value_quantity").alias("min_value"),
         F.max("value_quantity").alias("max_value"),
@@ -265,7 +265,7 @@ def _labs(observations: DataFrame) -> DataFrame:
 def lab_baselines(observations: DataFrame, min_rows: int = 50) -> DataFrame:
     """Mean, sample deviation and count per lab code, display and unit (groups of ``min_rows``+)."""
     return (_labs(observations).groupBy("code", "code_display", "value_unit")
-            .agg(F.avg("value_quantity").alias("mean_val"),
+            .agg(calc.exact_mean(F.col("value_quantity")).alias("mean_val"),
                  F.stddev_samp("value_quantity").alias("std_val"),
                  _count().alias("total_obs"))
             .filter(F.col("total_obs") >= min_rows))

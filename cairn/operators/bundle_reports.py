@@ -63,9 +63,10 @@ def bundle_profile(bundle_source: DataFrame, prefix: str = "") -> DataFrame:
     types = F.transform(F.col("entries"), _entry_type)
 
     def count_of(name: str) -> Column:
-        return F.size(F.filter(types, lambda t: F.coalesce(t == name, F.lit(False)))).cast("bigint")
+        hits = F.size(F.filter(types, lambda t: F.coalesce(t == name, F.lit(False))))
+        return F.coalesce(hits, F.lit(0)).cast("bigint")
 
-    total = F.size(F.col("entries")).cast("bigint")
+    total = F.coalesce(F.size(F.col("entries")), F.lit(0)).cast("bigint")
     with_counts = ok.select(
         "path",
         count_of("Patient").alias("patients"),
@@ -220,7 +221,8 @@ def flatten_observations(bundle_source: DataFrame, prefix: str = "") -> DataFram
 
 def _type_count(name: str) -> Column:
     types = F.transform(F.col("entries"), _entry_type)
-    return F.size(F.filter(types, lambda t: F.coalesce(t == name, F.lit(False))))
+    return F.coalesce(F.size(F.filter(types, lambda t: F.coalesce(t == name, F.lit(False)))),
+                      F.lit(0))
 
 
 def load_totals(bundle_source: DataFrame, prefix: str = "") -> DataFrame:
