@@ -143,10 +143,16 @@ def _vitals(observations: DataFrame) -> DataFrame:
 
 
 def _vital_groups(vitals: DataFrame, median: Column | None) -> DataFrame:
+    """Per (code, display, unit): counts, mean, deviation, extremes and optional median.
+
+    The distinct patient count is computed on its own (per group and patient,
+    then per group) and joined back on the group keys: mixed with the
+    percentile sketch in one aggregate, Spark's distinct rewrite would carry
+    a sketch buffer through every expanded row.
+    """
     keys = ["code", "code_display", "value_unit"]
     aggs = [
         _count().alias("observation_count"),
-        F.count_distinct("patient_id").cast("bigint").alias("patient_count"),
         calc.exact_mean(F.col("value_quantity")).alias("avg_value"),
         F.stddev_samp("value_quantity").alias("std_dev"),
         F.min("value_quantity").alias("min_value"),
@@ -154,7 +160,13 @@ def _vital_groups(vitals: DataFrame, median: Column | None) -> DataFrame:
     ]
     if median is not None:
         aggs.append(median.alias("median_value"))
-    return vitals.groupBy(*keys).agg(*aggs)
+    stats = vitals.groupBy(*keys).agg(*aggs)
+    patients = (vitals.groupBy(*keys, "patient_id").agg(F.lit(1).alias("_one"))
+                .groupBy(*keys).agg(_count().alias("patient_count"))
+                .select(*[F.col(k).alias(k + "_p") for k in keys], "patient_count"))
+    joined = stats.join(patients, _same_keys(keys, "_p"), "inner")
+    return joined.select(*keys, "observation_count", "patient_count",
+                         *[c for c in stats.columns if c not in keys and c != "observation_count"])
 
 
 def _vital_output(groups: DataFrame) -> DataFrame:

@@ -262,42 +262,39 @@ def violations_of(kept_resources: DataFrame, carry: tuple[str, ...] = ()) -> Dat
     One row per ``carry`` values, table, column and kind with its count.
     Kinds: ``missing`` (a NULL required id), ``bad_date`` (non-empty date text
     whose first ten characters are not a date) and ``bad_timestamp``
-    (non-empty date-time text that is not ISO 8601).
+    (non-empty date-time text that is not ISO 8601). All rules are checked in
+    one pass over the kept resources.
     """
-    checks = {
-        "patients": (flatten.patient_rows,
-                     [("patient_id", "missing", lambda: F.col("patient_id").isNull()),
-                      ("birth_date", "bad_date", lambda: fhir.bad_date(F.col("raw_birth_date"))),
-                      ("deceased_date", "bad_date",
-                       lambda: fhir.bad_date(F.col("raw_deceased_date")))]),
-        "conditions": (flatten.condition_rows,
-                       [("condition_id", "missing", lambda: F.col("condition_id").isNull()),
-                        ("patient_id", "missing", lambda: F.col("patient_id").isNull()),
-                        ("onset_date", "bad_date", lambda: fhir.bad_date(F.col("raw_onset_date"))),
-                        ("abatement_date", "bad_date",
-                         lambda: fhir.bad_date(F.col("raw_abatement_date")))]),
-        "observations": (flatten.observation_rows,
-                         [("observation_id", "missing",
-                           lambda: F.col("observation_id").isNull()),
-                          ("patient_id", "missing", lambda: F.col("patient_id").isNull()),
-                          ("effective_date", "bad_timestamp",
-                           lambda: fhir.bad_timestamp(F.col("raw_effective_date")))]),
-    }
-    parts = []
-    for table, (builder, rules) in checks.items():
-        rows = builder(kept_resources, carry=carry, with_raw=True)
-        found = F.array(*[
-            F.when(test(), F.struct(F.lit(column).alias("column_name"), F.lit(kind).alias("violation")))
-            for column, kind, test in rules])
-        parts.append(rows.select(
-            *carry, F.lit(table).alias("table_name"),
-            F.explode(F.filter(found, lambda x: x.isNotNull())).alias("v")))
-    union = parts[0]
-    for part in parts[1:]:
-        union = union.unionByName(part)
-    return (union.groupBy(*carry, "table_name",
-                          F.col("v.column_name").alias("column_name"),
-                          F.col("v.violation").alias("violation"))
+    r, rtype = F.col("resource"), F.col("resource_type")
+    resource_id = fhir.text(r, "$.id")
+    subject_id = fhir.reference_id(flatten.subject_reference(r))
+    rules = [
+        ("patients", "Patient", "patient_id", "missing", resource_id.isNull()),
+        ("patients", "Patient", "birth_date", "bad_date",
+         fhir.bad_date(fhir.text(r, "$.birthDate"))),
+        ("patients", "Patient", "deceased_date", "bad_date",
+         fhir.bad_date(fhir.text(r, "$.deceasedDateTime"))),
+        ("conditions", "Condition", "condition_id", "missing", resource_id.isNull()),
+        ("conditions", "Condition", "patient_id", "missing", subject_id.isNull()),
+        ("conditions", "Condition", "onset_date", "bad_date",
+         fhir.bad_date(fhir.text(r, "$.onsetDateTime"))),
+        ("conditions", "Condition", "abatement_date", "bad_date",
+         fhir.bad_date(fhir.text(r, "$.abatementDateTime"))),
+        ("observations", "Observation", "observation_id", "missing", resource_id.isNull()),
+        ("observations", "Observation", "patient_id", "missing", subject_id.isNull()),
+        ("observations", "Observation", "effective_date", "bad_timestamp",
+         fhir.bad_timestamp(fhir.text(r, "$.effectiveDateTime"))),
+    ]
+    found = F.array(*[
+        F.when((rtype == kind_of) & test,
+               F.struct(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
+                        F.lit(kind).alias("violation")))
+        for table, kind_of, column, kind, test in rules])
+    hits = kept_resources.select(
+        *carry, F.explode(F.filter(found, lambda x: x.isNotNull())).alias("v"))
+    return (hits.groupBy(*carry, F.col("v.table_name").alias("table_name"),
+                         F.col("v.column_name").alias("column_name"),
+                         F.col("v.violation").alias("violation"))
             .agg(F.count(F.lit(1)).cast("bigint").alias("rows")))
 
 

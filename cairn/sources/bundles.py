@@ -196,14 +196,27 @@ def decode(listed: DataFrame) -> DataFrame:
     return with_entries.select(*carry, "is_object", "entry_count", "entries", error.alias("error"))
 
 
+def _where_error(decoded: DataFrame, test: Column, columns: list[str]) -> DataFrame:
+    """Rows of ``decoded`` passing ``test``, through a one-row generator per file.
+
+    A plain filter on ``error`` would be pushed below the projection that
+    parses the file, so every file would be parsed twice (once for the filter,
+    once for the output). Filters are not pushed below a generator, so the
+    verdict and the parsed document are computed once per file.
+    """
+    packed = F.struct(*[F.col(c) for c in columns])
+    return decoded.select(F.inline(F.when(test, F.array(packed))))
+
+
 def processed(decoded: DataFrame) -> DataFrame:
-    """Files that decoded cleanly."""
-    return decoded.filter(F.col("error").isNull())
+    """Files that decoded cleanly (every column but ``error``)."""
+    return _where_error(decoded, F.col("error").isNull(),
+                        [c for c in decoded.columns if c != "error"])
 
 
 def rejected(decoded: DataFrame) -> DataFrame:
     """Files set aside, with the reason."""
-    return decoded.filter(F.col("error").isNotNull()).select("path", "error")
+    return _where_error(decoded, F.col("error").isNotNull(), ["path", "error"])
 
 
 def entries_of(decoded_ok: DataFrame) -> DataFrame:
