@@ -187,7 +187,10 @@ def commit_batches(wh: Warehouse, staged: DataFrame, run_id: str, batches: list[
     """Write the given batches to the three tables, then record them as committed."""
     if not batches:
         return
-    chosen = staged_kept(staged).filter(F.col("batch_no").isin(*batches))
+    low, high = min(batches), max(batches)
+    chosen = staged_kept(staged).filter(F.col("batch_no").between(low, high))
+    if high - low + 1 != len(batches):
+        chosen = chosen.filter(F.col("batch_no").isin(*batches))
     for table, build in flatten.ROW_BUILDERS.items():
         if sum(counts[b][table] for b in batches) == 0:
             continue
