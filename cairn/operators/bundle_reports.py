@@ -256,16 +256,13 @@ def observation_date_range(bundle_source: DataFrame, prefix: str = "") -> DataFr
     return date_range_of(kept(bundle_source, prefix))
 
 
-def violations_of(kept_resources: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
-    """Required-field and ill-typed values of the rows a load would write.
+def violation_list(r: Column, rtype: Column) -> Column:
+    """The rule violations of one kept resource, as an array of (table, column, kind).
 
-    One row per ``carry`` values, table, column and kind with its count.
     Kinds: ``missing`` (a NULL required id), ``bad_date`` (non-empty date text
     whose first ten characters are not a date) and ``bad_timestamp``
-    (non-empty date-time text that is not ISO 8601). All rules are checked in
-    one pass over the kept resources.
+    (non-empty date-time text that is not ISO 8601).
     """
-    r, rtype = F.col("resource"), F.col("resource_type")
     resource_id = fhir.text(r, "$.id")
     subject_id = fhir.reference_id(flatten.subject_reference(r))
     rules = [
@@ -290,8 +287,17 @@ def violations_of(kept_resources: DataFrame, carry: tuple[str, ...] = ()) -> Dat
                F.struct(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
                         F.lit(kind).alias("violation")))
         for table, kind_of, column, kind, test in rules])
+    return F.filter(found, lambda x: x.isNotNull())
+
+
+def violations_of(kept_resources: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Rule violations of the rows a load would write, counted per table, column and kind.
+
+    One row per ``carry`` values, table, column and kind with its count; all
+    rules are checked in one pass over the kept resources.
+    """
     hits = kept_resources.select(
-        *carry, F.explode(F.filter(found, lambda x: x.isNotNull())).alias("v"))
+        *carry, F.explode(violation_list(F.col("resource"), F.col("resource_type"))).alias("v"))
     return (hits.groupBy(*carry, F.col("v.table_name").alias("table_name"),
                          F.col("v.column_name").alias("column_name"),
                          F.col("v.violation").alias("violation"))

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cairn import schemas
 from cairn.functions import fhir
 
 # Typed views of the nested lists the flattening reads.
@@ -78,15 +79,13 @@ def subject_reference(resource: Column) -> Column:
     return fhir.text(resource, "$.subject.reference")
 
 
-def patient_rows(kept: DataFrame, carry: Sequence[str] = (), with_raw: bool = False) -> DataFrame:
-    """One patients row per Patient resource."""
-    R = F.col("resource")
+def patient_columns(R: Column, with_raw: bool = False) -> list[Column]:
+    """The patients columns of a Patient resource, as expressions."""
     race, ethnicity = race_ethnicity(R)
     address = first_address(R)
     flag, date = deceased(R)
     birth_raw = fhir.text(R, "$.birthDate")
     cols = [
-        *carry,
         fhir.text(R, "$.id").alias("patient_id"),
         fhir.date_prefix(birth_raw).alias("birth_date"),
         fhir.text(R, "$.gender").alias("gender"),
@@ -101,18 +100,16 @@ def patient_rows(kept: DataFrame, carry: Sequence[str] = (), with_raw: bool = Fa
     if with_raw:
         cols += [birth_raw.alias("raw_birth_date"),
                  fhir.text(R, "$.deceasedDateTime").alias("raw_deceased_date")]
-    return _of_type(kept, "Patient").select(*cols)
+    return cols
 
 
-def condition_rows(kept: DataFrame, carry: Sequence[str] = (), with_raw: bool = False) -> DataFrame:
-    """One conditions row per Condition resource."""
-    R = F.col("resource")
+def condition_columns(R: Column, with_raw: bool = False) -> list[Column]:
+    """The conditions columns of a Condition resource, as expressions."""
     coding = fhir.first_coding(R, "$.code.coding")
     status = fhir.first_coding(R, "$.clinicalStatus.coding", "code:string")
     onset_raw = fhir.text(R, "$.onsetDateTime")
     abatement_raw = fhir.text(R, "$.abatementDateTime")
     cols = [
-        *carry,
         fhir.text(R, "$.id").alias("condition_id"),
         fhir.reference_id(subject_reference(R)).alias("patient_id"),
         coding["code"].alias("code"),
@@ -123,18 +120,15 @@ def condition_rows(kept: DataFrame, carry: Sequence[str] = (), with_raw: bool =
     ]
     if with_raw:
         cols += [onset_raw.alias("raw_onset_date"), abatement_raw.alias("raw_abatement_date")]
-    return _of_type(kept, "Condition").select(*cols)
+    return cols
 
 
-def observation_rows(kept: DataFrame, carry: Sequence[str] = (),
-                     with_raw: bool = False) -> DataFrame:
-    """One observations row per Observation resource; ``component[]`` is not read."""
-    R = F.col("resource")
+def observation_columns(R: Column, with_raw: bool = False) -> list[Column]:
+    """The observations columns of an Observation resource; ``component[]`` is not read."""
     coding = fhir.first_coding(R, "$.code.coding")
     quantity, unit, string = observation_value(R)
     effective_raw = fhir.text(R, "$.effectiveDateTime")
     cols = [
-        *carry,
         fhir.text(R, "$.id").alias("observation_id"),
         fhir.reference_id(subject_reference(R)).alias("patient_id"),
         coding["code"].alias("code"),
@@ -147,7 +141,37 @@ def observation_rows(kept: DataFrame, carry: Sequence[str] = (),
     ]
     if with_raw:
         cols += [effective_raw.alias("raw_effective_date")]
-    return _of_type(kept, "Observation").select(*cols)
+    return cols
+
+
+COLUMN_BUILDERS = {
+    "patients": ("Patient", patient_columns),
+    "conditions": ("Condition", condition_columns),
+    "observations": ("Observation", observation_columns),
+}
+
+
+def rows_of(table: str, kept: DataFrame, carry: Sequence[str] = (),
+            with_raw: bool = False) -> DataFrame:
+    """One ``table`` row per kept resource of the matching type."""
+    rtype, build = COLUMN_BUILDERS[table]
+    return _of_type(kept, rtype).select(*carry, *build(F.col("resource"), with_raw))
+
+
+def patient_rows(kept: DataFrame, carry: Sequence[str] = (), with_raw: bool = False) -> DataFrame:
+    """One patients row per Patient resource."""
+    return rows_of("patients", kept, carry, with_raw)
+
+
+def condition_rows(kept: DataFrame, carry: Sequence[str] = (), with_raw: bool = False) -> DataFrame:
+    """One conditions row per Condition resource."""
+    return rows_of("conditions", kept, carry, with_raw)
+
+
+def observation_rows(kept: DataFrame, carry: Sequence[str] = (),
+                     with_raw: bool = False) -> DataFrame:
+    """One observations row per Observation resource; ``component[]`` is not read."""
+    return rows_of("observations", kept, carry, with_raw)
 
 
 ROW_BUILDERS = {
@@ -155,3 +179,38 @@ ROW_BUILDERS = {
     "conditions": condition_rows,
     "observations": observation_rows,
 }
+
+
+def staged_columns(R: Column, rtype: Column) -> list[Column]:
+    """All three tables' columns for one resource, prefixed ``patients__`` and so on.
+
+    Only the columns of the resource's own type are filled; a staged row
+    then serves whichever table its type feeds.
+    """
+    cols = []
+    for table, (name, build) in COLUMN_BUILDERS.items():
+        for field_name, col in zip(staged_names(table), build(R, with_raw=True)):
+            cols.append(F.when(rtype == name, col).alias(f"{table}__{field_name}"))
+    return cols
+
+
+# Raw source texts kept next to the flattened columns for validation.
+RAW_COLUMNS = {
+    "patients": ("raw_birth_date", "raw_deceased_date"),
+    "conditions": ("raw_onset_date", "raw_abatement_date"),
+    "observations": ("raw_effective_date",),
+}
+
+
+def staged_names(table: str) -> list[str]:
+    """Flattened column names of ``table`` (without run stamps), then its raw texts."""
+    return [c for c in schemas.columns(table) if c not in ("run_id", "loaded_at")] + \
+        list(RAW_COLUMNS[table])
+
+
+def from_staged(staged: DataFrame, table: str, carry: Sequence[str] = ()) -> DataFrame:
+    """The ``table`` rows held in a staged frame, with their declared column names."""
+    rtype = COLUMN_BUILDERS[table][0]
+    names = [c for c in schemas.columns(table) if c not in ("run_id", "loaded_at")]
+    return staged.filter(F.col("resource_type") == rtype).select(
+        *carry, *[F.col(f"{table}__{n}").alias(n) for n in names])

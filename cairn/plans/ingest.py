@@ -39,9 +39,20 @@ from cairn.sources import bundles as B
 from cairn.sources.tables import BATCH_COLUMN, Warehouse
 
 STAGING_FOLDER = "_staging"
-STAGED_DDL = ("path string, modified_at timestamp, error string, file_row boolean, "
-              "entry_no int, resource_type string, resource_id string, resource variant, "
-              "batch_no int")
+
+# The path -> batch map is broadcast up to this many files (about 100 bytes a
+# row); larger lists are joined by an explicit shuffle on path.
+BROADCAST_FILES = 200_000
+def staged_ddl() -> str:
+    """Schema of a run's staging table."""
+    cols = ["path string", "modified_at timestamp", "error string", "file_row boolean",
+            "entry_no int", "resource_type string", "resource_id string",
+            "violations array<struct<table_name:string,column_name:string,violation:string>>"]
+    for table in schemas.DATA_TABLES:
+        types = dict(f.split(" ", 1) for f in (x.strip() for x in schemas.TABLE_DDL[table].split(",")))
+        for name in flatten.staged_names(table):
+            cols.append(f"{table}__{name} {types.get(name, 'string')}")
+    return ", ".join(cols + ["batch_no int"])
 
 
 @dataclass
@@ -107,8 +118,11 @@ def staged_items(contents: DataFrame) -> DataFrame:
     """One row per kept entry of a processed file, plus one row for every other file.
 
     ``contents`` has ``path``, ``modified_at``, ``content`` and ``batch_no``.
-    Each file is parsed once. ``file_row`` marks exactly one row per file, so
-    file verdicts and entries come from the same table.
+    Each file is parsed once. A kept entry's row holds its flattened columns
+    for its own table (``patients__*``, ``conditions__*``,
+    ``observations__*``), the raw date texts and its rule violations, so the
+    staged table is typed and small: no raw JSON is kept. ``file_row`` marks
+    exactly one row per file, so file verdicts come from the same table.
     """
     decoded = B.decode(B.spread(contents))
 
@@ -124,14 +138,34 @@ def staged_items(contents: DataFrame) -> DataFrame:
     rows = decoded.select("batch_no", "path", "modified_at", "error",
                           F.get(kept, 0)["entry_no"].alias("_first"),
                           F.explode_outer(kept).alias("item"))
-    return rows.select(
+    with_item = rows.select(
         "batch_no", "path", "modified_at", "error",
         (F.col("item").isNull() | (F.col("item.entry_no") == F.col("_first"))).alias("file_row"),
         F.col("item.entry_no").alias("entry_no"),
         F.col("item.resource_type").alias("resource_type"),
-        fhir.text(F.col("item.resource"), "$.id").alias("resource_id"),
-        F.col("item.resource").alias("resource"),
-    )
+        F.col("item.resource").alias("resource"))
+    r, rtype = F.col("resource"), F.col("resource_type")
+    return with_item.select(
+        "batch_no", "path", "modified_at", "error", "file_row", "entry_no", "resource_type",
+        fhir.text(r, "$.id").alias("resource_id"),
+        bundle_reports.violation_list(r, rtype).alias("violations"),
+        *flatten.staged_columns(r, rtype))
+
+
+def attach_batches(contents: DataFrame, batches: DataFrame) -> DataFrame:
+    """Add each listed file's batch number to its content, keeping parsing parallel.
+
+    A map of at most ``BROADCAST_FILES`` files is broadcast (its size is
+    checked first), so the file contents are not shuffled. A larger map is
+    joined by a shuffle on path with a fixed partition count, which adaptive
+    execution does not merge into too few tasks for the parsing that follows.
+    """
+    spark = contents.sparkSession
+    if batches.count() <= BROADCAST_FILES:
+        return contents.join(F.broadcast(batches), "path")
+    parts = max(spark.sparkContext.defaultParallelism,
+                int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return contents.repartition(parts, "path").join(batches.repartition(parts, "path"), "path")
 
 
 def staging_path(wh: Warehouse, run_id: str) -> str:
@@ -145,10 +179,10 @@ def stage(wh: Warehouse, bundle_source: DataFrame, run_id: str,
     fs, marker = wh._fs_path(f"{path}/_SUCCESS")
     if not fs.exists(marker):
         batches = list_run_files(wh, bundle_source, options)
-        contents = bundle_source.select("path", "modified_at", "content").join(batches, "path")
-        (staged_items(contents).write.mode("overwrite")
+        contents = attach_batches(bundle_source.select("path", "modified_at", "content"), batches)
+        (staged_items(contents).hint("rebalance", "batch_no").write.mode("overwrite")
          .partitionBy("batch_no").parquet(path))
-    return wh.spark.read.schema(STAGED_DDL).parquet(path)
+    return wh.spark.read.schema(staged_ddl()).parquet(path)
 
 
 def staged_files(staged: DataFrame) -> DataFrame:
@@ -163,7 +197,9 @@ def staged_kept(staged: DataFrame) -> DataFrame:
 
 def first_violation(staged: DataFrame) -> tuple[int, str] | None:
     """The first batch whose rows break the table rules, with a message; None if clean."""
-    found = bundle_reports.violations_of(staged_kept(staged), carry=("batch_no",))
+    hits = staged.select("batch_no", F.explode("violations").alias("v"))
+    found = hits.groupBy("batch_no", "v.table_name", "v.column_name", "v.violation").agg(
+        F.count(F.lit(1)).alias("rows"))
     rows = found.orderBy("batch_no", "table_name", "column_name", "violation").limit(1).collect()
     if not rows:
         return None
@@ -191,10 +227,11 @@ def commit_batches(wh: Warehouse, staged: DataFrame, run_id: str, batches: list[
     chosen = staged_kept(staged).filter(F.col("batch_no").between(low, high))
     if high - low + 1 != len(batches):
         chosen = chosen.filter(F.col("batch_no").isin(*batches))
-    for table, build in flatten.ROW_BUILDERS.items():
+    for table in schemas.DATA_TABLES:
         if sum(counts[b][table] for b in batches) == 0:
             continue
-        rows = batch_stamp(build(chosen, carry=("batch_no",)), run_id, loaded_at)
+        rows = batch_stamp(flatten.from_staged(chosen, table, carry=("batch_no",)),
+                           run_id, loaded_at)
         wh.write_batch(table, rows)
     committed_at = ledger.utc_now()
     progress = [(run_id, b, counts[b]["files"], counts[b]["patients"], counts[b]["conditions"],
@@ -296,7 +333,10 @@ def ingest(wh: Warehouse, bundle_source: DataFrame, run_id: str | None = None,
         totals = {"files_processed": files_processed,
                   **{f"{t}_loaded": n for t, n in loaded.items()}}
         wh.append("ingest_runs", ledger.completion_row(current, run_id, "success", totals, None))
-        dates = bundle_reports.date_range_of(staged_kept(staged)).collect()[0]
+        raw = F.col("observations__raw_effective_date")
+        usable = F.when(raw != "", raw)
+        dates = staged_kept(staged).agg(F.min(usable).alias("observation_date_min"),
+                                        F.max(usable).alias("observation_date_max")).collect()[0]
         wh.append("qc_summary", qc_row(spark, run_id, files_processed, files_failed, loaded,
                                        dates.observation_date_min, dates.observation_date_max,
                                        time.monotonic() - start))
@@ -322,7 +362,7 @@ def ingest_stamps(bundle_source: DataFrame, run_id: str, options: IngestOptions,
     batches = with_row_number(listed, "path", "_ordinal").select(
         "path", (F.col("_ordinal") / F.lit(options.batch_size)).cast("int").alias("batch_no"))
     decoded = B.decode(B.spread(
-        bundle_source.select("path", "modified_at", "content").join(batches, "path")))
+        attach_batches(bundle_source.select("path", "modified_at", "content"), batches)))
     kept = B.processed(decoded)
     types = F.transform(F.col("entries"),
                         lambda e: fhir.text(fhir.field(e, "$.resource"), "$.resourceType"))

@@ -94,9 +94,13 @@ class Warehouse:
         df.select(*schemas.columns(table)).write.mode("append").parquet(self.path(table))
 
     def write_batch(self, table: str, df: DataFrame) -> None:
-        """Write rows of a data table; each (run_id, load_batch) partition present is replaced."""
+        """Write rows of a data table; each (run_id, load_batch) partition present is replaced.
+
+        The rebalance hint lets adaptive execution size the output files per
+        partition and split a partition that holds a large share of the rows.
+        """
         cols = schemas.columns(table) + [BATCH_COLUMN]
-        (df.select(*cols).write.mode("overwrite")
+        (df.select(*cols).hint("rebalance", "run_id", BATCH_COLUMN).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("run_id", BATCH_COLUMN)
          .parquet(self.path(table)))
@@ -105,7 +109,7 @@ class Warehouse:
         """Replace a whole table with ``df`` (a fresh table when it did not exist)."""
         if table in schemas.DATA_TABLES:
             cols = schemas.columns(table) + [BATCH_COLUMN]
-            (df.select(*cols).write.mode("overwrite")
+            (df.select(*cols).hint("rebalance", "run_id", BATCH_COLUMN).write.mode("overwrite")
              .partitionBy("run_id", BATCH_COLUMN).parquet(self.path(table)))
         else:
             df.select(*schemas.columns(table)).write.mode("overwrite").parquet(self.path(table))

@@ -37,11 +37,12 @@ def _handle_batch(wh: Warehouse, run_id: str, prefix: str, batch: DataFrame,
     listed = B.list_bundles(batch, prefix).withColumn("batch_no", F.lit(int(batch_id)))
     staging = f"{wh.root}/{ingest_plan.STAGING_FOLDER}/stream-{run_id}/batch={int(batch_id)}"
     ingest_plan.staged_items(listed).write.mode("overwrite").parquet(staging)
-    staged = wh.spark.read.schema(ingest_plan.STAGED_DDL).parquet(staging)
+    staged = wh.spark.read.schema(ingest_plan.staged_ddl()).parquet(staging)
     loaded_at = ledger.utc_now()
     kept = ingest_plan.staged_kept(staged)
-    for table, build in flatten.ROW_BUILDERS.items():
-        rows = ingest_plan.batch_stamp(build(kept, carry=("batch_no",)), run_id, loaded_at)
+    for table in schemas.DATA_TABLES:
+        rows = ingest_plan.batch_stamp(flatten.from_staged(kept, table, carry=("batch_no",)),
+                                       run_id, loaded_at)
         wh.write_batch(table, rows)
     rejected = ingest_plan.staged_files(staged).filter(F.col("error").isNotNull()).select(
         F.lit(run_id).alias("run_id"), "path", "error", F.col("batch_no").alias(BATCH_COLUMN))
