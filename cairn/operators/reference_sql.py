@@ -16,5 +16,5 @@ def names() -> list[str]:
 
 
 def text(name: str) -> str:
-    """The reference SQL of report ``name``."""
+    """The SQL text that states what report ``name`` returns."""
     return resources.files("cairn.operators").joinpath("sql", f"{name}.sql").read_text()
