@@ -233,6 +233,7 @@ def commit_batches(wh: Warehouse, staged: DataFrame, run_id: str, batches: list[
         rows = batch_stamp(flatten.from_staged(chosen, table, carry=("batch_no",)),
                            run_id, loaded_at)
         wh.write_batch(table, rows)
+    wh.publish_batches(run_id, batches)
     committed_at = ledger.utc_now()
     progress = [(run_id, b, counts[b]["files"], counts[b]["patients"], counts[b]["conditions"],
                  counts[b]["observations"], loaded_at, committed_at) for b in batches]

@@ -381,15 +381,18 @@ def write_modes(spark: SparkSession, warehouse: str, new_rows: dict[str, DataFra
             continue
         if mode == "append":
             wh.write_batch(name, rows)
+            wh.publish_stored(name)
             out.append((name, mode, "written", n, wh.read(name).count()))
         elif mode == "truncate":
             wh.replace(name, rows)
+            wh.publish_stored(name)
             out.append((name, mode, "written", n, wh.read(name).count()))
         elif mode == "empty_only":
             if existing > 0:
                 out.append((name, mode, "refused", 0, existing))
             else:
                 wh.write_batch(name, rows)
+                wh.publish_stored(name)
                 out.append((name, mode, "written", n, wh.read(name).count()))
         else:
             raise ValueError(f"unknown write mode: {mode!r}")

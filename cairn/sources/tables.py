@@ -7,6 +7,13 @@ Each batch is written with a dynamic partition overwrite of exactly its own
 replaces its files instead of appending them twice. ``load_batch`` is a
 storage detail: reads return the declared columns only.
 
+A batch becomes visible only when it is published: once all of its tables
+are written, its ``(run_id, load_batch)`` pair is appended to
+``visible_batches``, and reads keep only published partitions (a semi-join
+on the partition columns, which the planner broadcasts when the list is
+small and uses to prune partitions). A batch therefore appears in the three
+tables together or not at all.
+
 Rolling back a run records it in ``rolled_back_runs``; reads leave out the
 partitions of rolled-back runs with a filter on the partition column, which
 Spark resolves while planning, so those files are never opened. The engine
@@ -28,6 +35,10 @@ from cairn.operators.runs import check_run_id
 
 BATCH_COLUMN = "load_batch"
 
+# Published (run_id, load_batch) pairs; reads see only these partitions.
+VISIBLE = "visible_batches"
+VISIBLE_DDL = f"run_id string, {BATCH_COLUMN} int, published_at timestamp"
+
 # Log of rolled-back runs per data table.
 ROLLBACKS = "rolled_back_runs"
 ROLLBACK_DDL = "table_name string, run_id string, rolled_back_at timestamp"
@@ -77,8 +88,32 @@ class Warehouse:
             gone = self.rolled_back(table)
             if gone:
                 df = df.filter(~F.col("run_id").isin(*gone))
+            if not self.exists(VISIBLE):
+                return df.limit(0)
+            published = (self.spark.read.schema(VISIBLE_DDL).parquet(self.path(VISIBLE))
+                         .select("run_id", BATCH_COLUMN))
+            df = df.join(published, ["run_id", BATCH_COLUMN], "left_semi")
         return df
 
+    def _stored(self, table: str) -> DataFrame:
+        return (self.spark.read.schema(self._stored_schema(table))
+                .option("basePath", self.path(table)).parquet(self.path(table)))
+
+    def publish_stored(self, table: str) -> None:
+        """Publish every partition a table holds (after a whole-table write)."""
+        self.publish(self._stored(table).select("run_id", BATCH_COLUMN))
+
+    def publish(self, pairs: DataFrame) -> None:
+        """Make the given (run_id, load_batch) partitions visible to reads."""
+        (pairs.select("run_id", F.col(BATCH_COLUMN).cast("int").alias(BATCH_COLUMN)).distinct()
+         .withColumn("published_at", F.current_timestamp())
+         .write.mode("append").parquet(self.path(VISIBLE)))
+
+    def publish_batches(self, run_id: str, batches: list[int]) -> None:
+        """Publish batches of one run (a short list of batch numbers)."""
+        rows = [(run_id, int(b)) for b in batches]
+        self.publish(self.spark.createDataFrame(rows, f"run_id string, {BATCH_COLUMN} int"))
+
     def rolled_back(self, table: str) -> list[str]:
         """Run ids rolled back from a data table (a short list: one per rollback)."""
         if not self.exists(ROLLBACKS):
@@ -115,8 +150,9 @@ class Warehouse:
             df.select(*schemas.columns(table)).write.mode("overwrite").parquet(self.path(table))
 
     def import_table(self, table: str, df: DataFrame, batch_no: int = 0) -> None:
-        """Load existing rows of a data table (from another store) as one batch per run."""
+        """Load existing rows of a data table (from another store) as one published batch per run."""
         self.replace(table, df.withColumn(BATCH_COLUMN, F.lit(batch_no)))
+        self.publish_stored(table)
 
     # ---- runs ----------------------------------------------------------------
 

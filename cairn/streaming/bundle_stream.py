@@ -44,6 +44,7 @@ def _handle_batch(wh: Warehouse, run_id: str, prefix: str, batch: DataFrame,
         rows = ingest_plan.batch_stamp(flatten.from_staged(kept, table, carry=("batch_no",)),
                                        run_id, loaded_at)
         wh.write_batch(table, rows)
+    wh.publish_batches(run_id, [int(batch_id)])
     rejected = ingest_plan.staged_files(staged).filter(F.col("error").isNotNull()).select(
         F.lit(run_id).alias("run_id"), "path", "error", F.col("batch_no").alias(BATCH_COLUMN))
     (rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

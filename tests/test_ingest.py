@@ -161,3 +161,12 @@ def test_stream_appends_each_file_once(spark, bundles):
              bundle_stream.run_stream(spark, landing, wh, checkpoint, RUN_A, 2).collect()}
     assert again == got
     assert bundle_stream.stream_rejects(wh).count() == totals.files_failed
+
+
+def test_unpublished_batch_is_invisible(spark, bundles):
+    wh = _warehouse(spark)
+    rows = jobs.stamped_rows(bundles, RUN_A)["patients"]
+    wh.write_batch("patients", rows)
+    assert wh.read("patients").count() == 0
+    wh.publish_batches(RUN_A, [0])
+    assert wh.read("patients").count() == rows.count()
