@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -118,3 +119,47 @@ def qc_trend(qc: DataFrame) -> DataFrame:
         F.when(files > 0, F.lit(100.0) * F.col("files_processed") / files)
         .otherwise(F.lit(0.0)).alias("success_rate"),
         calc.ratio(F.col("_obs"), F.col("_pat")).alias("observations_per_patient"))
+
+
+def condition_date_anomalies(conditions: DataFrame,
+                             as_of: dt.datetime | str | None = None) -> DataFrame:
+    """Per condition code and display: rows whose dates contradict each other or the clock.
+
+    ``abatement_before_onset``: abatement date earlier than onset date;
+    ``onset_after_as_of``: onset after the report clock; ``active_with_abatement``:
+    status exactly ``active`` although an abatement date is set;
+    ``missing_onset``: no onset date.
+    """
+    onset, abatement = F.col("onset_date"), F.col("abatement_date")
+    clock = F.to_date(calc.as_of_literal(as_of))
+    return conditions.groupBy("code", "code_display").agg(
+        _count().alias("rows"),
+        F.count_if(abatement < onset).cast("bigint").alias("abatement_before_onset"),
+        F.count_if(onset > clock).cast("bigint").alias("onset_after_as_of"),
+        F.count_if((F.col("clinical_status") == "active") & abatement.isNotNull())
+        .cast("bigint").alias("active_with_abatement"),
+        F.count_if(onset.isNull()).cast("bigint").alias("missing_onset"),
+    )
+
+
+def patient_changes(patients: DataFrame) -> DataFrame:
+    """Patients loaded more than once, with how many distinct values each demographic took.
+
+    Counts are over the patient's rows (NULL counts as a value), so a reload
+    that moved a patient to a new city shows ``cities = 2``. ``changed`` is true
+    when any of the counted fields took more than one value. Each
+    (patient, value) pair is reduced before the per-patient count, so a
+    patient loaded many times costs no more than its distinct values.
+    """
+    fields = {"birth_dates": "birth_date", "genders": "gender", "races": "race",
+              "cities": "city", "states": "state", "postal_codes": "postal_code",
+              "deceased_flags": "deceased"}
+    per_patient = patients.groupBy("patient_id").agg(
+        _count().alias("loads"),
+        *[(F.count_distinct(c) + F.max(F.col(c).isNull().cast("int")))
+          .cast("bigint").alias(name) for name, c in fields.items()])
+    changed = F.lit(False)
+    for name in fields:
+        changed = changed | (F.col(name) > 1)
+    return (per_patient.filter(F.col("loads") >= 2)
+            .select("patient_id", "loads", *fields, changed.alias("changed")))

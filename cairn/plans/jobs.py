@@ -413,3 +413,18 @@ def read_bundles(spark: SparkSession, location: str) -> DataFrame:
     if location.endswith(".parquet"):
         return B.read_bundle_table(spark, location)
     return _bundles(spark, location)
+
+
+def condition_date_anomalies(spark: SparkSession, location: str,
+                             as_of: dt.datetime | str | None = None) -> DataFrame:
+    return quality.condition_date_anomalies(_tables(spark, location).read("conditions"), as_of)
+
+
+def patient_changes(spark: SparkSession, location: str) -> DataFrame:
+    return quality.patient_changes(_tables(spark, location).read("patients"))
+
+
+def run_progress(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Committed batches per run: files and rows each batch appended, and when."""
+    apply_required_conf(spark)
+    return Warehouse(spark, warehouse).read("ingest_progress")

@@ -119,3 +119,16 @@ def test_reference_forms_cover_every_fact_entry(source):
     df, rows = source
     facts = [r for _, r in BF.kept_resources(rows) if r["resourceType"] != "Patient"]
     assert sum(r.entries for r in R.reference_forms(df).collect()) == len(facts)
+
+
+def test_landing_files_read_from_storage(spark, tmp_path):
+    # Made-up bundle files written to a temporary landing folder.
+    (tmp_path / "a" / "b").mkdir(parents=True)
+    (tmp_path / "a" / "b" / "one.json").write_text(
+        '{"entry": [{"resource": {"resourceType": "Patient", "id": "p1"}}]}')
+    (tmp_path / "a" / "two.json").write_text('{"entry": [] } trailing')
+    (tmp_path / "a" / "skip.ndjson").write_text("{}")
+    landing = B.read_landing(spark, str(tmp_path))
+    assert sorted(os.path.basename(r.path) for r in landing.collect()) == ["one.json", "two.json"]
+    assert [r.patient_id for r in R.flatten_patients(landing).collect()] == ["p1"]
+    assert [os.path.basename(r.path) for r in R.bundle_rejects(landing).collect()] == ["two.json"]
