@@ -57,12 +57,16 @@ def duplicate_loads(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def orphan_references(conditions: DataFrame, observations: DataFrame,
                       patients: DataFrame) -> DataFrame:
-    """Fact rows whose patient id matches no patient, and how many a urn strip resolves."""
+    """Fact rows whose patient id matches no patient, and how many a urn strip resolves.
+
+    Fact rows are counted per patient id before the anti-join, so the join
+    sees each id once however many rows it holds.
+    """
     known = patients.select("patient_id").distinct()
     parts = []
     for name, facts in (("conditions", conditions), ("observations", observations)):
-        orphans = facts.select("patient_id").join(known, "patient_id", "left_anti")
-        per_id = orphans.groupBy("patient_id").agg(_count().alias("n"))
+        per_id = (facts.groupBy("patient_id").agg(_count().alias("n"))
+                  .join(known, "patient_id", "left_anti"))
         resolvable = (per_id.filter(F.col("patient_id").startswith("urn:uuid:"))
                       .select("patient_id", fhir.strip_urn(F.col("patient_id")).alias("_bare"))
                       .join(known.withColumnRenamed("patient_id", "_bare"), "_bare", "left_semi")

@@ -195,29 +195,33 @@ def staged_kept(staged: DataFrame) -> DataFrame:
 
 # ---- validation and commit ------------------------------------------------------------
 
-def first_violation(staged: DataFrame) -> tuple[int, str] | None:
-    """The first batch whose rows break the table rules, with a message; None if clean."""
-    hits = staged.select("batch_no", F.explode("violations").alias("v"))
-    found = hits.groupBy("batch_no", "v.table_name", "v.column_name", "v.violation").agg(
-        F.count(F.lit(1)).alias("rows"))
-    rows = found.orderBy("batch_no", "table_name", "column_name", "violation").limit(1).collect()
-    if not rows:
-        return None
-    r = rows[0]
-    return int(r.batch_no), (f"schema violation in batch {r.batch_no}: {r.table_name}."
-                             f"{r.column_name} {r.violation} ({r.rows} rows)")
-
-
-def batch_counts(staged: DataFrame) -> dict[int, dict[str, int]]:
-    """Files processed and rows per table for every batch (one small row per batch)."""
+def batch_counts(staged: DataFrame) -> dict[int, dict]:
+    """Per batch: files processed and failed, rows per table, first violation, date range.
+
+    One small row per batch, from a single aggregate over the staged table.
+    """
+    raw = F.col("observations__raw_effective_date")
+    usable = F.when(raw != "", raw)
     per_batch = staged.groupBy("batch_no").agg(
         F.count_if(F.col("file_row") & F.col("error").isNull()).alias("files"),
         F.count_if(F.col("file_row") & F.col("error").isNotNull()).alias("failed"),
         *[F.count_if(F.col("resource_type") == rtype).alias(table)
-          for rtype, table in fhir.KEPT_TYPES.items()])
+          for rtype, table in fhir.KEPT_TYPES.items()],
+        F.min(F.get(F.array_sort("violations"), 0)).alias("violation"),
+        F.min(usable).alias("date_min"), F.max(usable).alias("date_max"))
     return {int(r.batch_no): r.asDict() for r in per_batch.collect()}
 
 
+def first_violation(counts: dict[int, dict]) -> tuple[int, str] | None:
+    """The first batch whose rows break the table rules, with a message; None if clean."""
+    for b in sorted(counts):
+        v = counts[b]["violation"]
+        if v is not None:
+            return b, (f"schema violation in batch {b}: {v.table_name}.{v.column_name} "
+                       f"{v.violation}")
+    return None
+
+
 def commit_batches(wh: Warehouse, staged: DataFrame, run_id: str, batches: list[int],
                    counts: dict[int, dict[str, int]], loaded_at: dt.datetime) -> None:
     """Write the given batches to the three tables, then record them as committed."""
@@ -299,7 +303,7 @@ def ingest(wh: Warehouse, bundle_source: DataFrame, run_id: str | None = None,
         staged = stage(wh, bundle_source, run_id, options)
         counts = batch_counts(staged)
         order = sorted(counts)
-        violation = first_violation(staged)
+        violation = first_violation(counts)
         stop_at = violation[0] if violation else None
         allowed = [b for b in order if stop_at is None or b < stop_at]
         done = committed(wh, run_id)
@@ -311,7 +315,7 @@ def ingest(wh: Warehouse, bundle_source: DataFrame, run_id: str | None = None,
                 commit_batches(wh, staged, run_id, [b], counts, ledger.utc_now())
         else:
             commit_batches(wh, staged, run_id, todo, counts, ledger.utc_now())
-        done = committed(wh, run_id)
+        done = done | set(todo)
         if any(b not in done for b in allowed):
             return RunResult(run_id, "running", committed_batches=sorted(done))
         files_processed = sum(c["files"] for c in counts.values())
@@ -334,12 +338,10 @@ def ingest(wh: Warehouse, bundle_source: DataFrame, run_id: str | None = None,
         totals = {"files_processed": files_processed,
                   **{f"{t}_loaded": n for t, n in loaded.items()}}
         wh.append("ingest_runs", ledger.completion_row(current, run_id, "success", totals, None))
-        raw = F.col("observations__raw_effective_date")
-        usable = F.when(raw != "", raw)
-        dates = staged_kept(staged).agg(F.min(usable).alias("observation_date_min"),
-                                        F.max(usable).alias("observation_date_max")).collect()[0]
+        mins = [counts[b]["date_min"] for b in allowed if counts[b]["date_min"] is not None]
+        maxs = [counts[b]["date_max"] for b in allowed if counts[b]["date_max"] is not None]
         wh.append("qc_summary", qc_row(spark, run_id, files_processed, files_failed, loaded,
-                                       dates.observation_date_min, dates.observation_date_max,
+                                       min(mins) if mins else None, max(maxs) if maxs else None,
                                        time.monotonic() - start))
         return RunResult(run_id, "success", files_processed, files_failed, loaded, None,
                          sorted(done))
