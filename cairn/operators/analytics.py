@@ -98,7 +98,7 @@ def condition_prevalence(conditions: DataFrame, patients: DataFrame,
     )
     groups = per_patient.groupBy("code", "code_display").agg(
         _count().alias("patient_count"),
-        (F.sum("age_sum") / F.sum("age_n")).alias("_avg_age"),
+        F.try_divide(F.sum("age_sum"), F.sum("age_n")).alias("_avg_age"),
         F.sum("male").cast("bigint").alias("male_count"),
         F.sum("female").cast("bigint").alias("female_count"),
     ).filter(F.col("patient_count") >= min_patients)
