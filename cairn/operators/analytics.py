@@ -162,7 +162,7 @@ def _vital_groups(vitals: DataFrame, median: Column | None) -> DataFrame:
         aggs.append(median.alias("median_value"))
     stats = vitals.groupBy(*keys).agg(*aggs)
     patients = (vitals.groupBy(*keys, "patient_id").agg(F.lit(1).alias("_one"))
-                .groupBy(*keys).agg(_count().alias("patient_count"))
+                .groupBy(*keys).agg(F.count("patient_id").cast("bigint").alias("patient_count"))
                 .select(*[F.col(k).alias(k + "_p") for k in keys], "patient_count"))
     joined = stats.join(patients, _same_keys(keys, "_p"), "inner")
     return joined.select(*keys, "observation_count", "patient_count",

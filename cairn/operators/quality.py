@@ -96,14 +96,26 @@ def late_observations(observations: DataFrame, late_days: int = 365) -> DataFram
 
 
 def observation_codes(observations: DataFrame) -> DataFrame:
-    """Catalog of (code, display, category, unit) with row, patient and value counts."""
-    return observations.groupBy("code", "code_display", "category", "value_unit").agg(
-        _count().alias("rows"),
-        F.count_distinct("patient_id").cast("bigint").alias("patients"),
-        F.count("value_quantity").cast("bigint").alias("numeric_rows"),
-        F.count("value_string").cast("bigint").alias("text_rows"),
-        F.min("effective_date").alias("first_seen"),
-        F.max("effective_date").alias("last_seen"),
+    """Catalog of (code, display, category, unit) with row, patient and value counts.
+
+    Rows are first reduced per group and patient, then per group; the second
+    step combines map-side, so a code held by most patients costs no more
+    than its partial rows.
+    """
+    keys = ["code", "code_display", "category", "value_unit"]
+    per_patient = observations.groupBy(*keys, "patient_id").agg(
+        _count().alias("n"),
+        F.count("value_quantity").alias("numeric"),
+        F.count("value_string").alias("text"),
+        F.min("effective_date").alias("first"),
+        F.max("effective_date").alias("last"))
+    return per_patient.groupBy(*keys).agg(
+        F.sum("n").cast("bigint").alias("rows"),
+        F.count("patient_id").cast("bigint").alias("patients"),
+        F.sum("numeric").cast("bigint").alias("numeric_rows"),
+        F.sum("text").cast("bigint").alias("text_rows"),
+        F.min("first").alias("first_seen"),
+        F.max("last").alias("last_seen"),
     )
 
 
