@@ -36,7 +36,7 @@ from cairn.operators import bundle_reports, flatten
 from cairn.operators import runs as ledger
 from cairn.operators.ordinal import with_row_number
 from cairn.sources import bundles as B
-from cairn.sources.tables import BATCH_COLUMN, Warehouse
+from cairn.sources.tables import BATCH_COLUMN, Warehouse, path_exists
 
 STAGING_FOLDER = "_staging"
 
@@ -176,8 +176,7 @@ def stage(wh: Warehouse, bundle_source: DataFrame, run_id: str,
           options: IngestOptions) -> DataFrame:
     """Write (or reuse) the run's staging table and return it."""
     path = staging_path(wh, run_id)
-    fs, marker = wh._fs_path(f"{path}/_SUCCESS")
-    if not fs.exists(marker):
+    if not path_exists(wh.spark, f"{path}/_SUCCESS"):
         batches = list_run_files(wh, bundle_source, options)
         contents = attach_batches(bundle_source.select("path", "modified_at", "content"), batches)
         (staged_items(contents).hint("rebalance", "batch_no").write.mode("overwrite")

@@ -26,6 +26,7 @@ are small append-only tables.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
@@ -44,6 +45,17 @@ ROLLBACKS = "rolled_back_runs"
 ROLLBACK_DDL = "table_name string, run_id string, rolled_back_at timestamp"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists; resolving a read checks it without reading any data."""
+    try:
+        spark.read.format("binaryFile").load(path).schema
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True
+
+
 class Warehouse:
     """Tables of one warehouse root, read and written with their declared schemas."""
 
@@ -56,15 +68,18 @@ class Warehouse:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
-    def _fs_path(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs, hadoop_path
-
     def exists(self, table: str) -> bool:
-        fs, p = self._fs_path(self.path(table))
-        return bool(fs.exists(p))
+        """True once ``table`` has been written.
+
+        Small tables are checked by their ``_SUCCESS`` marker, which avoids
+        listing files. Data tables are written by partition overwrite, which
+        leaves no marker at the root; they exist once something is published
+        and their folder is there.
+        """
+        if table in schemas.DATA_TABLES:
+            return (path_exists(self.spark, f"{self.path(VISIBLE)}/_SUCCESS")
+                    and path_exists(self.spark, self.path(table)))
+        return path_exists(self.spark, f"{self.path(table)}/_SUCCESS")
 
     # ---- reads -------------------------------------------------------------
 
@@ -80,16 +95,24 @@ class Warehouse:
 
     def read_batches(self, table: str) -> DataFrame:
         """A table as stored; data tables keep their ``load_batch`` column."""
-        if not self.exists(table):
-            return self.spark.createDataFrame([], self._stored_schema(table))
-        df = (self.spark.read.schema(self._stored_schema(table))
-              .option("basePath", self.path(table)).parquet(self.path(table)))
+        empty = self.spark.createDataFrame([], self._stored_schema(table))
+        if table in schemas.DATA_TABLES:
+            if not self.exists(VISIBLE):
+                return empty
+            try:
+                df = self._stored(table)
+            except AnalysisException as exc:
+                if exc.getCondition() == "PATH_NOT_FOUND":
+                    return empty
+                raise
+        elif not self.exists(table):
+            return empty
+        else:
+            df = self._stored(table)
         if table in schemas.DATA_TABLES:
             gone = self.rolled_back(table)
             if gone:
                 df = df.filter(~F.col("run_id").isin(*gone))
-            if not self.exists(VISIBLE):
-                return df.limit(0)
             published = (self.spark.read.schema(VISIBLE_DDL).parquet(self.path(VISIBLE))
                          .select("run_id", BATCH_COLUMN))
             df = df.join(published, ["run_id", BATCH_COLUMN], "left_semi")
@@ -189,9 +212,7 @@ class FolderTables:
         return f"{self.folder}/{table}.parquet"
 
     def exists(self, table: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path(table))
-        return bool(p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+        return path_exists(self.spark, self.path(table))
 
     def read(self, table: str) -> DataFrame:
         if not self.exists(table):

@@ -19,6 +19,7 @@ committed batch, so a restart adds nothing.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,6 +80,10 @@ def run_stream(spark: SparkSession, landing: str, wh: Warehouse, checkpoint: str
 def stream_rejects(wh: Warehouse) -> DataFrame:
     """Files the stream set aside, with the reason."""
     ddl = f"run_id string, path string, error string, {BATCH_COLUMN} int"
-    if not wh.exists(REJECTS):
-        return wh.spark.createDataFrame([], ddl)
-    return wh.spark.read.schema(ddl).option("basePath", wh.path(REJECTS)).parquet(wh.path(REJECTS))
+    try:
+        return (wh.spark.read.schema(ddl).option("basePath", wh.path(REJECTS))
+                .parquet(wh.path(REJECTS)))
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return wh.spark.createDataFrame([], ddl)
+        raise
