@@ -11,8 +11,8 @@ A batch becomes visible only when it is published: once all of its tables
 are written, its ``(run_id, load_batch)`` pair is appended to
 ``visible_batches``, and reads keep only published partitions (a semi-join
 on the partition columns, which the planner broadcasts when the list is
-small and uses to prune partitions). A batch therefore appears in the three
-tables together or not at all.
+small). A batch therefore appears in the three tables together or not at
+all.
 
 Rolling back a run records it in ``rolled_back_runs``; reads leave out the
 partitions of rolled-back runs with a filter on the partition column, which
