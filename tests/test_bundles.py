@@ -9,6 +9,7 @@ import os
 import pytest
 
 from cairn.operators import bundle_reports as R
+from cairn.plans import ingest as I
 from cairn.sources import bundles as B
 
 from . import bruteforce as BF
@@ -132,3 +133,32 @@ def test_landing_files_read_from_storage(spark, tmp_path):
     assert sorted(os.path.basename(r.path) for r in landing.collect()) == ["one.json", "two.json"]
     assert [r.patient_id for r in R.flatten_patients(landing).collect()] == ["p1"]
     assert [os.path.basename(r.path) for r in R.bundle_rejects(landing).collect()] == ["two.json"]
+
+
+def test_lineage_stamps_follow_path_order_batches(source):
+    df, rows = source
+    listed = sorted((r["path"] for r in BF.listed(rows)), key=lambda p: p.encode("utf-8"))
+    batch_of = {p: i // 10 for i, p in enumerate(listed)}
+    expected = {}
+    for path, r in BF.kept_resources(rows):
+        key = (BF.KEPT[r["resourceType"]], batch_of[path])
+        expected[key] = expected.get(key, 0) + 1
+    got = I.ingest_stamps(df, "20240201_000000_0a1b2c3d", I.IngestOptions(batch_size=10)).collect()
+    assert {(r.table_name, r.batch_no): r.rows for r in got} == expected
+    assert len({r.loaded_at for r in got}) == 1
+
+
+def test_qc_row_matches_rules(spark, source):
+    df, rows = source
+    decoded = [BF.decode(r["content"]) for r in BF.listed(rows)]
+    failed = sum(1 for d in decoded if d[2])
+    processed = len(decoded) - failed
+    n = {t: len(BF.flattened(rows, t)) for t in ("patients", "conditions", "observations")}
+    totals = R.load_totals(df).collect()[0]
+    row = I.qc_row(spark, "20240201_000000_0a1b2c3d", totals.files_processed, totals.files_failed,
+                   {"patients": totals.patients, "conditions": totals.conditions,
+                    "observations": totals.observations}, None, None, 2.0).collect()[0]
+    assert (row.files_processed, row.files_failed) == (processed, failed)
+    assert row.success_rate == pytest.approx(processed / (processed + failed) * 100)
+    assert row.conditions_per_patient == pytest.approx(n["conditions"] / n["patients"])
+    assert row.records_per_second == pytest.approx(sum(n.values()) / 2.0)
