@@ -297,7 +297,7 @@ def ingest(wh: Warehouse, bundle_source: DataFrame, run_id: str | None = None,
                                         options.max_files, options.batch_size,
                                         options.max_workers)
         wh.append("ingest_runs", ledger.start_row(spark, run_id, options.source_bucket,
-                                                  options.prefix, params))
+                                                  options.prefix or None, params))
     try:
         staged = stage(wh, bundle_source, run_id, options)
         counts = batch_counts(staged)
