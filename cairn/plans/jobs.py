@@ -352,14 +352,11 @@ def cleanup_failed_runs(spark: SparkSession, warehouse: str) -> DataFrame:
     wh = Warehouse(spark, warehouse)
     failed = (ledger.current_state(wh.read("ingest_runs")).filter(F.col("status") == "failed")
               .select("run_id").collect())
+    run_ids = sorted(r.run_id for r in failed if ledger.RUN_ID_PATTERN.match(r.run_id or ""))
     removed = []
-    for row in failed:
-        if not ledger.RUN_ID_PATTERN.match(row.run_id or ""):
-            continue
-        for name in schemas.DATA_TABLES:
-            n = wh.drop_run(name, row.run_id)
-            if n > 0:
-                removed.append((row.run_id, name, n))
+    for name in schemas.DATA_TABLES:
+        for run_id, n in sorted(wh.drop_runs(name, run_ids).items()):
+            removed.append((run_id, name, n))
     return spark.createDataFrame(removed, "run_id string, table_name string, rows_deleted bigint")
 
 

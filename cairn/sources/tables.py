@@ -184,22 +184,29 @@ class Warehouse:
         return self.read(table).filter(F.col("run_id") == run_id).count()
 
     def drop_run(self, table: str, run_id: str) -> int:
-        """Remove every row of ``run_id`` from a data table; returns the rows removed.
+        """Remove every row of ``run_id`` from a data table; returns the rows removed."""
+        return self.drop_runs(table, [run_id]).get(run_id, 0)
 
-        The run id is checked against the run id form first. Its partitions are
-        then recorded as rolled back, after which no read returns them.
+    def drop_runs(self, table: str, run_ids: list[str]) -> dict[str, int]:
+        """Remove every row of the given runs from a data table; returns rows removed per run.
+
+        Run ids are checked against the run id form first. One grouped count
+        finds the rows, then the runs are recorded as rolled back in one
+        append, after which no read returns them.
         """
-        check_run_id(run_id)
-        if not self.exists(table):
-            return 0
-        rows = self.run_rows(table, run_id)
-        if rows:
-            entry = self.spark.createDataFrame(
-                [(table, run_id)], "table_name string, run_id string"
+        for run_id in run_ids:
+            check_run_id(run_id)
+        if not run_ids or not self.exists(table):
+            return {}
+        counts = (self.read(table).filter(F.col("run_id").isin(*run_ids))
+                  .groupBy("run_id").agg(F.count(F.lit(1)).alias("n")).collect())
+        removed = {r.run_id: int(r.n) for r in counts}
+        if removed:
+            entries = self.spark.createDataFrame(
+                [(table, run_id) for run_id in sorted(removed)], "table_name string, run_id string"
             ).withColumn("rolled_back_at", F.current_timestamp())
-            entry.write.mode("append").parquet(self.path(ROLLBACKS))
-        return rows
-
+            entries.write.mode("append").parquet(self.path(ROLLBACKS))
+        return removed
 
 class FolderTables:
     """Tables exported as ``<folder>/<name>.parquet``, read with their declared schemas."""
