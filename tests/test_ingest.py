@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cairn.operators import bundle_reports as R
+from cairn.operators import flatten
 from cairn.operators import runs as ledger
 from cairn.plans import ingest as I
 from cairn.plans import jobs
@@ -170,3 +171,20 @@ def test_unpublished_batch_is_invisible(spark, bundles):
     assert wh.read("patients").count() == 0
     wh.publish_batches(RUN_A, [0])
     assert wh.read("patients").count() == rows.count()
+
+
+def test_half_written_batch_is_hidden_then_replaced_on_resume(spark, bundles):
+    whole, crashed = _warehouse(spark), _warehouse(spark)
+    I.ingest(whole, bundles, RUN_A, I.IngestOptions(batch_size=10))
+    # Simulate a fault: the run is registered and staged, and batch 0's patients
+    # are written, but the batch is never published or recorded.
+    options = I.IngestOptions(batch_size=10)
+    crashed.append("ingest_runs", ledger.start_row(spark, RUN_A, None, None, "{}"))
+    staged = I.stage(crashed, bundles, RUN_A, options)
+    rows = flatten.from_staged(I.staged_kept(staged).filter("batch_no = 0"), "patients",
+                                 carry=("batch_no",))
+    crashed.write_batch("patients", I.batch_stamp(rows, RUN_A, dt.datetime(2024, 2, 1)))
+    assert crashed.read("patients").count() == 0
+    done = I.ingest(crashed, bundles, RUN_A, options)
+    assert done.status == "success"
+    assert _table_rows(whole, RUN_A) == _table_rows(crashed, RUN_A)
