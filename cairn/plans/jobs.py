@@ -32,7 +32,8 @@ def _tables(spark: SparkSession, location: str) -> FolderTables | Warehouse:
 
 
 def _bundles(spark: SparkSession, location: str) -> DataFrame:
-    return _tables(spark, location).read("bundle_files")
+    apply_required_conf(spark)
+    return read_bundles(spark, location)
 
 
 def _data(spark: SparkSession, location: str) -> dict[str, DataFrame]:
@@ -325,7 +326,7 @@ def ingest_run(spark: SparkSession, warehouse: str, bundles: str,
     wh = Warehouse(spark, warehouse)
     options = ingest_plan.IngestOptions(prefix=prefix, batch_size=batch_size,
                                         max_files=max_files, per_batch_commit=per_batch_commit)
-    return _result_frame(spark, ingest_plan.ingest(wh, _bundles(spark, bundles), run_id, options))
+    return _result_frame(spark, ingest_plan.ingest(wh, read_bundles(spark, bundles), run_id, options))
 
 
 def rollback_run(spark: SparkSession, warehouse: str, run_id: str | None = None) -> DataFrame:
@@ -406,10 +407,18 @@ def stamped_rows(bundles: DataFrame, run_id: str, loaded_at: dt.datetime | None
 
 
 def read_bundles(spark: SparkSession, location: str) -> DataFrame:
-    """The bundle files of an export folder or a landing table path."""
+    """Bundle files at ``location``: a landing table, a folder holding one, or the files.
+
+    A ``.parquet`` path is read as a landing table; a folder holding
+    ``bundle_files.parquet`` reads that table; any other folder is read as
+    the bundle files themselves, one row per file.
+    """
     if location.endswith(".parquet"):
         return B.read_bundle_table(spark, location)
-    return _bundles(spark, location)
+    folder = FolderTables(spark, location)
+    if folder.exists("bundle_files"):
+        return folder.read("bundle_files")
+    return B.read_landing(spark, location)
 
 
 def condition_date_anomalies(spark: SparkSession, location: str,

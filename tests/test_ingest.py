@@ -188,3 +188,19 @@ def test_half_written_batch_is_hidden_then_replaced_on_resume(spark, bundles):
     done = I.ingest(crashed, bundles, RUN_A, options)
     assert done.status == "success"
     assert _table_rows(whole, RUN_A) == _table_rows(crashed, RUN_A)
+
+
+def test_ingest_job_reads_a_folder_of_bundle_files(spark, tmp_path):
+    # Made-up bundle files in a temporary landing folder.
+    landing = tmp_path / "landing" / "2024" / "01"
+    landing.mkdir(parents=True)
+    (landing / "a.json").write_text(json.dumps({"entry": [
+        {"resource": {"resourceType": "Patient", "id": "p1", "birthDate": "1990-02-03"}},
+        {"resource": {"resourceType": "Condition", "id": "c1",
+                      "subject": {"reference": "Patient/p1"}}}]}))
+    (landing / "b.json").write_text("[]")
+    wh = str(tmp_path / "wh")
+    row = jobs.ingest_run(spark, wh, str(tmp_path / "landing")).collect()[0]
+    assert (row.status, row.files_processed, row.patients_loaded, row.conditions_loaded) == \
+        ("success", 1, 1, 1)
+    assert jobs.table_counts(spark, wh).collect()[0].row_count == 1
