@@ -51,6 +51,10 @@ def exact_mean(x: Column) -> Column:
 
     Floating-point partial sums give last-digit differences between runs,
     which can flip a value on a rounding boundary; decimal addition is exact.
-    Values up to 10**26 in magnitude with 12 decimal places are exact.
+    Values up to 10**26 in magnitude with 12 decimal places are exact. When a
+    value does not fit, or the decimal sum would overflow, the group falls
+    back to the ordinary floating-point mean instead of failing.
     """
-    return F.avg(x.cast("decimal(38,12)")).cast("double")
+    dec = x.try_cast("decimal(38,12)")
+    exact = F.try_avg(dec).cast("double")
+    return F.when(F.count(dec) == F.count(x), F.coalesce(exact, F.avg(x))).otherwise(F.avg(x))

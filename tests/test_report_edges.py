@@ -113,3 +113,12 @@ def test_exact_median_on_a_large_group_uses_the_band(spark, n):
     got = analytics.exact_lower_median(values, ["g"], "v").collect()
     ordered = sorted(r.v for r in values.collect())
     assert [r.v for r in got] == [ordered[(n + 1) // 2 - 1]]
+
+
+def test_mean_of_huge_values_falls_back_instead_of_failing(spark):
+    # Made-up heavy-tailed values: one far beyond the decimal range.
+    obs = _observations(spark, [("p", "V", "vital-signs", v, None) for v in (1.0, 3.0, 1e30)])
+    row = analytics.vital_signs_summary(obs).collect()[0]
+    assert row.avg_value == pytest.approx((1.0 + 3.0 + 1e30) / 3)
+    small = _observations(spark, [("p", "V", "vital-signs", v, None) for v in (0.1, 0.2, 0.3)])
+    assert analytics.vital_signs_summary(small).collect()[0].avg_value == 0.2
