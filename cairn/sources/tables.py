@@ -175,7 +175,7 @@ class Warehouse:
     def import_table(self, table: str, df: DataFrame, batch_no: int = 0) -> None:
         """Load existing rows of a data table (from another store) as one published batch per run."""
         self.replace(table, df.withColumn(BATCH_COLUMN, F.lit(batch_no)))
-        self.publish_stored(table)
+        self.publish(df.select("run_id", F.lit(batch_no).alias(BATCH_COLUMN)))
 
     # ---- runs ----------------------------------------------------------------
 
