@@ -52,8 +52,10 @@ def _deal(length: int, groups: int):
                 prefixes = hash_runs(words.hashes, length)[places]
                 order = np.argsort(prefixes, kind="stable")
                 ordered = prefixes[order]
-                again = np.concatenate(([False], ordered[1:] == ordered[:-1]))
-                twice = again | np.append(again[1:], False)
+                again, twice = np.zeros((2, len(ordered)), bool)
+                again[1:] = ordered[1:] == ordered[:-1]
+                twice[:-1] = again[1:]
+                twice |= again
                 once = np.sort(order[~again])
                 name, own = f"{task}-{number}", {"ids": None, "texts": None, "offsets": None}
                 rows = [{"dealt": number % groups, "batch": name, "prefixes": None, "places": _pack(places[np.sort(order[twice])]),
