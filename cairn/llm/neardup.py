@@ -31,8 +31,8 @@ SHINGLE = 5
 BANDS, ROWS = 24, 5
 #: Signature values compared before each look at the posterior.
 BATCH = 24
-#: Members of a bucket that one task compares with the bucket's other groups at a time.
-CELL = 2000
+#: Members of a group that are compared with the strangers in its buckets at a time.
+CELL = 500
 _FACTORS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 SKETCH = "struct<n:bigint,node:bigint,bands:array<bigint>,signature:binary>"
 
@@ -127,34 +127,43 @@ def _similar(percent: int):
     return F.arrow_udf(similar, "boolean")
 
 
-def _across(fewest: list[int]):
-    """Compare members of different groups inside each cell of a bucket."""
-    kind = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+def _across(fewest: list[int], percent: int | None):
+    """Compare strangers with the other groups in each cell of a home group.
+
+    Without ``percent``, return the rows of members that stay candidates by their
+    signatures. With it, look at the full sets of those, and return one link for
+    each stranger and other group that it is similar enough to.
+    """
+    names = ["home", "cell", "own", "node", "root"]
+    kind = pa.schema([(name, pa.int64()) for name in (names if percent is None else ["a", "b"])])
 
     def across(cells: pa.Table) -> pa.Table:
-        cells = cells.sort_by([("key", "ascending"), ("cell", "ascending")])
-        key, cell, own, node, root, home = (cells[c].to_numpy() for c in ("key", "cell", "own", "node", "root", "home"))
+        cells = cells.sort_by([("home", "ascending"), ("cell", "ascending")])
+        home, cell, own, node, root = (cells[name].to_numpy() for name in names)
         signature = _signatures(cells["signature"].combine_chunks())
-        cuts = np.flatnonzero(np.concatenate(([True], (key[1:] != key[:-1]) | (cell[1:] != cell[:-1]), [True])))
-        one, other = [], []
+        sets = None if percent is None else [np.frombuffer(value.as_buffer(), np.uint64) for value in cells["set"]]
+        cuts = np.flatnonzero(np.concatenate(([True], (home[1:] != home[:-1]) | (cell[1:] != cell[:-1]), [True])))
+        good, links = np.zeros(len(node), bool), []
         for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
-            strangers = a + np.flatnonzero(root[a:b] != home[a:b])
-            step = max(1, 200_000 // (b - a))
-            for at in range(0, len(strangers), step):
-                some = strangers[at : at + step]
+            settled = root[a:b] == home[a:b]
+            for i in (a + np.flatnonzero(~settled)).tolist():
                 # Strangers are in every cell; each pair of them is compared in the first one's own.
-                wanted = (root[some, None] != root[None, a:b]) & (
-                    (root[None, a:b] == home[None, a:b]) | ((own[some] == cell[some])[:, None] & (some[:, None] < np.arange(a, b))))
-                i, j = np.nonzero(wanted)
-                i, j = some[i], a + j
-                good = survivors(signature[i], signature[j], fewest)
-                one.append(node[i[good]])
-                other.append(node[j[good]])
-        if not one:
-            return kind.empty_table()
-        one, other = np.concatenate(one), np.concatenate(other)
-        pairs = np.unique(np.stack((np.maximum(one, other), np.minimum(one, other)), axis=1), axis=0)
-        return pa.table([pairs[:, 0], pairs[:, 1]], schema=kind)
+                others = settled | ((own[i] == cell[i]) & (np.arange(a, b) > i) & (root[a:b] != root[i]))
+                others = a + np.flatnonzero(others)
+                others = others[survivors(np.broadcast_to(signature[i], (len(others), BANDS * ROWS)), signature[others], fewest)]
+                if not len(others):
+                    continue
+                good[i] = good[others] = True
+                if sets:
+                    sizes = np.array([len(sets[j]) for j in others])
+                    values = np.concatenate([sets[j] for j in others])
+                    inside = sets[i][np.minimum(np.searchsorted(sets[i], values), len(sets[i]) - 1)] == values
+                    shared = np.add.reduceat(inside.astype(np.int64), np.cumsum(sizes) - sizes)
+                    near = others[100 * shared >= percent * (len(sets[i]) + sizes - shared)]
+                    links += [(int(node[i]), int(node[j])) for j in near[np.unique(root[near], return_index=True)[1]]]
+        if sets is None:
+            return cells.select(names).filter(pa.array(good)).cast(kind)
+        return pa.table([pa.array(side, pa.int64()) for side in (zip(*links) if links else ([], []))], schema=kind)
     return across
 
 
@@ -179,12 +188,11 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8, miss: float =
     signatures, fewest = classes.select("node", "signature"), fewest_matches(similarity, miss)
     percent = round(100 * similarity)
 
-    def confirm(pairs: DataFrame) -> DataFrame:
-        """The pairs that are similar on their full sets, which are made for their members only."""
-        members = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(classes.select("node", "row"), "node")
-        sets = _stored(members.join(rows.select("row", "text"), "row").dropDuplicates(["node"]).select(
+    def sets_of(nodes: DataFrame) -> DataFrame:
+        """The full shingle sets of some classes, made from the text of one document of each."""
+        members = nodes.distinct().join(classes.select("node", "row"), "node")
+        return _stored(members.join(rows.select("row", "text"), "row").dropDuplicates(["node"]).select(
             "node", F.arrow_udf(_sets, "binary")("text").alias("set")), "shingle-sets")
-        return pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b").where(_similar(percent)("set_a", "set_b")).select("a", "b")
 
     buckets = classes.select(F.explode("bands").alias("key"), "node")
     drawn = buckets.groupBy("key").agg(F.min(F.struct(F.xxhash64("key", "node").alias("draw"), "node"))["node"].alias("drawn"),
@@ -193,24 +201,28 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8, miss: float =
     stars = crowded.where("node != drawn").select(F.greatest("node", "drawn").alias("a"), F.least("node", "drawn").alias("b")).distinct()
     tried = _stored(stars.join(signatures.toDF("a", "s_a"), "a").join(signatures.toDF("b", "s_b"), "b")
                     .where(_plausible(fewest)("s_a", "s_b")).select("a", "b"), "candidates")
-    linked = _stored(confirm(tried), "links")
-    roots = connected_components(linked)
+    sets = sets_of(tried.select(F.explode(F.array("a", "b")).alias("node")))
+    similar = tried.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b").where(_similar(percent)("set_a", "set_b"))
+    roots = connected_components(similar.select("a", "b"))
 
-    # A bucket's home group is that of its drawn member. Members elsewhere still have to be compared with the others.
+    # A bucket's home group is that of its drawn member. Members of other groups, strangers, still have to be compared.
     def root_of(frame: DataFrame, node: str, name: str) -> DataFrame:
         return frame.join(roots.toDF(node, "_root"), node, "left").withColumn(name, F.coalesce("_root", node)).drop("_root")
 
     members = _stored(root_of(root_of(crowded.where("members > 2"), "node", "root"), "drawn", "home"), "members")
     mixed = members.groupBy("key").agg(F.max(F.col("root") != F.col("home")).alias("mixed")).where("mixed").select("key")
-    cells = F.ceil(F.col("members") / CELL)
-    rest = members.join(mixed, "key").join(signatures, "node").withColumn("own", F.pmod(F.xxhash64("node"), cells))
+    rest = members.join(mixed, "key").select("home", "node", "root").distinct()
+    sizes = rest.where("root = home").groupBy("home").agg(F.ceil(F.count("*") / CELL).alias("cells"))
+    rest = rest.join(sizes, "home").withColumn("own", F.pmod(F.xxhash64("node"), F.col("cells")))
     rest = _stored(rest.withColumn("cell", F.explode(F.when(F.col("root") == F.col("home"), F.array("own")).otherwise(
-        F.sequence(F.lit(0).cast("bigint"), cells - 1)))), "cells")
-    tasks = ceil(rest.count() / 50_000) or 1
-    more = rest.groupBy(F.pmod(F.xxhash64("key", "cell"), F.lit(max(32, tasks)))).applyInArrow(_across(fewest), "a bigint, b bigint")
-    more = _stored(more.distinct().join(tried, ["a", "b"], "left_anti"), "candidates")
-    if not more.isEmpty():
-        roots = connected_components(roots.toDF("a", "b").union(confirm(more)))
+        F.sequence(F.lit(0).cast("bigint"), F.col("cells") - 1)))).drop("cells"), "cells")
+    task = F.pmod(F.xxhash64("home", "cell"), F.lit(max(32, ceil(rest.count() / 20_000))))
+    rest = _stored(rest.join(signatures, "node").groupBy(task).applyInArrow(
+        _across(fewest, None), "home bigint, cell bigint, own bigint, node bigint, root bigint"), "candidates")
+    if not rest.isEmpty():
+        full = rest.join(signatures, "node").join(sets_of(rest.select("node")), "node")
+        more = full.groupBy(task).applyInArrow(_across(fewest, percent), "a bigint, b bigint")
+        roots = connected_components(roots.toDF("a", "b").union(more))
 
     grouped = classes.select("node", "id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     first = grouped.groupBy("root").agg(F.min("id").alias("component_id"))
