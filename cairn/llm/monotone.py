@@ -62,9 +62,10 @@ class Monotone:
         for half in (32, 16, 8, 4, 2, 1):
             count = np.bitwise_count(rest & np.uint64((1 << half) - 1))
             over = count < left
-            left -= np.where(over, count, 0)
-            place += np.where(over, half, 0)
-            rest = np.where(over, rest >> np.uint64(half), rest)
+            left -= count * over
+            over = over * np.uint8(half)
+            place += over
+            rest >>= over
         return np.where(step > 0, word * 64 + place - step + 1, 0)
 
     def _low(self, at: np.ndarray) -> np.ndarray:
@@ -78,7 +79,14 @@ class Monotone:
         relative = values - self.first
         step = (relative >> np.uint64(self.low)).astype(np.int64)
         wanted = relative & self.mask
-        start, end = self._before(step), self._before(step + 1)
+        start = self._before(step)
+        # The values with this high part are a run of ones from here on; where it leaves its word, search for its end.
+        place = start + step
+        rest = ~self.upper[place >> 6] >> (place & 63).astype(np.uint64)
+        end = start + np.bitwise_count((rest & (~rest + _ONE)) - _ONE)
+        long = np.flatnonzero(rest == 0)
+        if len(long):
+            end[long] = self._before(step[long] + 1)
         out = np.full(len(values), -1)
         some = np.flatnonzero(end > start)
         start, end, wanted = start[some], end[some], wanted[some]

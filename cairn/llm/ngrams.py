@@ -33,6 +33,8 @@ DISCOUNT, FEWEST = 0.75, 2
 #: Characters of training text per file of a level.
 FILE_CHARS = 8_000_000
 BATCH_BYTES = 12_000_000
+#: Places for words that a task has met and that are common enough to keep at hand.
+COMMON = 1 << 16
 #: Shares are stored in two bytes as steps of their logarithm, down to 10 ** -12, and rounded down.
 STEP = 12 / 65535
 COUNTED = "part int, keys binary, counts binary"
@@ -75,16 +77,29 @@ class Trie:
 
     def __init__(self, tokens: int = 0, words: int = 0, levels: list[Level] | None = None):
         self.tokens, self.words, self.levels = tokens, words, levels or []
+        self.common = None
+
+    def __getstate__(self) -> dict:
+        return self.__dict__ | {"common": None}
 
     def word_ids(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The id of each word, -1 if unknown, and its count."""
-        ids, counts = np.full(len(hashes), -1), np.zeros(len(hashes), np.int64)
-        for part, some in self.levels[0].by_file(hashes):
+        if self.common is None:
+            self.common = np.zeros((3, COMMON), np.uint64)
+        slot = (hashes & np.uint64(COMMON - 1)).astype(np.int64)
+        known, ids, counts = (side[slot] for side in self.common)
+        ids, counts = ids.astype(np.int64), counts.astype(np.int64)
+        left = np.flatnonzero((known != hashes) | (counts == 0))
+        ids[left], counts[left] = -1, 0
+        for part, some in self.levels[0].by_file(hashes[left]):
             file, arrays = self.levels[0].file(part)
+            some = left[some]
             place = file.find(hashes[some])
-            known = place >= 0
-            ids[some[known]] = place[known] + self.levels[0].bases[part]
-            counts[some[known]] = arrays["counts"][place[known]]
+            some, place = some[place >= 0], place[place >= 0]
+            ids[some] = place + self.levels[0].bases[part]
+            counts[some] = arrays["counts"][place]
+        often = left[counts[left] * (COMMON >> 3) > self.tokens]
+        self.common[:, slot[often]] = hashes[often], ids[often].astype(np.uint64), counts[often].astype(np.uint64)
         return ids, counts
 
     def extend(self, level: int, contexts: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

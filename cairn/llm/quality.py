@@ -100,10 +100,12 @@ def judge_documents(documents: DataFrame, text: str = "text", fewest_words: int
         repeated_words("_runs", window).cast("bigint").alias("_repeat"), F.array_join(F.filter("_lines", good_line), "\n").alias("_clean"),
         F.length("_whole").alias("_length"))
     failed = (F.col("_n") < fewest_words) | (F.col("_repeat") > most_repeated * F.col("_n"))
-    return rows.select(*names, F.struct(
+    verdict = F.struct(
         F.col("_n").alias("n_words"), F.col("_chars").alias("word_chars"), F.col("_symbols").alias("n_symbols"),
         F.col("_dup").alias("n_dup_lines"), F.col("_repeat").alias("n_repeat_words"), F.col("_clean").alias("clean_text"),
-        failed.alias("base_failed"), (~failed & (F.length("_clean") >= least_left * F.col("_length"))).alias("kept")).alias(into))
+        failed.alias("base_failed"), (~failed & (F.length("_clean") >= least_left * F.col("_length"))).alias("kept"))
+    # Spark moves a filter on a plain column below the steps above and then repeats them inside each other; a generated column stays.
+    return rows.select(*names, F.explode(F.array(verdict)).alias(into))
 
 
 def quality_report(spark: SparkSession, tables: str) -> DataFrame:

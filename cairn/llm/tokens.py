@@ -13,8 +13,8 @@ import hashlib
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from cairn.llm.words import slices
 from cairn.session import scratch_path
 
-#: A dictionary of at most this many bytes is trained on this many documents of at most so many characters each.
+#: A dictionary of at most this many bytes is trained on the beginnings of this many documents, of so many characters.
 DICTIONARY_BYTES, SAMPLE_DOCUMENTS, SAMPLE_CHARS = 65_536, 600, 4_000
 BLOCK = ("part int, block int, dictionary string, width int, keys array<bigint>, counts array<bigint>, "
          "offsets array<bigint>, frames binary")
@@ -42,7 +42,7 @@ class Encoder:
     a text can be cut there, and pieces recur far more often than texts.
     """
 
-    most_pieces = 500_000
+    most_pieces = 800_000
 
     def __init__(self, definition: str, end_id: int):
         from tokenizers import Tokenizer
@@ -50,6 +50,7 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.code = self.kind.char  # little-endian, as every machine that runs Spark
         self.end = np.array([end_id], self.kind).tobytes()
         self.known: dict[str, bytes] = {}
 
@@ -58,11 +59,11 @@ class Encoder:
         pieces = [_PIECE.findall(text) for text in texts]
         if len(self.known) > self.most_pieces:
             self.known.clear()
-        new = list(set(chain.from_iterable(pieces)) - self.known.keys())
+        new = [piece for piece in set().union(*pieces) if piece not in self.known]
         for at in range(0, len(new), 20_000):
             part = new[at : at + 20_000]
             for piece, encoding in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[piece] = np.array(encoding.ids, self.kind).tobytes()
+                self.known[piece] = array(self.code, encoding.ids).tobytes()
         return [b"".join(map(self.known.__getitem__, own)) + self.end for own in pieces]
 
 
@@ -93,8 +94,11 @@ def write_token_ids(documents: DataFrame, path: str, tokenizer: str, end_id: int
     with open(tokenizer, encoding="utf-8") as file:
         definition = file.read()
     rows = documents.select(F.col(key).cast("bigint").alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    sample = rows.where(F.length("text") <= SAMPLE_CHARS).orderBy(F.xxhash64("key", "text")).limit(SAMPLE_DOCUMENTS)
-    shared = train_dictionary(Encoder(definition, end_id)([row.text for row in sample.select("text").collect()]))
+    # The documents with the smallest hashes; finding the limit reads the keys alone.
+    draw = F.xxhash64("key")
+    limit = rows.select(draw.alias("draw")).orderBy("draw").limit(SAMPLE_DOCUMENTS).agg(F.max("draw")).first()[0]
+    sample = rows.where(draw <= (limit or 0)).select(F.left("text", F.lit(SAMPLE_CHARS)).alias("text")).limit(SAMPLE_DOCUMENTS)
+    shared = train_dictionary(Encoder(definition, end_id)([row.text for row in sample.collect()]))
     name = hashlib.sha256(shared).hexdigest()
     spark.createDataFrame([(name, shared)], "dictionary string, content binary").coalesce(1).write.parquet(f"{path}/dictionary")
     given = spark.sparkContext.broadcast((definition, shared))
