@@ -31,30 +31,15 @@ def age_years(birth_date: Column, as_of: Column) -> Column:
 
 
 def round_half_away(x: Column, places: int) -> Column:
-    """Round to ``places`` decimals, half away from zero, on the scaled double.
+    """Round a double to ``places`` decimals, half away from zero, as its decimal digits read.
 
-    Scaling first keeps the result equal to rounding the binary value itself,
-    so 1.005 (stored as 1.00499...) rounds to 1.0.
+    Rounding to nine places first drops the last digits, which depend on the
+    order of a sum: a mean of 132.225 gives 132.23 on every run.
     """
-    scale = float(10 ** places)
-    return F.round(x * F.lit(scale), 0) / F.lit(scale)
+    return F.round(F.round(x, 9), places)
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:
     """``numerator / denominator`` as a double, 0 when the denominator is not positive."""
     return F.when(denominator > 0, numerator.cast("double") / denominator.cast("double")) \
         .otherwise(F.lit(0.0))
-
-
-def exact_mean(x: Column) -> Column:
-    """Mean of a double column summed as decimals, so it does not depend on row order.
-
-    Floating-point partial sums give last-digit differences between runs,
-    which can flip a value on a rounding boundary; decimal addition is exact.
-    Values up to 10**26 in magnitude with 12 decimal places are exact. When a
-    value does not fit, or the decimal sum would overflow, the group falls
-    back to the ordinary floating-point mean instead of failing.
-    """
-    dec = x.try_cast("decimal(38,12)")
-    exact = F.try_avg(dec).cast("double")
-    return F.when(F.count(dec) == F.count(x), F.coalesce(exact, F.avg(x))).otherwise(F.avg(x))

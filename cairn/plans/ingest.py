@@ -29,9 +29,10 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cairn import schemas
-from cairn.functions import fhir
+from cairn.functions import calc, fhir
 from cairn.operators import bundle_reports, flatten
 from cairn.operators import runs as ledger
 from cairn.operators.ordinal import with_row_number
@@ -43,6 +44,11 @@ STAGING_FOLDER = "_staging"
 # The path -> batch map is broadcast up to this many files (about 100 bytes a
 # row); larger lists are joined by an explicit shuffle on path.
 BROADCAST_FILES = 200_000
+
+#: How the error text of a run begins that its own data stopped; other failed runs can go on.
+VIOLATION = "schema violation"
+
+
 def staged_ddl() -> str:
     """Schema of a run's staging table."""
     cols = ["path string", "modified_at timestamp", "error string", "file_row boolean",
@@ -66,6 +72,7 @@ class IngestOptions:
     only_new_files: bool = False
     per_batch_commit: bool = True
     batch_limit: int | None = None
+    stop_on_violation: bool = True
 
 
 @dataclass
@@ -91,12 +98,12 @@ class RunResult:
 # ---- listing and batches --------------------------------------------------------
 
 def list_run_files(wh: Warehouse, bundle_source: DataFrame, options: IngestOptions) -> DataFrame:
-    """Paths a run takes: listed, capped, optionally unseen, numbered into batches."""
+    """Paths a run takes: listed, optionally unseen, capped, numbered into batches."""
     listed = B.list_bundles(bundle_source, options.prefix).select("path")
-    listed = B.cap_listing(listed, options.max_files)
     if options.only_new_files and wh.exists("files_seen"):
         seen = wh.read("files_seen").select("path")
         listed = listed.join(seen, "path", "left_anti")
+    listed = B.cap_listing(listed, options.max_files)
     numbered = with_row_number(listed, "path", "_ordinal")
     return numbered.select(
         "path", (F.col("_ordinal") / F.lit(options.batch_size)).cast("int").alias("batch_no"))
@@ -216,7 +223,7 @@ def first_violation(counts: dict[int, dict]) -> tuple[int, str] | None:
     for b in sorted(counts):
         v = counts[b]["violation"]
         if v is not None:
-            return b, (f"schema violation in batch {b}: {v.table_name}.{v.column_name} "
+            return b, (f"{VIOLATION} in batch {b}: {v.table_name}.{v.column_name} "
                        f"{v.violation}")
     return None
 
@@ -258,17 +265,17 @@ def qc_row(spark: SparkSession, run_id: str, files_processed: int, files_failed:
            loaded: dict[str, int], date_min: str | None, date_max: str | None,
            duration: float, created_at: dt.datetime | None = None) -> DataFrame:
     """The QC summary row of a completed run; ratios are 0 when their denominator is 0."""
-    total_files = files_processed + files_failed
-    patients = loaded["patients"]
-    total_rows = sum(loaded.values())
-    row = (run_id, created_at or ledger.utc_now(), files_processed, files_failed,
-           (files_processed / total_files * 100) if total_files > 0 else 0.0,
-           patients, loaded["conditions"], loaded["observations"],
-           loaded["conditions"] / patients if patients > 0 else 0.0,
-           loaded["observations"] / patients if patients > 0 else 0.0,
-           date_min, date_max, float(duration),
-           total_rows / duration if duration > 0 else 0.0)
-    return spark.createDataFrame([row], schemas.struct("qc_summary"))
+    known = {"run_id": run_id, "created_at": created_at or ledger.utc_now(), "files_processed": files_processed,
+             "files_failed": files_failed, "observation_date_min": date_min, "observation_date_max": date_max,
+             "processing_duration_seconds": float(duration), **{f"{table}_count": n for table, n in loaded.items()}}
+    types = schemas.struct("qc_summary")
+    count = {table: F.col(f"{table}_count") for table in schemas.DATA_TABLES}
+    return spark.createDataFrame([tuple(known.values())], StructType([types[name] for name in known])).withColumns({
+        "success_rate": 100 * calc.ratio(F.col("files_processed"), F.col("files_processed") + F.col("files_failed")),
+        "conditions_per_patient": calc.ratio(count["conditions"], count["patients"]),
+        "observations_per_patient": calc.ratio(count["observations"], count["patients"]),
+        "records_per_second": calc.ratio(sum(count.values()), F.col("processing_duration_seconds")),
+    }).select(*schemas.columns("qc_summary"))
 
 
 # ---- the run ------------------------------------------------------------------------------
@@ -278,7 +285,8 @@ def ingest(wh: Warehouse, bundle_source: DataFrame, run_id: str | None = None,
     """Run (or resume) an ingest and return its final state.
 
     Schema violations end the run as ``failed`` and return normally. Any
-    other error marks the run ``failed`` in the ledger and is raised again.
+    other error marks the run ``failed`` in the ledger and is raised again;
+    the same run id then goes on after the last committed batch.
     """
     options = options or IngestOptions()
     spark = wh.spark
@@ -286,7 +294,8 @@ def ingest(wh: Warehouse, bundle_source: DataFrame, run_id: str | None = None,
     run_id = ledger.check_run_id(run_id or ledger.new_run_id())
     existing = (ledger.current_state(wh.read("ingest_runs")).filter(F.col("run_id") == run_id)
                 .collect() if wh.exists("ingest_runs") else [])
-    if existing and existing[0].status != "running":
+    stopped = existing and existing[0].status == "failed" and not (existing[0].error_message or "").startswith(VIOLATION)
+    if existing and existing[0].status != "running" and not stopped:
         r = existing[0]
         return RunResult(run_id, r.status, r.files_processed or 0, 0,
                          {"patients": r.patients_loaded or 0,
@@ -302,7 +311,7 @@ def ingest(wh: Warehouse, bundle_source: DataFrame, run_id: str | None = None,
         staged = stage(wh, bundle_source, run_id, options)
         counts = batch_counts(staged)
         order = sorted(counts)
-        violation = first_violation(counts)
+        violation = first_violation(counts) if options.stop_on_violation else None
         stop_at = violation[0] if violation else None
         allowed = [b for b in order if stop_at is None or b < stop_at]
         done = committed(wh, run_id)
@@ -319,7 +328,9 @@ def ingest(wh: Warehouse, bundle_source: DataFrame, run_id: str | None = None,
             return RunResult(run_id, "running", committed_batches=sorted(done))
         files_processed = sum(c["files"] for c in counts.values())
         files_failed = sum(c["failed"] for c in counts.values())
-        seen = (staged_files(staged)
+        # Files of a batch that was not loaded stay new, so a later run takes them once they are mended.
+        taken = F.lit(True) if stop_at is None else F.col("batch_no") < stop_at
+        seen = (staged_files(staged).where(taken)
                 .select("path", F.lit(run_id).alias("run_id"),
                         F.col("error").isNotNull().alias("failed"),
                         F.current_timestamp().alias("taken_at")))
@@ -336,12 +347,14 @@ def ingest(wh: Warehouse, bundle_source: DataFrame, run_id: str | None = None,
         loaded = {t: sum(counts[b][t] for b in allowed) for t in schemas.DATA_TABLES}
         totals = {"files_processed": files_processed,
                   **{f"{t}_loaded": n for t, n in loaded.items()}}
-        wh.append("ingest_runs", ledger.completion_row(current, run_id, "success", totals, None))
         mins = [counts[b]["date_min"] for b in allowed if counts[b]["date_min"] is not None]
         maxs = [counts[b]["date_max"] for b in allowed if counts[b]["date_max"] is not None]
-        wh.append("qc_summary", qc_row(spark, run_id, files_processed, files_failed, loaded,
-                                       min(mins) if mins else None, max(maxs) if maxs else None,
-                                       time.monotonic() - start))
+        # The ledger closes last, so that a run stopped in between is taken up again; it then has its QC row already.
+        if not wh.exists("qc_summary") or wh.read("qc_summary").where(F.col("run_id") == run_id).isEmpty():
+            wh.append("qc_summary", qc_row(spark, run_id, files_processed, files_failed, loaded,
+                                           min(mins) if mins else None, max(maxs) if maxs else None,
+                                           time.monotonic() - start))
+        wh.append("ingest_runs", ledger.completion_row(current, run_id, "success", totals, None))
         return RunResult(run_id, "success", files_processed, files_failed, loaded, None,
                          sorted(done))
     except Exception as exc:

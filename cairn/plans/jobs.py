@@ -21,7 +21,7 @@ from cairn.operators import runs as ledger
 from cairn.plans import ingest as ingest_plan
 from cairn.session import apply_required_conf, scratch_path
 from cairn.sources import bundles as B
-from cairn.sources.tables import FolderTables, Warehouse, open_tables
+from cairn.sources.tables import BATCH_COLUMN, FolderTables, Warehouse, open_tables
 
 DEFAULT_RUN_ID = "20240201_000000_0a1b2c3d"
 
@@ -353,7 +353,7 @@ def cleanup_failed_runs(spark: SparkSession, warehouse: str) -> DataFrame:
     wh = Warehouse(spark, warehouse)
     failed = (ledger.current_state(wh.read("ingest_runs")).filter(F.col("status") == "failed")
               .select("run_id").collect())
-    run_ids = sorted(r.run_id for r in failed if ledger.RUN_ID_PATTERN.match(r.run_id or ""))
+    run_ids = sorted(r.run_id for r in failed)
     removed = []
     for name in schemas.DATA_TABLES:
         for run_id, n in sorted(wh.drop_runs(name, run_ids).items()):
@@ -378,19 +378,21 @@ def write_modes(spark: SparkSession, warehouse: str, new_rows: dict[str, DataFra
             out.append((name, mode, "skipped", 0, existing))
             continue
         if mode == "append":
+            # Batches of its own, so that an earlier append of the same run stays.
+            rows = rows.withColumn(BATCH_COLUMN, F.col(BATCH_COLUMN) + wh.next_batch(name))
             wh.write_batch(name, rows)
-            wh.publish_stored(name)
+            wh.publish(rows)
             out.append((name, mode, "written", n, wh.read(name).count()))
         elif mode == "truncate":
             wh.replace(name, rows)
-            wh.publish_stored(name)
+            wh.publish(rows)
             out.append((name, mode, "written", n, wh.read(name).count()))
         elif mode == "empty_only":
             if existing > 0:
                 out.append((name, mode, "refused", 0, existing))
             else:
                 wh.write_batch(name, rows)
-                wh.publish_stored(name)
+                wh.publish(rows)
                 out.append((name, mode, "written", n, wh.read(name).count()))
         else:
             raise ValueError(f"unknown write mode: {mode!r}")

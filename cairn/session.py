@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -51,13 +52,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     A cluster names it in ``spark.checkpoint.dir``; that setting is always
-    honoured. Only when nothing is set (a local session, as in tests) is a
-    fresh folder made and registered as the checkpoint directory.
+    honoured. Where nothing is set, a local session (as in tests) gets a fresh
+    folder, registered as the checkpoint directory, and a cluster an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         configured = tempfile.mkdtemp(prefix="cairn-")
         spark.sparkContext.setCheckpointDir(configured)
     elif spark.sparkContext.getCheckpointDir() is None:

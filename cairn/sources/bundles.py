@@ -193,7 +193,7 @@ def decode(listed: DataFrame) -> DataFrame:
         .when(F.col("_bad_entry"), F.lit("entry is not a list"))
         .otherwise(first_problem)
     )
-    return with_entries.select(*carry, "is_object", "entry_count", "entries", error.alias("error"))
+    return with_entries.select(*carry, (F.col("is_object") & F.col("_doc").isNotNull()).alias("is_object"), "entry_count", "entries", error.alias("error"))
 
 
 def _where_error(decoded: DataFrame, test: Column, columns: list[str]) -> DataFrame:

@@ -32,7 +32,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from cairn import schemas
-from cairn.operators.runs import check_run_id
 
 BATCH_COLUMN = "load_batch"
 
@@ -122,9 +121,12 @@ class Warehouse:
         return (self.spark.read.schema(self._stored_schema(table))
                 .option("basePath", self.path(table)).parquet(self.path(table)))
 
-    def publish_stored(self, table: str) -> None:
-        """Publish every partition a table holds (after a whole-table write)."""
-        self.publish(self._stored(table).select("run_id", BATCH_COLUMN))
+    def next_batch(self, table: str) -> int:
+        """A batch number above all that a data table holds, published or not."""
+        if not path_exists(self.spark, self.path(table)):
+            return 0
+        last = self._stored(table).agg(F.max(BATCH_COLUMN)).first()[0]
+        return 0 if last is None else last + 1
 
     def publish(self, pairs: DataFrame) -> None:
         """Make the given (run_id, load_batch) partitions visible to reads."""
@@ -190,12 +192,9 @@ class Warehouse:
     def drop_runs(self, table: str, run_ids: list[str]) -> dict[str, int]:
         """Remove every row of the given runs from a data table; returns rows removed per run.
 
-        Run ids are checked against the run id form first. One grouped count
-        finds the rows, then the runs are recorded as rolled back in one
-        append, after which no read returns them.
+        One grouped count finds the rows, then the runs are recorded as rolled
+        back in one append, after which no read returns them.
         """
-        for run_id in run_ids:
-            check_run_id(run_id)
         if not run_ids or not self.exists(table):
             return {}
         counts = (self.read(table).filter(F.col("run_id").isin(*run_ids))

@@ -31,17 +31,13 @@ def _bag(rows):
 
 
 def _close(a, b) -> bool:
-    """Equal, except that doubles may differ by one unit of the last rounded place.
-
-    Two engines may sum a mean in a different order, so a value lying on a
-    rounding boundary can round either way.
-    """
+    """Equal, except for the last digits of doubles that are not rounded."""
     if len(a) != len(b):
         return False
     for ra, rb in zip(a, b):
         for x, y in zip(ra, rb):
             if isinstance(x, float) and isinstance(y, float):
-                if abs(x - y) > 0.0100001 + 1e-9 * abs(y):
+                if abs(x - y) > 1e-9 * (1 + abs(y)):
                     return False
             elif x != y:
                 return False
