@@ -199,38 +199,26 @@ def exact_lower_median(values: DataFrame, keys: list[str], value: str,
                        accuracy: int = MEDIAN_ACCURACY) -> DataFrame:
     """Exact lower median (rank ceil(n/2)) of ``value`` per group of ``keys``.
 
-    A percentile sketch first brackets the median between two values whose
-    ranks lie below and above it. Only rows inside that band (about
-    6/accuracy of each group) are then ranked exactly, so no group's full
-    set of values is gathered in one task. A group whose bracket check fails
-    (possible only when the group is tiny) ranks all its rows instead.
+    A percentile sketch first brackets the median between two values. The
+    sketch misses a rank by at most ``1/accuracy`` of the group and the bracket
+    is three times as wide on each side, so the median lies inside. Rows are
+    then counted per distinct value of the bracket, with everything below it
+    counted at its lower end, and a running sum over those few values finds
+    the median. Equal values combine before the shuffle.
     """
     g = [f"_g{i}" for i in range(len(keys))]
     rows = values.select(*[F.col(k).alias(n) for k, n in zip(keys, g)], F.col(value).alias("_v"))
     margin = 3.0 / accuracy
     quantiles = [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)]
     bounds = rows.groupBy(*g).agg(
-        _count().alias("_n"), F.percentile_approx("_v", quantiles, accuracy).alias("_q"))
+        F.count("_v").alias("_n"), F.percentile_approx("_v", quantiles, accuracy).alias("_q"))
     bounds = bounds.select(*[F.col(n).alias(n + "_b") for n in g], "_n",
                            F.col("_q")[0].alias("_lo"), F.col("_q")[1].alias("_hi"))
-    joined = rows.join(bounds, _same_keys(g, "_b"), "inner")
-    in_band = (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
-    counts = joined.groupBy(*g).agg(
-        F.first("_n").alias("_n"),
-        F.count_if(F.col("_v") < F.col("_lo")).alias("_below"),
-        F.count_if(in_band).alias("_band"))
-    target = F.ceil(F.col("_n") / F.lit(2)).cast("bigint")
-    k = target - F.col("_below")
-    counts = counts.select(*[F.col(n).alias(n + "_c") for n in g],
-                           F.when((k >= 1) & (k <= F.col("_band")), k).alias("_k"),
-                           target.alias("_target"))
-    candidates = joined.join(counts, _same_keys(g, "_c"), "inner").filter(
-        F.col("_k").isNull() | in_band)
-    want = F.coalesce(F.col("_k"), F.col("_target"))
-    order = Window.partitionBy(*g).orderBy("_v")
-    return (candidates.select(*g, "_v", want.alias("_want"))
-            .withColumn("_rank", F.row_number().over(order))
-            .filter(F.col("_rank") == F.col("_want"))
+    counts = (rows.join(bounds, _same_keys(g, "_b"), "inner").filter(F.col("_v") <= F.col("_hi"))
+              .groupBy(*g, "_n", F.greatest("_v", "_lo").alias("_v")).agg(_count().alias("_rows")))
+    reached = F.sum("_rows").over(Window.partitionBy(*g).orderBy("_v"))
+    return (counts.withColumn("_reached", reached).filter(F.col("_reached") * 2 >= F.col("_n"))
+            .groupBy(*g).agg(F.min("_v").alias("_v"))
             .select(*[F.col(n).alias(key) for n, key in zip(g, keys)], F.col("_v").alias(value)))
 
 

@@ -227,8 +227,16 @@ def _type_count(name: str) -> Column:
 
 def load_totals(bundle_source: DataFrame, prefix: str = "") -> DataFrame:
     """Files listed, processed and failed, and rows flattened per table."""
+    return load_figures(bundle_source, prefix).drop("observation_date_min", "observation_date_max")
+
+
+def load_figures(bundle_source: DataFrame, prefix: str = "") -> DataFrame:
+    """The load totals with the range of raw observation dates, from one pass over the files."""
     d = decoded(bundle_source, prefix)
     ok = F.col("error").isNull()
+    dates = F.transform(F.col("entries"), lambda e: F.when(
+        _entry_type(e) == "Observation", fhir.text(fhir.field(e, "$.resource"), "$.effectiveDateTime")))
+    dates = F.when(ok, F.filter(dates, lambda raw: raw != ""))
 
     def rows_of(name: str) -> Column:
         return F.sum(F.when(ok, _type_count(name)).otherwise(0)).cast("bigint")
@@ -240,6 +248,8 @@ def load_totals(bundle_source: DataFrame, prefix: str = "") -> DataFrame:
         F.coalesce(rows_of("Patient"), F.lit(0).cast("bigint")).alias("patients"),
         F.coalesce(rows_of("Condition"), F.lit(0).cast("bigint")).alias("conditions"),
         F.coalesce(rows_of("Observation"), F.lit(0).cast("bigint")).alias("observations"),
+        F.min(F.array_min(dates)).alias("observation_date_min"),
+        F.max(F.array_max(dates)).alias("observation_date_max"),
     )
 
 

@@ -20,15 +20,14 @@ def latest_rows(table: DataFrame, key: str) -> DataFrame:
     """One current row per ``key``: the greatest ``loaded_at``, ties by greatest ``run_id``.
 
     Rows still tied are settled by the greatest whole row (column by column,
-    NULL lowest) so the result is deterministic. A ``max_by`` aggregate keeps
-    one candidate row per key in each map task before the shuffle, so a key
+    NULL lowest) so the result is deterministic. The aggregate keeps one
+    candidate row per key in each map task before the shuffle, so a key
     loaded many times costs no more than others.
     """
-    cols = list(table.columns)
-    packed = F.struct(*[F.col(c) for c in cols])
-    order = F.struct(F.col("loaded_at"), F.col("run_id"), packed)
-    return (table.groupBy(key).agg(F.max_by(packed, order).alias("_row"))
-            .select(*[F.col(f"_row.{c}").alias(c) for c in cols]))
+    order = ["loaded_at", "run_id"]
+    order += [c for c in table.columns if c not in (key, *order)]
+    return (table.groupBy(key).agg(F.max(F.struct(*order)).alias("_row"))
+            .select(*[F.col(c) if c == key else F.col(f"_row.{c}").alias(c) for c in table.columns]))
 
 
 def duplicate_loads(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -163,19 +162,21 @@ def patient_changes(patients: DataFrame) -> DataFrame:
 
     Counts are over the patient's rows (NULL counts as a value), so a reload
     that moved a patient to a new city shows ``cities = 2``. ``changed`` is true
-    when any of the counted fields took more than one value. Each
-    (patient, value) pair is reduced before the per-patient count, so a
-    patient loaded many times costs no more than its distinct values.
+    when any of the counted fields took more than one value. Rows are first
+    reduced to each patient's distinct demographics, and only patients loaded
+    more than once go on to the distinct counts.
     """
     fields = {"birth_dates": "birth_date", "genders": "gender", "races": "race",
               "cities": "city", "states": "state", "postal_codes": "postal_code",
               "deceased_flags": "deceased"}
-    per_patient = patients.groupBy("patient_id").agg(
-        _count().alias("loads"),
-        *[(F.count_distinct(c) + F.max(F.col(c).isNull().cast("int")))
-          .cast("bigint").alias(name) for name, c in fields.items()])
+    versions = patients.groupBy("patient_id", *fields.values()).agg(_count().alias("n"))
+    reloaded = (versions.groupBy(F.col("patient_id").alias("_id"))
+                .agg(F.sum("n").alias("loads")).filter(F.col("loads") >= 2))
+    per_patient = (versions.join(reloaded, F.col("patient_id").eqNullSafe(F.col("_id")))
+                   .groupBy("patient_id", "loads")
+                   .agg(*[(F.count_distinct(c) + F.max(F.col(c).isNull().cast("int")))
+                          .cast("bigint").alias(name) for name, c in fields.items()]))
     changed = F.lit(False)
     for name in fields:
         changed = changed | (F.col(name) > 1)
-    return (per_patient.filter(F.col("loads") >= 2)
-            .select("patient_id", "loads", *fields, changed.alias("changed")))
+    return per_patient.select("patient_id", "loads", *fields, changed.alias("changed"))

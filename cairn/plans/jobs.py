@@ -142,13 +142,11 @@ def qc_summary(spark: SparkSession, location: str, run_id: str = DEFAULT_RUN_ID,
                prefix: str = "", started: float | None = None) -> DataFrame:
     """The QC row a successful run over the bundle files would append (nothing is written)."""
     started = time.monotonic() if started is None else started
-    bundles = _bundles(spark, location)
-    totals = bundle_reports.load_totals(bundles, prefix).collect()[0]
-    dates = bundle_reports.observation_date_range(bundles, prefix).collect()[0]
+    totals = bundle_reports.load_figures(_bundles(spark, location), prefix).first()
     loaded = {"patients": totals.patients, "conditions": totals.conditions,
               "observations": totals.observations}
     return ingest_plan.qc_row(spark, run_id, totals.files_processed, totals.files_failed, loaded,
-                              dates.observation_date_min, dates.observation_date_max,
+                              totals.observation_date_min, totals.observation_date_max,
                               time.monotonic() - started)
 
 
