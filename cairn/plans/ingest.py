@@ -286,7 +286,8 @@ def ingest(wh: Warehouse, bundle_source: DataFrame, run_id: str | None = None,
 
     Schema violations end the run as ``failed`` and return normally. Any
     other error marks the run ``failed`` in the ledger and is raised again;
-    the same run id then goes on after the last committed batch.
+    the same run id then goes on after the last committed batch. The id of a
+    run that was rolled back is refused.
     """
     options = options or IngestOptions()
     spark = wh.spark
@@ -294,6 +295,9 @@ def ingest(wh: Warehouse, bundle_source: DataFrame, run_id: str | None = None,
     run_id = ledger.check_run_id(run_id or ledger.new_run_id())
     existing = (ledger.current_state(wh.read("ingest_runs")).filter(F.col("run_id") == run_id)
                 .collect() if wh.exists("ingest_runs") else [])
+    if existing and any(run_id in wh.rolled_back(table) for table in schemas.DATA_TABLES):
+        # Reads leave out all rows under this id, so new ones would never be seen.
+        raise ValueError(f"run {run_id} was rolled back; ingest its files under a new run id")
     stopped = existing and existing[0].status == "failed" and not (existing[0].error_message or "").startswith(VIOLATION)
     if existing and existing[0].status != "running" and not stopped:
         r = existing[0]

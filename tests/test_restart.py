@@ -48,6 +48,16 @@ def test_a_mended_file_is_taken_by_the_next_run(spark):
     assert warehouse.read("patients").count() == 3
 
 
+def test_a_rolled_back_run_id_is_refused(spark):
+    warehouse, files = Warehouse(spark, scratch_path(spark, "wh")), bundles(spark, ["2000-01-01"])
+    assert ingest(warehouse, files, RUN).status == "success"
+    jobs.rollback_run(spark, warehouse.root, RUN)
+    with pytest.raises(ValueError, match="rolled back"):
+        ingest(warehouse, files, RUN)
+    assert ingest(warehouse, files).status == "success"
+    assert warehouse.read("patients").count() == 1
+
+
 def test_appends_of_one_run_add_up(spark):
     root = scratch_path(spark, "wh")
     for expected in (2, 4):
