@@ -11,9 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import os
-import re
 import zlib
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,26 +21,33 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cairn.llm.words import slices
+from cairn.llm.words import SPACED, hash_spans, slices, text_bytes
 from cairn.session import scratch_path
 
 #: A dictionary of at most this many bytes is trained on the beginnings of this many documents, of so many characters.
 DICTIONARY_BYTES, SAMPLE_DOCUMENTS, SAMPLE_CHARS = 65_536, 600, 4_000
 BLOCK = ("part int, block int, dictionary string, width int, keys array<bigint>, counts array<bigint>, "
          "offsets array<bigint>, frames binary")
-# White space as Unicode defines it, which is what byte-level pre-tokenizers split on.
-_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_PIECE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+# Lead bytes, of three, of the characters that may be white space; of two, it is C2.
+_LEADS = np.isin(np.arange(256), (0xE1, 0xE2, 0xE3))
+
+
+def _runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The places ``start, start + 1, ...`` of each run, one run after the other."""
+    before = np.cumsum(lengths) - lengths
+    return np.repeat(starts - before, lengths) + np.arange(int(lengths.sum()))
 
 
 class Encoder:
-    """Encode texts with a byte-level BPE tokenizer, each distinct piece once.
+    """Encode texts with a byte-level BPE tokenizer, each piece once while it is remembered.
 
     Such a tokenizer never joins a character to white space that follows it, so
-    a text can be cut there, and pieces recur far more often than texts.
+    a text can be cut there, and pieces recur far more often than texts. Pieces
+    are remembered by their hash, first bytes and length in a table of fixed
+    size; a piece that lost its place to another is encoded again.
     """
 
-    most_pieces = 800_000
+    places, most_ids = 1 << 21, 1 << 25
 
     def __init__(self, definition: str, end_id: int):
         from tokenizers import Tokenizer
@@ -50,21 +55,88 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.code = self.kind.char  # little-endian, as every machine that runs Spark
-        self.end = np.array([end_id], self.kind).tobytes()
-        self.known: dict[str, bytes] = {}
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text and the end id, as little-endian integers."""
-        pieces = [_PIECE.findall(text) for text in texts]
-        if len(self.known) > self.most_pieces:
-            self.known.clear()
-        new = [piece for piece in set().union(*pieces) if piece not in self.known]
-        for at in range(0, len(new), 20_000):
-            part = new[at : at + 20_000]
-            for piece, encoding in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[piece] = array(self.code, encoding.ids).tobytes()
-        return [b"".join(map(self.known.__getitem__, own)) + self.end for own in pieces]
+        self.end = end_id
+        self.bytes_of = np.zeros(max(self.tokenizer.get_vocab().values(), default=0) + 1, np.int64)
+        for token, at in self.tokenizer.get_vocab(with_added_tokens=False).items():
+            self.bytes_of[at] = len(token)  # a character stands for a byte
+        for at, token in self.tokenizer.get_added_tokens_decoder().items():
+            self.bytes_of[at] = len(token.content.encode())
+        self.forget()
+
+    def forget(self) -> None:
+        self.hashes, self.heads = np.zeros((2, self.places), np.uint64)
+        self.starts, self.counts = np.zeros(self.places, np.int32), np.zeros(self.places, np.int32)
+        self.ids, self.used = np.full(1 << 16, self.end, self.kind), 1  # the end id comes first
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of a large-string array's texts, each with the end id behind it, and where each text's ids begin."""
+        data, offsets = text_bytes(texts)
+        size = len(data) - 8
+        one, two, three = (np.concatenate((np.zeros(n, np.uint8), data[:size]))[:size] for n in (1, 2, 3))  # the bytes before
+        cut = ~SPACED[data[:size]] & SPACED[one] & (two != 0xC2) & ~_LEADS[three]
+        edges = offsets[offsets < size]
+        cut[edges] = True
+        starts = np.flatnonzero(cut)
+        lengths = np.diff(starts, append=size)
+        hashes = hash_spans(data, starts, lengths)
+        heads = np.ndarray((size + 1,), "<u8", data, strides=(1,))[starts] ^ lengths.astype(np.uint64)
+        heads[lengths < 8] = 0  # the hash of a short piece is its own
+        slots = (hashes & np.uint64(self.places - 1)).astype(np.int64)
+        at, counts = self.starts[slots].astype(np.int64), self.counts[slots].astype(np.int64)
+        new = np.flatnonzero((self.hashes[slots] != hashes) | (self.heads[slots] != heads) | (counts == 0))
+        if len(new):
+            _, one, place = np.unique(hashes[new], return_index=True, return_inverse=True)
+            one = new[one]
+            outer = np.zeros(len(starts) + 1, bool)
+            outer[np.searchsorted(starts, edges)] = True
+            outer[-1] = True
+            ids, begin, n = self._encode(data, starts[one], lengths[one], outer[one] | outer[one + 1])
+            if self.used + len(ids) > len(self.ids):
+                self.ids = np.concatenate((self.ids[: self.used], np.empty(self.used + 2 * len(ids), self.kind)))
+            begin += self.used
+            self.ids[self.used : self.used + len(ids)] = ids
+            self.used += len(ids)
+            slot = slots[one]
+            _, last = np.unique(slot[::-1], return_index=True)  # one piece for each place
+            last = len(slot) - 1 - last
+            self.hashes[slot[last]], self.heads[slot[last]] = hashes[one[last]], heads[one[last]]
+            self.starts[slot[last]], self.counts[slot[last]] = begin[last], n[last]
+            at[new], counts[new] = begin[place], n[place]
+        behind = np.searchsorted(starts, offsets[1:])
+        at, counts = np.insert(at, behind, 0), np.insert(counts, behind, 1)
+        ends = np.cumsum(counts)[behind + np.arange(len(behind))]
+        out = self.ids[_runs(at, counts)]
+        if self.used > self.most_ids:
+            self.forget()
+        return out, np.concatenate(([0], ends))
+
+    def _encode(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, outer: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of pieces, where each piece's begin, and how many it has.
+
+        Pieces are encoded in a row and told apart by the bytes that their ids
+        stand for. ``outer`` marks pieces at an end of a text: white space may be
+        missing before them or stand behind them, so they are encoded alone.
+        """
+        inner, alone = np.flatnonzero(~outer), np.flatnonzero(outer).tolist()
+        found, order, counts = [], [], []
+        for at in range(0, len(inner), 20_000):
+            some = inner[at : at + 20_000]
+            text = data[_runs(starts[some], lengths[some])].tobytes().decode()
+            ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
+            ends, wanted = np.cumsum(self.bytes_of[ids]), np.cumsum(lengths[some])
+            cuts = np.searchsorted(ends, wanted)
+            if ends[-1] == wanted[-1] and (ends[cuts] == wanted).all():
+                found, order, counts = [*found, ids], [*order, some], [*counts, np.diff(cuts, prepend=-1)]
+            else:  # an added token took white space from a neighbour
+                alone += some.tolist()
+        if alone:
+            texts = [data[starts[piece] : starts[piece] + lengths[piece]].tobytes().decode() for piece in alone]
+            own = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            found, order, counts = [*found, np.concatenate(own)], [*order, alone], [*counts, [*map(len, own)]]
+        order, counts = np.concatenate(order), np.concatenate(counts)
+        begin, n = np.empty((2, len(starts)), np.int64)
+        begin[order], n[order] = np.cumsum(counts) - counts, counts
+        return np.concatenate(found).astype(self.kind), begin, n
 
 
 def train_dictionary(samples: list[bytes]) -> bytes:
@@ -98,7 +170,8 @@ def write_token_ids(documents: DataFrame, path: str, tokenizer: str, end_id: int
     draw = F.xxhash64("key")
     limit = rows.select(draw.alias("draw")).orderBy("draw").limit(SAMPLE_DOCUMENTS).agg(F.max("draw")).first()[0]
     sample = rows.where(draw <= (limit or 0)).select(F.left("text", F.lit(SAMPLE_CHARS)).alias("text")).limit(SAMPLE_DOCUMENTS)
-    shared = train_dictionary(Encoder(definition, end_id)([row.text for row in sample.collect()]))
+    ids, starts = Encoder(definition, end_id)(pa.array([row.text for row in sample.collect()], pa.large_string()))
+    shared = train_dictionary([ids[a:b].tobytes() for a, b in zip(starts[:-1], starts[1:])])
     name = hashlib.sha256(shared).hexdigest()
     spark.createDataFrame([(name, shared)], "dictionary string, content binary").coalesce(1).write.parquet(f"{path}/dictionary")
     given = spark.sparkContext.broadcast((definition, shared))
@@ -111,11 +184,11 @@ def write_token_ids(documents: DataFrame, path: str, tokenizer: str, end_id: int
         for batch in batches:
             at = 0
             for texts in slices(batch["text"], block_bytes):
-                ids = encode(texts.to_pylist())
-                frames = [press.compress(own) for own in ids]
+                ids, starts = encode(texts)
+                frames = [press.compress(ids[a:b]) for a, b in zip(starts[:-1].tolist(), starts[1:].tolist())]
                 yield pa.RecordBatch.from_pylist([{
                     "part": part, "block": block, "dictionary": name, "width": encode.kind.itemsize,
-                    "keys": batch["key"].slice(at, len(texts)).to_pylist(), "counts": [len(own) // encode.kind.itemsize for own in ids],
+                    "keys": batch["key"].slice(at, len(texts)).to_pylist(), "counts": np.diff(starts).tolist(),
                     "offsets": np.cumsum([0, *map(len, frames)]).tolist(), "frames": b"".join(frames)}], schema=kind)
                 at, block = at + len(texts), block + 1
 

@@ -52,15 +52,35 @@ def slices(texts: pa.Array, most_bytes: int = 4_000_000) -> Iterator[pa.Array]:
         at = end
 
 
-def hash_words(texts: pa.Array, kept: np.ndarray = SPACED, lower: bool = True) -> Words:
-    """Hash each word of the large-string array, a word being a longest run of the ``kept`` bytes."""
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of a large-string array, with eight zeros behind them, and where each text begins."""
     offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
     size = int(offsets[-1] - offsets[0])
+    data = np.zeros(size + 8, np.uint8)
+    if size:
+        data[:size] = np.frombuffer(texts.buffers()[2], dtype=np.uint8)[offsets[0] : offsets[-1]]
+    return data, offsets - offsets[0]
+
+
+def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Hash the bytes of each span; ``data`` has eight bytes more than the spans cover."""
+    eight = np.ndarray((len(data) - 7,), "<u8", data, strides=(1,))
+    hashes = mix((eight[starts] & _KEEP[np.minimum(lengths, 8)]) + lengths.astype(np.uint64) * np.uint64(_BASE))
+    more, done = np.flatnonzero(lengths > 8), 8
+    while len(more):
+        part = eight[starts[more] + done] & _KEEP[np.minimum(lengths[more] - done, 8)]
+        hashes[more] = mix(hashes[more] * np.uint64(3) + part)
+        done += 8
+        more = more[lengths[more] > done]
+    return hashes
+
+
+def hash_words(texts: pa.Array, kept: np.ndarray = SPACED, lower: bool = True) -> Words:
+    """Hash each word of the large-string array, a word being a longest run of the ``kept`` bytes."""
+    data, offsets = text_bytes(texts)
+    size = len(data) - 8
     if not size:
         return Words(np.empty(0, np.uint64), np.zeros(len(texts) + 1, np.int64))
-    data = np.zeros(size + 8, np.uint8)
-    data[:size] = np.frombuffer(texts.buffers()[2], dtype=np.uint8)[offsets[0] : offsets[-1]]
-    offsets = offsets - offsets[0]
     if lower:
         data = _LOWER[data]
     inside = kept[data[:size]]
@@ -72,16 +92,7 @@ def hash_words(texts: pa.Array, kept: np.ndarray = SPACED, lower: bool = True) -
     first[edges] = inside[edges]
     last[edges - 1] = inside[edges - 1]
     starts = np.flatnonzero(first)
-    lengths = np.flatnonzero(last) + 1 - starts
-    eight = np.ndarray((size + 1,), "<u8", data, strides=(1,))
-    hashes = mix((eight[starts] & _KEEP[np.minimum(lengths, 8)]) + lengths.astype(np.uint64) * np.uint64(_BASE))
-    more, done = np.flatnonzero(lengths > 8), 8
-    while len(more):
-        part = eight[starts[more] + done] & _KEEP[np.minimum(lengths[more] - done, 8)]
-        hashes[more] = mix(hashes[more] * np.uint64(3) + part)
-        done += 8
-        more = more[lengths[more] > done]
-    return Words(hashes, np.searchsorted(starts, offsets))
+    return Words(hash_spans(data, starts, np.flatnonzero(last) + 1 - starts), np.searchsorted(starts, offsets))
 
 
 def hash_runs(hashes: np.ndarray, length: int) -> np.ndarray:

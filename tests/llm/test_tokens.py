@@ -4,6 +4,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from cairn.llm.tokens import Encoder, default_tokenizer, read_token_ids, write_token_ids
@@ -25,9 +26,14 @@ def plain(text, tokenizer=[]):
 def test_pieces_give_the_ids_of_the_whole_text():
     with open(default_tokenizer(), encoding="utf-8") as file:
         encode = Encoder(file.read(), 0)
+    encode.places = 64  # so that pieces take each other's places
+    encode.forget()
     own = [text or "" for text in texts()]
-    for text, ids in zip(own, encode(own)):
-        assert np.frombuffer(ids, encode.kind).tolist() == plain(text), repr(text)
+    for _ in range(2):
+        ids, starts = encode(pa.array(own, pa.large_string()))
+        for text, begin, end in zip(own, starts[:-1], starts[1:]):
+            assert ids[begin:end].tolist() == plain(text), repr(text)
+    assert encode(pa.array([], pa.large_string()))[1].tolist() == [0]
 
 
 def test_round_trip(spark):
