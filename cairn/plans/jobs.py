@@ -318,11 +318,15 @@ def _result_frame(spark: SparkSession, result: ingest_plan.RunResult) -> DataFra
 
 def ingest_run(spark: SparkSession, warehouse: str, bundles: str,
                run_id: str = DEFAULT_RUN_ID, prefix: str = "", batch_size: int = 100,
-               max_files: int | None = None, per_batch_commit: bool = False) -> DataFrame:
-    """Ingest the bundle files at ``bundles`` into ``warehouse``; returns the final ledger row."""
+               max_files: int | None = None, per_batch_commit: bool = False,
+               source: str | None = None) -> DataFrame:
+    """Ingest the bundle files at ``bundles`` into ``warehouse``; returns the final ledger row.
+
+    ``source`` names the bucket or landing area in the ledger.
+    """
     apply_required_conf(spark)
     wh = Warehouse(spark, warehouse)
-    options = ingest_plan.IngestOptions(prefix=prefix, batch_size=batch_size,
+    options = ingest_plan.IngestOptions(prefix=prefix, batch_size=batch_size, source_bucket=source,
                                         max_files=max_files, per_batch_commit=per_batch_commit)
     return _result_frame(spark, ingest_plan.ingest(wh, read_bundles(spark, bundles), run_id, options))
 

@@ -5,7 +5,8 @@ A bundle source is any DataFrame with ``path``, ``modified_at`` and
 table (:func:`read_bundle_table`) or straight from files in storage
 (:func:`read_landing`).
 
-Decoding parses each file once into a VARIANT. A file fails as a whole when
+Decoding reads each file's entries as one VARIANT each, so the size of a file is
+not bound by the size of a VARIANT. A file fails as a whole when
 its text is not exactly one JSON object, or when a field that the flattening
 reads as an object or a list holds another kind of value (``null`` included).
 The verdict is computed inside the file's row with higher-order functions, so
@@ -14,6 +15,8 @@ setting failed files aside needs no shuffle. A failed file gives no rows.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,15 +32,20 @@ def read_bundle_table(spark: SparkSession, path: str) -> DataFrame:
 def read_landing(spark: SparkSession, root: str, name_glob: str = "*.json") -> DataFrame:
     """Read bundle files from storage, one row per file, at any depth under ``root``.
 
-    Spark's file listing skips names starting with ``_`` or ``.`` and empty
-    files; use a landing table when those must be seen.
+    ``path`` is relative to ``root``, so a name prefix means the same for every
+    way to address the folder. Spark's file listing skips names starting with
+    ``_`` or ``.`` and empty files; use a landing table when those must be seen.
     """
+    # Spark gives the address in URI encoding, where a plus sign stands for itself.
+    address = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    folder = re.sub(r"^[\w.+-]+:(//[^/]*)?", "", root).rstrip("/") + "/"
+    place = F.locate(folder, address)
     raw = (spark.read.option("recursiveFileLookup", "true")
            .option("pathGlobFilter", name_glob)
            .option("wholetext", "true")
            .text(root))
     return raw.select(
-        F.col("_metadata.file_path").alias("path"),
+        F.when(place > 0, F.substring(address, place + len(folder), F.length(address))).otherwise(address).alias("path"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
         F.col("value").alias("content"),
     )
@@ -165,35 +173,38 @@ def decode(listed: DataFrame) -> DataFrame:
     """
     content = F.col("content")
     carry = [c for c in listed.columns if c != "content"]
+    strict = {"columnNameOfCorruptRecord": "_bad", "allowSingleQuotes": "false"}
     parsed = listed.select(
         *carry, F.coalesce(content, F.lit("")).alias("content"),
     ).select(
-        *carry,
-        F.when(content.rlike(r"^\s*$"), F.lit("empty file")).alias("_empty"),
-        _strict_single_object(content).alias("is_object"),
-        F.try_parse_json(content).alias("_doc"),
+        *carry, "content",
+        _strict_single_object(content).alias("_single"),
+        F.from_json(content, "entry array<variant>, _bad string", strict).alias("_doc"),
     )
-    doc = F.col("_doc")
-    entries = fhir.as_list(doc, "$.entry")
-    has_entry = fhir.present(doc, "$.entry")
-    readable = F.col("is_object") & doc.isNotNull()
+    # Where the list was not read, tell apart broken text, another kind of value, an explicit null and no entry at all.
+    listless = F.col("_doc.entry").isNull()
+    sound = ~listless | F.from_json(content, "_bad string", strict)["_bad"].isNull()
+    has_entry = ~listless | F.array_contains(F.json_object_keys(content), "entry")
     with_entries = parsed.select(
-        *carry, "is_object", "_empty", doc,
-        F.when(readable, entries).alias("entries"),
-        F.when(readable, F.when(~has_entry, F.lit(0)).otherwise(F.size(entries)))
-        .cast("bigint").alias("entry_count"),
-        (readable & has_entry & entries.isNull()).alias("_bad_entry"),
+        *carry,
+        F.when(content.rlike(r"^\s*$"), F.lit("empty file")).alias("_empty"),
+        (F.col("_single") & F.coalesce(sound, F.lit(False))).alias("is_object"),
+        F.col("_doc.entry").alias("_list"), has_entry.alias("_has_entry"),
+    ).select(
+        *carry, "is_object", "_empty",
+        F.when(F.col("is_object"), F.col("_list")).alias("entries"),
+        F.when(F.col("is_object"), F.when(~F.col("_has_entry"), F.lit(0)).otherwise(F.size("_list"))).cast("bigint").alias("entry_count"),
+        (F.col("is_object") & F.col("_has_entry") & F.col("_list").isNull()).alias("_bad_entry"),
     )
     first_problem = F.get(
         F.filter(F.transform(F.col("entries"), _entry_problem), lambda p: p.isNotNull()), 0)
     error = (
         F.when(F.col("_empty").isNotNull(), F.col("_empty"))
         .when(~F.col("is_object"), F.lit("content is not exactly one JSON object"))
-        .when(F.col("_doc").isNull(), F.lit("content could not be parsed"))
         .when(F.col("_bad_entry"), F.lit("entry is not a list"))
         .otherwise(first_problem)
     )
-    return with_entries.select(*carry, (F.col("is_object") & F.col("_doc").isNotNull()).alias("is_object"), "entry_count", "entries", error.alias("error"))
+    return with_entries.select(*carry, "is_object", "entry_count", "entries", error.alias("error"))
 
 
 def _where_error(decoded: DataFrame, test: Column, columns: list[str]) -> DataFrame:

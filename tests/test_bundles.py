@@ -129,8 +129,12 @@ def test_landing_files_read_from_storage(spark, tmp_path):
         '{"entry": [{"resource": {"resourceType": "Patient", "id": "p1"}}]}')
     (tmp_path / "a" / "two.json").write_text('{"entry": [] } trailing')
     (tmp_path / "a" / "skip.ndjson").write_text("{}")
+    (tmp_path / "a" / "b" / "1+1 é.json").write_text("{}")
     landing = B.read_landing(spark, str(tmp_path))
-    assert sorted(os.path.basename(r.path) for r in landing.collect()) == ["one.json", "two.json"]
+    for root in (str(tmp_path), f"file://{tmp_path}/"):
+        listed = B.list_bundles(B.read_landing(spark, root), "a/b/")
+        assert sorted(r.path for r in listed.collect()) == ["a/b/1+1 é.json", "a/b/one.json"]
+    assert sorted(r.path for r in landing.collect()) == ["a/b/1+1 é.json", "a/b/one.json", "a/two.json"]
     assert [r.patient_id for r in R.flatten_patients(landing).collect()] == ["p1"]
     assert [os.path.basename(r.path) for r in R.bundle_rejects(landing).collect()] == ["two.json"]
 
@@ -162,3 +166,29 @@ def test_qc_row_matches_rules(spark, source):
     assert row.success_rate == pytest.approx(processed / (processed + failed) * 100)
     assert row.conditions_per_patient == pytest.approx(n["conditions"] / n["patients"])
     assert row.records_per_second == pytest.approx(sum(n.values()) / 2.0)
+
+
+@pytest.mark.parametrize("content, is_object, entries, error", [
+    ("{}", True, 0, None),
+    ('{"entry":[]}', True, 0, None),
+    ('{"entry":[1],"entry":[]}', True, 0, None),
+    ('{"entry":null}', True, None, "entry is not a list"),
+    ('{"entry":"[]"}', True, None, "entry is not a list"),
+    ('{"entry":["{}"]}', True, 1, "entry is not an object"),
+    ("{'entry':[]}", False, None, "content is not exactly one JSON object"),
+    ('{"a":"x\ty","entry":[]}', False, None, "content is not exactly one JSON object"),
+    ('{"entry":[{}],"x":}', False, None, "content is not exactly one JSON object"),
+])
+def test_only_strict_json_is_an_object(spark, content, is_object, entries, error):
+    # Made-up file texts.
+    file = spark.createDataFrame([("a.json", content)], "path string, content string")
+    row = B.decode(file).select("is_object", "entry_count", "error").first()
+    assert tuple(row) == (is_object, entries, error)
+
+
+def test_a_bundle_of_150_mb_is_processed(spark, tmp_path):
+    # A made-up bundle of many long notes.
+    note = '{"resource":{"resourceType":"Observation","id":"o","note":"' + "x" * 1_000_000 + '"}}'
+    (tmp_path / "large.json").write_text('{"entry":[' + ",".join([note] * 150) + "]}")
+    row = B.decode(B.read_landing(spark, str(tmp_path))).select("is_object", "entry_count", "error").first()
+    assert tuple(row) == (True, 150, None)
