@@ -13,6 +13,7 @@ import hashlib
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -47,7 +48,7 @@ class Encoder:
     size; a piece that lost its place to another is encoded again.
     """
 
-    places, most_ids = 1 << 21, 1 << 25
+    places, most_ids = 1 << 22, 1 << 25
 
     def __init__(self, definition: str, end_id: int):
         from tokenizers import Tokenizer
@@ -151,7 +152,10 @@ def _dictionary(data: bytes) -> zstandard.ZstdCompressionDict | None:
     return zstandard.ZstdCompressionDict(data) if data else None
 
 
-_encoders: dict[tuple[str, int], Encoder] = {}
+@lru_cache(maxsize=1)
+def worker_encoder(definition: str, end_id: int) -> Encoder:
+    """The encoder that all tasks of a Python worker share, with the pieces it remembers."""
+    return Encoder(definition, end_id)
 
 
 def write_token_ids(documents: DataFrame, path: str, tokenizer: str, end_id: int = 0, key: str = "doc_id",
@@ -178,7 +182,7 @@ def write_token_ids(documents: DataFrame, path: str, tokenizer: str, end_id: int
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         definition, shared = given.value
-        encode = _encoders.get((name, end_id)) or _encoders.setdefault((name, end_id), Encoder(definition, end_id))
+        encode = worker_encoder(definition, end_id)
         press = zstandard.ZstdCompressor(level=3, dict_data=_dictionary(shared))
         part, block = TaskContext.get().partitionId(), 0
         for batch in batches:
