@@ -5,12 +5,12 @@ its place there. On a further level an n-gram is the place of its context on
 the level before, times the vocabulary size, plus the id of its last word:
 one rising sequence in which each context's words lie together. Looking up a
 word after a context is a successor search near the place that the context
-points to. Levels are built one after the other, so only n-grams whose parts
-were kept are counted. Each level is cut into files by ranges of contexts;
-tasks map the files into memory and never hold the model as objects.
+points to. Levels are built one after the other and hold every n-gram of the
+training texts. Each level is cut into files by ranges of contexts; tasks map
+the files into memory and never hold the model as objects.
 
-The smoothing is interpolated absolute discounting. N-grams seen once are
-left out and their share goes to the shorter context. Shares are quantised.
+The smoothing is interpolated absolute discounting: each n-gram gives a part
+of its count to the shorter context, also one seen once. Shares are quantised.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from cairn.session import scratch_path
 
 #: The word that ends every text.
 END = np.uint64(0x0123456789ABCDEF)
-DISCOUNT, FEWEST = 0.75, 2
+DISCOUNT = 0.75
 #: Characters of training text per file of a level.
 FILE_CHARS = 8_000_000
 BATCH_BYTES = 12_000_000
@@ -105,7 +105,7 @@ class Trie:
     def extend(self, level: int, contexts: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Place, share and rest for words after known contexts, on 0-based ``level``.
 
-        The place is -1 and the share 0 where the n-gram was left out. The rest is what the context leaves to shorter ones.
+        The place is -1 and the share 0 where training has not seen the n-gram. The rest is what the context leaves to shorter ones.
         """
         places, share, rest = np.full(len(ids), -1), np.zeros(len(ids)), np.ones(len(ids))
         for part, some in self.levels[level].by_file(contexts.astype(np.uint64)):
@@ -159,8 +159,7 @@ def _count(trie: Trie, firsts: list[int]):
                     first = np.zeros(len(ids), bool)
                     first[offsets[:-1]] = True
                     places = trie.follow(ids, first)
-                    # An n-gram can only recur if the shorter one at its end does.
-                    some = 1 + np.flatnonzero((places[:-1] >= 0) & (places[1:] >= 0) & ~first[1:])
+                    some = 1 + np.flatnonzero((places[:-1] >= 0) & ~first[1:])
                     keys = places[some - 1].astype(np.uint64) * np.uint64(trie.words) + ids[some].astype(np.uint64)
                 keys = np.sort(keys)
                 new = np.flatnonzero(np.concatenate((np.ones(min(1, len(keys)), bool), keys[1:] != keys[:-1])))
@@ -186,7 +185,6 @@ def _build(trie: Trie, firsts: list[int], limit: int, folder: str):
         begin, end = firsts[part], firsts[part + 1] if part + 1 < len(firsts) else limit
         extra = {}
         if trie.levels:
-            keys, counts = keys[counts >= FEWEST], counts[counts >= FEWEST]
             context = (keys // np.uint64(trie.words)).astype(np.int64)
             seen = np.concatenate([trie.levels[-1].file(at)[1]["counts"] for at in range(len(trie.levels[-1].firsts))
                                    if trie.levels[-1].bases[at] < end and (at + 1 == len(trie.levels[-1].bases) or trie.levels[-1].bases[at + 1] > begin)])

@@ -27,8 +27,7 @@ def plain_scores(training, texts):
     rest = {}
     for n in (1, 2):
         for gram, count in grams[n].items():
-            if count > 1:
-                rest[gram[:-1]] = rest.get(gram[:-1], 1) - (count - 0.75) / grams[n - 1][gram[:-1]]
+            rest[gram[:-1]] = rest.get(gram[:-1], 1) - (count - 0.75) / grams[n - 1][gram[:-1]]
     for own in map(tokens, texts):
         base = score = 0
         for i, word in enumerate(own):
@@ -36,9 +35,9 @@ def plain_scores(training, texts):
             base += log10(p)
             for n in (1, 2):
                 context = tuple(own[max(0, i - n) : i])
-                if len(context) == n and (grams[n - 1][context] > 1 or n == 1 and grams[0][context]):
+                if len(context) == n and grams[n - 1][context]:
                     count = grams[n][(*context, word)]
-                    p = ((count - 0.75) / grams[n - 1][context] if count > 1 else 0) + rest.get(context, 1) * p
+                    p = ((count - 0.75) / grams[n - 1][context] if count else 0) + rest.get(context, 1) * p
             score += log10(p)
         yield len(own), sum(grams[0][(w,)] > 0 for w in own), base, score
 
@@ -64,6 +63,14 @@ def test_scores_match_plain_counts_and_beat_single_words(spark):
     assert sum(r.lm.score for r in rows) > 0.6 * sum(r.lm.base_score for r in rows)
 
 
+def test_a_passage_seen_once_is_known(spark):
+    words = [f"w{i}" for i in range(200)]
+    mixed = random.Random(1).sample(words, 200)
+    frame = lambda *texts: spark.createDataFrame([(" ".join(t),) for t in texts], "text string")
+    same, other = (r.lm.score for r in score_texts(frame(words, mixed), train(frame(words))).collect())
+    assert same > 0.3 * other
+
+
 def test_empty_training(spark):
     none = spark.createDataFrame([], "text string")
     assert score_texts(spark.createDataFrame([("a b",)], "text string"), train(none)).first().lm.n_known == 0
