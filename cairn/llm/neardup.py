@@ -138,7 +138,8 @@ def _across(fewest: list[int], percent: int | None):
     kind = pa.schema([(name, pa.int64()) for name in (names if percent is None else ["a", "b"])])
 
     def across(cells: pa.Table) -> pa.Table:
-        cells = cells.sort_by([("home", "ascending"), ("cell", "ascending")])
+        # Every cell, and both passes, must see strangers in the same order.
+        cells = cells.sort_by([("home", "ascending"), ("cell", "ascending"), ("node", "ascending")])
         home, cell, own, node, root = (cells[name].to_numpy() for name in names)
         signature = _signatures(cells["signature"].combine_chunks())
         sets = None if percent is None else [np.frombuffer(value.as_buffer(), np.uint64) for value in cells["set"]]

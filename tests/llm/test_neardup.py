@@ -3,6 +3,7 @@
 import random
 from itertools import combinations
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from cairn.llm import neardup
@@ -70,3 +71,11 @@ def test_null_keys_repeated_rows_and_empty_tables(spark):
         [(None, 4), (4, 4), (4, 4), (None, None), (9, 9)], "doc_id long, component_id long").collect()))
     assert sorted(r.text or "" for r in drop_near_duplicates(documents).collect()) == sorted(["", words, "alone"])
     assert near_duplicates(documents.limit(0)).count() == 0
+
+
+def test_strangers_meet_whatever_order_their_rows_arrive_in():
+    signature = bytes(neardup.BANDS * neardup.ROWS)
+    row = lambda cell, node: {"home": 1, "cell": cell, "own": node % 2, "node": node, "root": node, "signature": signature}
+    for order in ([row(0, 11), row(0, 10), row(1, 10), row(1, 11)], [row(0, 10), row(0, 11), row(1, 11), row(1, 10)]):
+        found = neardup._across(neardup.fewest_matches(0.85, 1e-5), None)(pa.Table.from_pylist(order))
+        assert set(found["node"].to_pylist()) == {10, 11}
