@@ -22,7 +22,11 @@ ADDRESS = r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 DATE = r"(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])"
 SOCIAL = r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}"
 PHONE = r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4}"
-CARD = r"\d(?:[ -]?\d){12,18}"
+#: Groups of four, perhaps with other numbers of four or three digits beside the card number; ``card_parts`` parts them.
+FOURS = r"\d{4}(?:[ -]\d{4}){3,}(?:[ -]\d{3})?"
+GROUPED = r"\d{4}[ -]\d{6}[ -]\d{4,5}|\d{13,19}"
+#: Digits in other groups are a card number only if none of the usual groupings begins among them.
+CARD = rf"{FOURS}|{GROUPED}|(?!(?:\d+[ -]){{1,6}}?(?:\d{{4}}(?:[ -]\d{{4}}){{3}}|{GROUPED})(?!\d))\d(?:[ -]?\d){{12,18}}"
 FOUND = rf"{EMAIL}|(?<![\w.+-])(?:{ADDRESS}|{DATE}|{SOCIAL}|{PHONE}|{CARD})(?![\w-]|\.\d)"
 #: Dates from 1900-01-01 on, as many as two factors allow; the one day left over, 2099-12-31, stays as it is.
 FIRST_DAY, DAYS = "1900-01-01", (184, 397)
@@ -62,6 +66,25 @@ def luhn_sum(digits: Column) -> Column:
         d.cast("int") * (1 + at % 2), lambda x: F.when(x > 9, x - 9).otherwise(x))), F.lit(0), lambda a, b: a + b)
 
 
+def is_card(value: Column) -> Column:
+    return bind(F.regexp_replace(value, r"\D", ""), lambda digits: F.length(digits).between(13, 19) & (luhn_sum(digits) % 10 == 0))
+
+
+def card_parts(value: Column) -> Column:
+    """A match cut into card numbers and the numbers beside them, such as a year or a security code."""
+    def add(s: Column, group: Column) -> Column:
+        four = F.concat(s["open"], F.array(group))
+        state = lambda done, rest: F.struct(done.alias("done"), rest.alias("open"))
+        return F.when(F.size(four) < 4, state(s["done"], four)).otherwise(bind(F.array_join(four, ""), lambda number: F.when(
+            number.rlike(r"\d{4}\D?$") & is_card(number), state(F.concat(s["done"], F.array(number)), F.array().cast("array<string>"))).otherwise(
+                state(F.concat(s["done"], F.array(four[0])), F.slice(four, 2, 3)))))
+
+    none = F.array().cast("array<string>")
+    parts = F.aggregate(F.split(value, "(?<=[ -])"), F.struct(none.alias("done"), none.alias("open")), add, lambda s: F.concat(s["done"], s["open"]))
+    return F.when(value.rlike(f"^(?:{FOURS})$"), bind(parts, lambda cut: F.when(
+        F.exists(cut, is_card), cut).otherwise(F.array(value)))).otherwise(F.array(value))
+
+
 def put_digits(value: Column, digits: Column) -> Column:
     """``value`` with its digits replaced, in order, by ``digits``."""
     fill = lambda s, c: F.when(c.between("0", "9"), F.struct(F.concat(s["out"], F.substr(digits, s["at"], F.lit(1))).alias("out"), (
@@ -75,7 +98,7 @@ def kind_of(value: Column) -> Column:
     return (F.when(F.contains(value, F.lit("@")), "email").when(whole(ADDRESS), "address")
             .when(whole(DATE), F.when(F.try_to_date(value, "yyyy-MM-dd").isNotNull(), "date"))
             .when(whole(SOCIAL), "social").when(whole(PHONE), "phone")
-            .when(luhn_sum(F.regexp_replace(value, r"\D", "")) % 10 == 0, "card"))
+            .when(is_card(value), "card"))
 
 
 def pseudonym(value: Column, kind: Column, secret: str) -> Column:
@@ -109,13 +132,14 @@ def pseudonymise(documents: DataFrame, secret: str, text: str = "text", into: st
     names = [c for c in documents.columns if c != into]
     none = F.array().cast("array<string>")
     values = F.when(F.col(text).rlike("[0-9@]"), F.regexp_extract_all(F.col(text), F.lit(FOUND), F.lit(0))).otherwise(none)
-    rows = documents.select(*names, F.transform(F.coalesce(values, none), lambda v: F.struct(v.alias("value"), kind_of(v).alias("kind"))).alias("_found"))
-    new = F.transform("_found", lambda x: pseudonym(x["value"], x["kind"], secret))
+    rows = documents.select(*names, F.transform(F.coalesce(values, none), lambda v: F.transform(
+        card_parts(v), lambda part: F.struct(part.alias("value"), kind_of(part).alias("kind")))).alias("_found"))
+    new = F.transform("_found", lambda parts: F.array_join(F.transform(parts, lambda x: pseudonym(x["value"], x["kind"], secret)), ""))
     between = F.split(F.col(text), FOUND, -1)
     mixed = F.array_join(F.zip_with(between, new, lambda plain, other: F.concat(plain, F.coalesce(other, F.lit("")))), "")
     return rows.select(*names, F.struct(
         F.when(F.size("_found") == 0, F.col(text)).otherwise(mixed).alias("text"),
-        F.filter(F.transform("_found", lambda x: x["kind"]), lambda kind: kind.isNotNull()).alias("kinds")).alias(into))
+        F.filter(F.transform(F.flatten("_found"), lambda x: x["kind"]), lambda kind: kind.isNotNull()).alias("kinds")).alias(into))
 
 
 def pseudonym_report(spark: SparkSession, tables: str, secret: str = "rotate me") -> DataFrame:

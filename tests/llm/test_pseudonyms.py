@@ -38,3 +38,19 @@ def test_values_keep_their_format_and_links(spark):
     assert luhn(new[1]) and new[0].replace(" ", "") == new[1] and new[2].startswith("+1 (")
     assert all(re.fullmatch(FOUND, value) for value in new)
     assert pseudonymise(spark.createDataFrame(rows[:1], "doc_id int, text string, x string"), "other").first().private.text != out[1].text
+
+
+def replaced(spark, texts):
+    return [r.private for r in pseudonymise(spark.createDataFrame([(t,) for t in texts], "text string"), "k").collect()]
+
+
+def test_numbers_beside_a_card_number(spark):
+    card = "4111 1111 1111 1111"
+    around = ["{}", "{} 12/27", "{} 123", "12 {}", "123 {} 12/27 123", "2024 {}", "{} 2027", "{} 1234 12/27"]
+    rows = replaced(spark, [a.format(card) for a in around] + ["3782 822463 10005 1234", "7 4111111111111111 12/27", f"{card} 5500 0000 0000 0004"])
+    new = rows[0].text
+    assert new != card and luhn(new.replace(" ", ""))
+    assert [r.text for r in rows[: len(around)]] == [a.format(new) for a in around]
+    assert rows[-3].text.endswith(" 1234") and rows[-3].kinds == ["card"]
+    assert rows[-2].text == f"7 {new.replace(' ', '')} 12/27"
+    assert rows[-1].text.startswith(new) and rows[-1].kinds == ["card", "card"]
