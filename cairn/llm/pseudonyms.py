@@ -4,7 +4,8 @@ Card numbers (checked by their check digit), phone and social security
 numbers, IP addresses and dates are permuted by a Feistel network over all
 values of their format. The permutation depends on a secret key alone, so
 equal values get equal pseudonyms in every document, and different values
-different ones. A card number stays valid and a date stays a date. E-mail
+different ones. A card number stays valid and a date stays a date, written as
+before; a numeric date that can be read both ways has its day first. E-mail
 addresses have no fixed format; their local part becomes a keyed hash. All
 steps are Spark expressions.
 """
@@ -19,7 +20,13 @@ from pyspark.sql import functions as F
 ROUNDS = 10
 EMAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 ADDRESS = r"(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)"
-DATE = r"(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])"
+YEAR, MONTH, DAY = r"(?:19|20)\d\d", r"(?:1[0-2]|0?[1-9])", r"(?:3[01]|[12]\d|0?[1-9])"
+MONTHS = ["January", "February", "March", "April", "May", "June", "July", "August", "September", "October", "November", "December"]
+NAME = "(?i:" + "|".join(f"{name[:3]}(?:{name[3:]})?" if name != "September" else "Sept?(?:ember)?" for name in MONTHS) + r")\.?"
+NTH = rf"{DAY}(?:st|nd|rd|th)?"
+ISO_DATE = r"(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])"
+DATE = "|".join([*(rf"{YEAR}{s}{MONTH}{s}{DAY}|(?:{DAY}{s}{MONTH}|{MONTH}{s}{DAY}){s}{YEAR}" for s in ("-", "/", r"\.")),
+                 rf"{NTH}\.?[ -](?:of )?{NAME},?[ -]{YEAR}", rf"{NAME}[ -]{NTH},?[ -]{YEAR}"])
 SOCIAL = r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}"
 PHONE = r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4}"
 #: Groups of four, perhaps with other numbers of four or three digits beside the card number; ``card_parts`` parts them.
@@ -27,7 +34,7 @@ FOURS = r"\d{4}(?:[ -]\d{4}){3,}(?:[ -]\d{3})?"
 GROUPED = r"\d{4}[ -]\d{6}[ -]\d{4,5}|\d{13,19}"
 #: Digits in other groups are a card number only if none of the usual groupings begins among them.
 CARD = rf"{FOURS}|{GROUPED}|(?!(?:\d+[ -]){{1,6}}?(?:\d{{4}}(?:[ -]\d{{4}}){{3}}|{GROUPED})(?!\d))\d(?:[ -]?\d){{12,18}}"
-FOUND = rf"{EMAIL}|(?<![\w.+-])(?:{ADDRESS}|{DATE}|{SOCIAL}|{PHONE}|{CARD})(?![\w-]|\.\d)"
+FOUND = rf"{EMAIL}|(?<![\w.+-])(?:{ISO_DATE}(?=T\d\d)|(?:{ADDRESS}|{DATE}|{SOCIAL}|{PHONE}|{CARD})(?![\w-]|\.\d))"
 #: Dates from 1900-01-01 on, as many as two factors allow; the one day left over, 2099-12-31, stays as it is.
 FIRST_DAY, DAYS = "1900-01-01", (184, 397)
 
@@ -85,6 +92,44 @@ def card_parts(value: Column) -> Column:
         F.exists(cut, is_card), cut).otherwise(F.array(value)))).otherwise(F.array(value))
 
 
+def date_order(value: Column) -> Column:
+    """Where a numeric date has its month among its numbers and signs: the day comes first if both readings are possible."""
+    return F.when(value.rlike("[A-Za-z]{3}"), -1).when(value.rlike(rf"^{DAY}\D{MONTH}\D\d{{4}}$|^\d{{4}}"), 2).otherwise(0)
+
+
+def date_pieces(value: Column) -> Column:
+    return F.regexp_extract_all(value, F.lit(r"\d+|[A-Za-z]+|[^A-Za-z\d]+"), F.lit(0))
+
+
+def day_of(value: Column) -> Column:
+    """The day that a date names, in any of the formats; null if there is no such day."""
+    name = F.lower(F.regexp_extract(value, NAME, 0))
+    named = F.floor((F.instr(F.lit("".join(m[:3].lower() for m in MONTHS)), F.left(name, F.lit(3))) + 2) / 3).cast("string")
+    def read(pieces: Column) -> Column:
+        month = date_order(value)
+        numbers = F.filter(pieces, lambda piece: piece.rlike(r"^\d{1,2}$"))
+        first, second = F.get(numbers, F.lit(0)), F.get(numbers, F.lit(1))
+        late = (month == 0) | value.rlike(r"^\d{4}")  # the day comes after the month
+        return F.try_to_date(F.concat_ws("-", F.regexp_extract(value, r"\d{4}", 0), F.when(month < 0, named).when(late, first).otherwise(second),
+                                         F.when((month >= 0) & late, second).otherwise(first)), "y-M-d")
+    return bind(date_pieces(value), read)
+
+
+def write_date(day: Column, like: Column) -> Column:
+    """``day`` in the format of the date ``like``."""
+    short = like.rlike(r"(?<!\d)\d(?!\d)") | like.rlike("[A-Za-z]{3}") & ~like.rlike(r"(?<!\d)0")
+    number = lambda n: F.when(short, n.cast("string")).otherwise(F.lpad(n.cast("string"), 2, "0"))
+    n, name = F.dayofmonth(day), F.array(*map(F.lit, MONTHS))[F.month(day) - 1]
+    nth = F.when(n.isin(1, 21, 31), "st").when(n.isin(2, 22), "nd").when(n.isin(3, 23), "rd").otherwise("th")
+    def put(piece: Column, at: Column) -> Column:
+        named = F.when((F.length(piece) < 5) & ~F.lower(piece).isin("may", "june", "july"), F.left(name, F.lit(3))).otherwise(name)
+        return (F.when(piece.rlike(r"^\d{4}$"), F.year(day).cast("string")).when(piece.rlike(r"^\d") & (at == date_order(like)), number(F.month(day)))
+                .when(piece.rlike(r"^\d"), number(n)).when(piece.isin("st", "nd", "rd", "th"), nth)
+                .when(piece.rlike("^[A-Za-z]{3}"), F.when(piece == F.upper(piece), F.upper(named)).when(piece == F.lower(piece), F.lower(named)).otherwise(named))
+                .otherwise(piece))
+    return F.array_join(F.transform(date_pieces(like), put), "")
+
+
 def put_digits(value: Column, digits: Column) -> Column:
     """``value`` with its digits replaced, in order, by ``digits``."""
     fill = lambda s, c: F.when(c.between("0", "9"), F.struct(F.concat(s["out"], F.substr(digits, s["at"], F.lit(1))).alias("out"), (
@@ -96,7 +141,7 @@ def kind_of(value: Column) -> Column:
     """Name the kind of a match; null for a long number that is not a card number."""
     whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
     return (F.when(F.contains(value, F.lit("@")), "email").when(whole(ADDRESS), "address")
-            .when(whole(DATE), F.when(F.try_to_date(value, "yyyy-MM-dd").isNotNull(), "date"))
+            .when(whole(DATE), F.when(day_of(value).isNotNull(), "date"))
             .when(whole(SOCIAL), "social").when(whole(PHONE), "phone")
             .when(is_card(value), "card"))
 
@@ -109,10 +154,10 @@ def pseudonym(value: Column, kind: Column, secret: str) -> Column:
     word = F.lit(65536).cast("bigint")
     address = bind(feistel(octet(0) * 256 + octet(1), octet(2) * 256 + octet(3), word, word, secret), lambda s: F.concat_ws(
         ".", *[F.floor(s[half] / 256) if high else s[half] % 256 for half in ("left", "right") for high in (True, False)]))
-    days = F.datediff(F.try_to_date(value, "yyyy-MM-dd"), F.lit(FIRST_DAY).cast("date"))
     a, b = (F.lit(n).cast("bigint") for n in DAYS)
-    date = F.when(days >= DAYS[0] * DAYS[1], value).otherwise(bind(feistel(F.floor(days / DAYS[1]), days % DAYS[1], a, b, secret), lambda s: F.date_add(
-        F.lit(FIRST_DAY).cast("date"), (s["left"] * DAYS[1] + s["right"]).cast("int")).cast("string")))
+    moved = lambda days: F.when(days >= DAYS[0] * DAYS[1], value).otherwise(bind(feistel(F.floor(days / DAYS[1]), days % DAYS[1], a, b, secret), lambda s: bind(
+        F.date_add(F.lit(FIRST_DAY).cast("date"), (s["left"] * DAYS[1] + s["right"]).cast("int")), lambda day: write_date(day, value))))
+    date = bind(F.datediff(day_of(value), F.lit(FIRST_DAY).cast("date")), moved)
     # The country code of a phone number is kept, as it is part of the format.
     code = F.regexp_extract(value, r"^\+\d{1,3}(?=[ .(-])", 0)
     phone = F.concat(code, bind(F.substr(value, F.length(code) + 1), lambda rest: put_digits(rest, permute_digits(F.regexp_replace(rest, r"\D", ""), secret))))

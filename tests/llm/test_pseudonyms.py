@@ -54,3 +54,14 @@ def test_numbers_beside_a_card_number(spark):
     assert rows[-3].text.endswith(" 1234") and rows[-3].kinds == ["card"]
     assert rows[-2].text == f"7 {new.replace(' ', '')} 12/27"
     assert rows[-1].text.startswith(new) and rows[-1].kinds == ["card", "card"]
+
+
+def test_dates_in_other_formats(spark):
+    dates = ["1987-03-14", "14/03/1987", "03/14/1987", "14.03.1987", "14-03-1987", "1987/03/14", "14 March 1987", "March 14, 1987", "14 MAR 1987", "14th March 1987", "1987-03-14T00:00"]
+    rows = replaced(spark, [f"born {d}." for d in dates])
+    y, m, d = rows[0].text[5:-1].split("-")
+    day = date(int(y), int(m), int(d))
+    n, nth = day.day, {1: "st", 2: "nd", 3: "rd"}.get(day.day % 10 if day.day not in (11, 12, 13) else 0, "th")
+    assert [r.text[5:-1] for r in rows] == [f"{y}-{m}-{d}", f"{d}/{m}/{y}", f"{m}/{d}/{y}", f"{d}.{m}.{y}", f"{d}-{m}-{y}", f"{y}/{m}/{d}", f"{n} {day:%B} {y}",
+                                            f"{day:%B} {n}, {y}", f"{n} {day:%b} {y}".upper(), f"{n}{nth} {day:%B} {y}", f"{y}-{m}-{d}T00:00"]
+    assert all(r.kinds == ["date"] for r in rows) and replaced(spark, ["31/02/1987"])[0].text == "31/02/1987"
