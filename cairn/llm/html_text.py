@@ -2,8 +2,8 @@
 
 Each paragraph gives points for its length and commas to its parent and half
 of them to its grandparent. A container's points are discounted by the share
-of its text that is links. The best container is kept with those of its
-siblings that score well enough; page furniture never takes part.
+of its text that is links. The article around the best container is kept whole,
+with those of its siblings that score well enough; page furniture never takes part.
 """
 
 from __future__ import annotations
@@ -112,8 +112,24 @@ def _blocks(page: str) -> list[tuple[_Element, str, int]]:
     return out
 
 
+def _whole(best: _Element) -> _Element:
+    """The article or main element around the best container, or else the highest container whose other text is not mostly links."""
+    at = best
+    while at is not None:
+        if at.tag in _WRAPPERS:
+            return at
+        at = at.parent
+    at = top = best
+    while at.parent is not None:
+        at = at.parent
+        if 2 * (at.linked - top.linked) > at.chars - top.chars:
+            break
+        top = at
+    return top
+
+
 def main_text(page: str | None) -> str:
-    """The blocks of the best container and its good siblings, in page order, parted by an empty line."""
+    """The blocks of the article around the best container and of its good siblings, in page order, parted by an empty line."""
     blocks = _blocks(page or "")
     seen: dict[_Element, None] = {}
     for owner, text, linked in blocks:
@@ -134,7 +150,8 @@ def main_text(page: str | None) -> str:
         return ""
     best = max(seen, key=_Element.points)
     enough = max(10.0, best.points() / 5)
-    kept = {best} | {other for other in seen if other.parent is best.parent and other.points() >= enough}
+    whole = _whole(best)
+    kept = {whole} | {other for other in seen if other.parent in (best.parent, whole.parent) and other.points() >= enough}
     return "\n\n".join(text for owner, text, linked in blocks if owner.inside(kept) and linked <= len(text) / 2)
 
 

@@ -23,6 +23,13 @@ def test_containers_without_meaningful_tags():
     assert main_text("</p></div><p>a") == "a"
 
 
+def test_long_articles_are_kept_whole():
+    many, parts = f"<p>{BODY}</p>" * 40, "\n\n".join([BODY] * 40)
+    for tag in ("article", "div"):
+        page = f"<body>{FURNITURE}<{tag}><h1>Title</h1><p>Intro.</p><div>{many}</div><section><p>End.</p></section></{tag}>{AFTER}</body>"
+        assert main_text(page) == f"Title\n\nIntro.\n\n{parts}\n\nEnd."
+
+
 def test_odd_rows(spark):
     pages = spark.createDataFrame([(None, 1), ("", 2), ("<p>", 3), ("<p>a</p>", 4), ("<p>a</p>", 4)], "html string, text int")
     assert [r.main_text for r in extract_main_text(pages).collect()] == ["", "", "", "a", "a"]
