@@ -25,6 +25,8 @@ FURNITURE = {"nav", "footer", "aside", "form", "button", "menu", "dialog"}
 _FURNITURE_NAMES = re.compile(
     r"(?:^|[\W_])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|modal|nav|navbar|navigation|"
     r"newsletter|notices?|pagination|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\W_])", re.I)
+#: Parts of class names that speak of furniture elsewhere on the page, such as has-sidebar.
+_LAYOUT_NAMES = re.compile(r"(?:^|(?<=[\W_]))(?:has|no|with|without)[-_][\w-]+", re.I)
 BLOCKS = {"address", "article", "aside", "blockquote", "body", "caption", "center", "dd", "details", "dialog", "div", "dl", "dt", "fieldset",
           "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "html", "li", "main", "menu", "nav", "ol",
           "p", "pre", "section", "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul"}
@@ -36,11 +38,11 @@ _WRAPPERS = {"article": 25.0, "main": 25.0}
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "furniture", "score", "chars", "linked")
+    __slots__ = ("tag", "parent", "furniture", "score", "chars", "linked", "plain")
 
     def __init__(self, tag: str, parent: _Element | None, furniture: bool):
         self.tag, self.parent, self.furniture = tag, parent, furniture
-        self.score, self.chars, self.linked = _WRAPPERS.get(tag, 0.0), 0, 0
+        self.score, self.chars, self.linked, self.plain = _WRAPPERS.get(tag, 0.0), 0, 0, 0
 
     def points(self) -> float:
         return self.score * (1 - self.linked / self.chars) if self.chars else 0.0
@@ -54,11 +56,40 @@ class _Element:
         return False
 
 
+def _named_furniture(names: str) -> bool:
+    return any(_FURNITURE_NAMES.search(_LAYOUT_NAMES.sub("", name)) for found in _NAMES.findall(names) for name in found.strip("\"'").split())
+
+
+def _outside(named: set[_Element], articles: list[_Element], blocks: list[tuple[_Element, str, int]]) -> list[tuple[_Element, str, int]]:
+    """The blocks outside elements that are furniture by name.
+
+    A name does not count on an element around the page's main element or longest article, or, without these, around most of the text.
+    """
+    for owner, text, linked in blocks:
+        at = owner
+        while at is not None:
+            at.plain += len(text) - linked
+            at = at.parent
+    mains = [at for at in articles if at.tag == "main" and at.plain] or sorted(articles, key=lambda at: at.plain)[-1:]
+    for at in mains:
+        while at is not None:
+            named.discard(at)
+            at = at.parent
+    while True:
+        left = [block for block in blocks if not block[0].inside(named)]
+        largest = max(named, key=lambda at: at.plain, default=None)
+        if mains or largest is None or 4 * sum(len(text) - linked for _, text, linked in left) >= largest.plain:
+            return left
+        named.discard(largest)
+
+
 def _blocks(page: str) -> list[tuple[_Element, str, int]]:
     """The page's text blocks outside furniture: nearest block element, text, and characters inside links."""
     at = root = _Element("html", None, False)
     out, text, links, linked, end = [], [], 0, 0, 0
     opened: dict[str, int] = {}
+    named: set[_Element] = set()
+    articles: list[_Element] = []
 
     def close() -> None:
         nonlocal text, linked
@@ -102,14 +133,21 @@ def _blocks(page: str) -> list[tuple[_Element, str, int]]:
             leave(at.tag)
         # The header of an article holds its title, that of a page its furniture.
         furniture = at.furniture or tag in FURNITURE or tag == "header" and not (opened.get("article") or opened.get("main"))
-        if not furniture and names and tag not in ("html", "body", "article", "main"):
-            furniture = bool(_HIDDEN.search(names)) or any(_FURNITURE_NAMES.search(found.strip("\"'")) for found in _NAMES.findall(names))
+        own = tag in ("html", "body", "article", "main")
+        if not furniture and names and not own:
+            furniture = bool(_HIDDEN.search(names))
         at = _Element(tag, at, furniture)
+        if not furniture and tag not in ("html", "body"):
+            by_name = bool(names) and _named_furniture(names)
+            if by_name and not own:
+                named.add(at)
+            elif own and not by_name:  # a single comment can be an article too
+                articles.append(at)
         opened[tag] = opened.get(tag, 0) + 1
         links += tag == "a"
     text.append(page[end:])
     close()
-    return out
+    return _outside(named, articles, out) if named else out
 
 
 def _whole(best: _Element) -> _Element:

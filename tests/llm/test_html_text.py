@@ -30,6 +30,15 @@ def test_long_articles_are_kept_whole():
         assert main_text(page) == f"Title\n\nIntro.\n\n{parts}\n\nEnd."
 
 
+def test_layout_names_are_not_furniture():
+    for name in ("content has-sidebar", "no-sidebar", "post with-comments", "page-sidebar-left"):
+        for tag in ("article", "div"):
+            page = f'<body>{FURNITURE}<div class="{name}"><{tag}><h1>Title</h1><p>{BODY}</p></{tag}>{AFTER}</div></body>'
+            assert main_text(page) == f"Title\n\n{BODY}"
+    comments = f'<div id="comments"><article class="comment"><p>{BODY * 9}</p></article></div>'
+    assert main_text(f"<body><article><p>{BODY}</p></article>{comments}</body>") == BODY
+
+
 def test_odd_rows(spark):
     pages = spark.createDataFrame([(None, 1), ("", 2), ("<p>", 3), ("<p>a</p>", 4), ("<p>a</p>", 4)], "html string, text int")
     assert [r.main_text for r in extract_main_text(pages).collect()] == ["", "", "", "a", "a"]
