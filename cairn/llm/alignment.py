@@ -12,9 +12,10 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -28,18 +29,9 @@ from cairn.session import scratch_path
 
 #: Documents share a list of id pairs, and are encoded together, up to so many bytes of text.
 BLOCK_BYTES, ENCODED_BYTES = 16_000_000, 1_000_000
-
-
-class Aligned(NamedTuple):
-    """Ids of a text by both tokenizers; group ``g`` ends before ``a_ends[g]`` and ``b_ends[g]``."""
-
-    a: list[int]
-    b: list[int]
-    a_ends: list[int]
-    b_ends: list[int]
-
-
-NOTHING = Aligned([], [], [], [])
+ARRAY = "array<struct<a:array<int>,b:array<int>>>"
+#: Spaces after another character, and white space before a space or the end.
+CUT, LOOSE = re.compile(r"(?<=\S) "), re.compile(r"\s(?: |\Z)")
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -49,16 +41,45 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(byte): byte for byte in printable} | {chr(0x100 + n): byte for n, byte in enumerate(others)}
 
 
-def common_groups(a_sizes: list[int], b_sizes: list[int]) -> tuple[list[int], list[int]]:
-    """Where groups end in two token lists with the given sizes in bytes, both of the same sum."""
-    a_at = {end: at for at, end in enumerate(accumulate(a_sizes), 1)}
-    b_at = {end: at for at, end in enumerate(accumulate(b_sizes), 1)}
+def common_groups(a_ends: list[int], b_ends: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Where groups end in two token lists, given the byte offsets at which their tokens end."""
+    a_at, b_at = dict(zip(a_ends, range(1, len(a_ends) + 1))), dict(zip(b_ends, range(1, len(b_ends) + 1)))
     common = sorted(a_at.keys() & b_at.keys())
-    return [a_at[end] for end in common], [b_at[end] for end in common]
+    return np.array([a_at[end] for end in common], np.int64), np.array([b_at[end] for end in common], np.int64)
+
+
+class Texts(NamedTuple):
+    """Token groups of some texts.
+
+    ``sizes`` has a row per text: tokens of the first and of the second tokenizer,
+    groups and links. ``groups`` are written like ``a1,a2|b1;a3|b2``. ``pairs`` are the linked
+    ids of one text after the other, the first id in the upper half of the number.
+    """
+
+    sizes: np.ndarray
+    groups: list[str]
+    pairs: np.ndarray
+
+
+def stretches(text: str) -> list[str]:
+    """Cut a text at the spaces that follow a character other than white space; white space at the end stays."""
+    if not LOOSE.search(" " + text):
+        return text.split(" ")
+    cuts = [match.start() for match in CUT.finditer(text)]
+    if cuts and not text[cuts[-1]:].strip():
+        cuts.pop()
+    return [text[a + 1:b] for a, b in zip([-1, *cuts], [*cuts, len(text)])]
 
 
 class Aligner:
-    """Encode texts with a byte-level BPE tokenizer and a sentencepiece model, and group the ids."""
+    """Encode texts with a byte-level BPE tokenizer and a sentencepiece model, and group the ids.
+
+    No token of either goes on past a space that follows another character, so
+    texts are cut there and each stretch is encoded and grouped once while it is
+    remembered. A model with tokens that do gets whole texts.
+    """
+
+    most = 500_000
 
     def __init__(self, definition: str, model: bytes):
         from sentencepiece import SentencePieceProcessor
@@ -73,58 +94,72 @@ class Aligner:
         self.a_bytes = [b""] * (max(words.values(), default=0) + 1)
         for word, at in words.items():
             self.a_bytes[at] = bytes(byte[c] for c in word)
-        self.b_bytes = [bytes([int(self.b.id_to_piece(at)[1:-1], 16)]) if self.b.is_byte(at) else self.b.id_to_piece(at).replace("▁", " ").encode()
-                        for at in range(self.b.get_piece_size())]
-        self.a_size, self.b_size = [*map(len, self.a_bytes)], [*map(len, self.b_bytes)]
-        self.a_name, self.b_name = [*map(str, range(len(self.a_bytes)))], [*map(str, range(len(self.b_bytes)))]
-
-    def __call__(self, texts: list[str]) -> Iterator[Aligned]:
-        """Group the ids of each text; a text that either tokenizer changes, and an empty one, has none."""
-        some = [text for text in texts if text]
-        by_a = iter(self.a.encode_batch_fast([" " + text for text in some], add_special_tokens=False))
-        by_b = iter(self.b.encode(some, num_threads=1))
-        for text in texts:
-            if not text:
-                yield NOTHING
-                continue
-            a, b, data = next(by_a).ids, next(by_b), (" " + text).encode()
-            if b"".join([self.a_bytes[i] for i in a]) != data or b"".join([self.b_bytes[i] for i in b]) != data:
-                yield NOTHING
-                continue
-            yield Aligned(a, b, *common_groups([self.a_size[i] for i in a], [self.b_size[i] for i in b]))
-
-    def links(self, found: Aligned) -> tuple[list[int], list[int]]:
-        """The linked ids of all groups: tokens of one group whose bytes overlap."""
-        a_out, b_out, i, k = [], [], 0, 0
-        for j, l in zip(found.a_ends, found.b_ends):
-            if j - i == 1 or l - k == 1:  # one token covers the whole group
-                a_out += found.a[i:j] * (l - k)
-                b_out += found.b[k:l] * (j - i)
-            else:
-                a_end, b_end = self.a_size[found.a[i]], self.b_size[found.b[k]]
-                x, y = i, k
-                while True:
-                    a_out.append(found.a[x])
-                    b_out.append(found.b[y])
-                    if x == j - 1 and y == l - 1:
-                        break
-                    if a_end < b_end:
-                        x += 1
-                        a_end += self.a_size[found.a[x]]
-                    else:
-                        y += 1
-                        b_end += self.b_size[found.b[y]]
-            i, k = j, l
-        return a_out, b_out
-
-    def written(self, found: Aligned) -> str:
-        """The groups as text: ids parted by commas, the two tokenizers by a bar and groups by semicolons."""
-        a, b = [self.a_name[i] for i in found.a], [self.b_name[i] for i in found.b]
-        out, i, k = [], 0, 0
-        for j, l in zip(found.a_ends, found.b_ends):
-            out.append(f"{a[i]}|{b[k]}" if j - i == l - k == 1 else f"{','.join(a[i:j])}|{','.join(b[k:l])}")
+        pieces = [self.b.id_to_piece(at) for at in range(self.b.get_piece_size())]
+        self.b_bytes = [bytes([int(piece[1:-1], 16)]) if self.b.is_byte(at) else piece.replace("▁", " ").encode() for at, piece in enumerate(pieces)]
+        self.a_size, self.b_size = (np.array([*map(len, tokens)]) for tokens in (self.a_bytes, self.b_bytes))
+        whole = any("▁" in piece.lstrip("▁") for piece in pieces) or any(
+            b" " in token.lstrip(b" ") and token.decode(errors="replace").strip() for token in self.a_bytes)
+        self.cut = (lambda text: [text]) if whole else stretches
+        self.forget()
+
+    def forget(self) -> None:
+        """Stretch ``n`` has the sizes ``sizes[n]`` (see :class:`Texts`) and the ids and links up to ``ends[n]``."""
+        self.places: dict[str, int] = {}
+        self.groups: list[str | None] = []
+        self.sizes = np.zeros((0, 4), np.int64)
+        self.pairs, self.changed = np.zeros(0, np.int64), False
+
+    def __call__(self, texts: list[str]) -> Texts:
+        """Group the ids of each text; an empty text, and one that either tokenizer changes, has none."""
+        if len(self.groups) > self.most:
+            self.forget()
+        cut = [self.cut(text) if text else [] for text in texts]
+        new = list({part: None for parts in cut for part in parts if part not in self.places})
+        if new:
+            found = [self._learn(new[at : at + 10_000]) for at in range(0, len(new), 10_000)]
+            self.sizes = np.concatenate([self.sizes, *[sizes for sizes, _ in found]])
+            self.pairs = np.concatenate([self.pairs, *[pairs for _, pairs in found]])
+            self.pair_ends = np.cumsum(self.sizes[:, 3])
+        own = [[self.places[part] for part in parts] for parts in cut]
+        if self.changed:
+            own = [[] if any(self.groups[at] is None for at in places) else places for places in own]
+        ends = np.cumsum([0, *map(len, own)])
+        places = np.fromiter(chain.from_iterable(own), np.int64, int(ends[-1]))
+        sums = np.concatenate((np.zeros((1, 4), np.int64), np.cumsum(self.sizes[places], axis=0)))[ends]
+        counts = self.sizes[places, 3]
+        before = np.cumsum(counts) - counts
+        at = np.repeat(self.pair_ends[places] - counts - before, counts) + np.arange(int(counts.sum())) if len(places) else places
+        return Texts(np.diff(sums, axis=0), [";".join([self.groups[at] for at in places]) for places in own], self.pairs[at])
+
+    def _learn(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The sizes and links of new stretches, all grouped in one go: both tokenizers end a token at each one's end."""
+        by_a = [found.ids for found in self.a.encode_batch_fast([" " + part for part in parts], add_special_tokens=False)]
+        by_b = self.b.encode(parts, num_threads=1)
+        data = [(" " + part).encode() for part in parts]
+        text = lambda ids, tokens: b"".join([tokens[i] for i in ids])
+        whole = b"".join(data)
+        if not whole == text(chain.from_iterable(by_a), self.a_bytes) == text(chain.from_iterable(by_b), self.b_bytes):
+            for at, part in enumerate(data):
+                if not part == text(by_a[at], self.a_bytes) == text(by_b[at], self.b_bytes):
+                    by_a[at], by_b[at], data[at], self.changed = [], [], b"", True
+        a, b = (np.fromiter(chain.from_iterable(ids), np.int64) for ids in (by_a, by_b))
+        a_ends, b_ends = np.cumsum(self.a_size[a]), np.cumsum(self.b_size[b])
+        a_cuts, b_cuts = common_groups(a_ends.tolist(), b_ends.tolist())
+        # Tokens of a group are linked if they share bytes: one link for each offset at which either of them ends.
+        link_ends = np.union1d(a_ends, b_ends)
+        pairs = a[np.searchsorted(a_ends, link_ends)] << 32 | b[np.searchsorted(b_ends, link_ends)]
+        names_a, names_b, groups, i, k = [*map(str, a.tolist())], [*map(str, b.tolist())], [], 0, 0
+        for j, l in zip(a_cuts.tolist(), b_cuts.tolist()):
+            groups.append(f"{names_a[i]}|{names_b[k]}" if j - i == l - k == 1 else f"{','.join(names_a[i:j])}|{','.join(names_b[k:l])}")
             i, k = j, l
-        return ";".join(out)
+        ends = np.cumsum([*map(len, data)])
+        stops = [np.searchsorted(all_ends, ends, "right") for all_ends in (a_ends, b_ends, a_ends[a_cuts - 1], link_ends)]
+        start = 0
+        for part, stop, some in zip(parts, stops[2].tolist(), data):
+            self.places[part] = len(self.groups)
+            self.groups.append(";".join(groups[start:stop]) if some else None)
+            start = stop
+        return np.diff(np.stack(stops, axis=1), axis=0, prepend=0), pairs
 
 
 @lru_cache(maxsize=1)
@@ -140,11 +175,10 @@ def _shared(spark: SparkSession, a_tokenizer: str, b_model: str):
 
 
 def align_tokens(documents: DataFrame, a_tokenizer: str, b_model: str, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Both tokenizers' ids of each text, and where the groups end that cover the same bytes.
+    """Each text's token groups: the key and ``groups``, an array of structs of the ids ``a`` and ``b`` that cover the same bytes.
 
-    Columns: the key, a_ids, b_ids, a_ends and b_ends; all four are empty for a null or
-    empty text and for one that a tokenizer does not keep byte for byte. Repeated
-    rows and null keys are kept; other columns are left out.
+    The array is empty for a null or empty text and for one that a tokenizer does not
+    keep byte for byte. Repeated rows and null keys are kept; other columns are left out.
     """
     given = _shared(documents.sparkSession, a_tokenizer, b_model)
 
@@ -153,14 +187,14 @@ def align_tokens(documents: DataFrame, a_tokenizer: str, b_model: str, key: str
         for batch in batches:
             at = 0
             for texts in slices(batch["text"], ENCODED_BYTES):
-                found = zip(*align(texts.to_pylist()))
-                yield pa.RecordBatch.from_arrays([batch["key"].slice(at, len(texts)), *[pa.array(part, pa.list_(pa.int32())) for part in found]],
-                                                 ["key", "a_ids", "b_ids", "a_ends", "b_ends"])
+                yield pa.RecordBatch.from_arrays([batch["key"].slice(at, len(texts)), pa.array(align(texts.to_pylist()).groups, pa.string())], ["key", "groups"])
                 at += len(texts)
 
     kind = documents.schema[key].dataType.simpleString()
-    return documents.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(
-        aligned, f"key {kind}, a_ids array<int>, b_ids array<int>, a_ends array<int>, b_ends array<int>").withColumnRenamed("key", key)
+    rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(aligned, f"key {kind}, groups string")
+    ids = lambda group, n: F.split(F.split_part(group, F.lit("|"), F.lit(n)), ",").cast("array<int>")
+    groups = F.transform(F.split("groups", ";"), lambda group: F.struct(ids(group, 1).alias("a"), ids(group, 2).alias("b")))
+    return rows.select(F.col("key").alias(key), F.when(F.col("groups") == "", F.array().cast(ARRAY)).otherwise(groups).alias("groups"))
 
 
 def _blocks(rows: DataFrame, given, kind: str) -> DataFrame:
@@ -171,16 +205,21 @@ def _blocks(rows: DataFrame, given, kind: str) -> DataFrame:
     """
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         align, part, no = worker_aligner(*given.value), TaskContext.get().partitionId(), 0
-        keys, figures, pairs, times, size = [], [], [], [], 0
+        keys, groups, size = [], [], 0
+        sizes, linked, pairs, times = [], [], [], []
 
         def finished() -> Iterator[pa.RecordBatch]:
             listed, place, docs = np.unique(np.concatenate(pairs), return_inverse=True, return_counts=True)
-            cuts = np.cumsum([0, *map(len, pairs)])
-            # Places rise, so steps between them are small numbers, which compress well.
-            steps = [np.diff(place[a:b], prepend=0).astype("<i4").tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
-            columns = [pa.concat_arrays(keys), *[pa.array(c) for c in zip(*figures)], pa.array(steps), pa.array([n.astype("<i4").tobytes() for n in times])]
+            lengths = np.concatenate(linked)
+            cuts = np.cumsum(lengths)
+            # Places rise within a document, so steps between them are small numbers, which compress well.
+            steps = np.diff(place, prepend=0)
+            first = (cuts - lengths)[lengths > 0]
+            steps[first] = place[first]
+            packed = lambda numbers: pa.array([numbers[a:b].tobytes() for a, b in zip((cuts - lengths).tolist(), cuts.tolist())], pa.binary())
+            columns = [pa.concat_arrays(keys), *np.concatenate(sizes).T, pa.array(groups), packed(steps.astype("<i4")), packed(np.concatenate(times).astype("<i4"))]
             names = ["key", "n_a", "n_b", "n_groups", "n_links", "groups", "links", "times"]
-            yield block(len(steps), dict(zip(names, columns)))
+            yield block(len(lengths), {name: column if isinstance(column, pa.Array) else pa.array(column) for name, column in zip(names, columns)})
             for at in range(0, len(listed), 50_000):
                 some = slice(at, at + 50_000)
                 places = np.arange(at, min(at + 50_000, len(listed)), dtype=np.int32)
@@ -196,18 +235,23 @@ def _blocks(rows: DataFrame, given, kind: str) -> DataFrame:
                                           ("groups", pa.string()), ("links", pa.binary()), ("times", pa.binary()), ("at", pa.int32()), ("pair", pa.int64()), ("docs", pa.int64())])
             at = 0
             for texts in slices(batch["text"], ENCODED_BYTES):
-                for found in align(texts.to_pylist()):
-                    a, b = align.links(found)
-                    own, n = np.unique(np.array(a, np.int64) << 32 | np.array(b, np.int64), return_counts=True)
-                    pairs.append(own)
-                    times.append(n)
-                    groups = hashlib.sha256(align.written(found).encode()).hexdigest() if found.a else ""
-                    figures.append((len(found.a), len(found.b), len(found.a_ends), len(a), groups))
+                found = align(texts.to_pylist())
+                # Equal links of a document become one, with a count.
+                document = np.repeat(np.arange(len(texts)), found.sizes[:, 3])
+                order = np.lexsort((found.pairs, document))
+                pair = found.pairs[order]
+                first = np.flatnonzero((np.diff(pair, prepend=-1) != 0) | (np.diff(document, prepend=-1) != 0))
+                pairs.append(pair[first])
+                times.append(np.diff(first, append=len(pair)))
+                linked.append(np.bincount(document[first], minlength=len(texts)))
+                sizes.append(found.sizes)
+                groups += [hashlib.sha256(text.encode()).hexdigest() if text else "" for text in found.groups]
                 keys.append(batch["key"].slice(at, len(texts)))
                 at, size = at + len(texts), size + texts.nbytes
                 if size >= BLOCK_BYTES:
                     yield from finished()
-                    keys, figures, pairs, times, size, no = [], [], [], [], 0, no + 1
+                    keys, groups, size, no = [], [], 0, no + 1
+                    sizes, linked, pairs, times = [], [], [], []
         if keys:
             yield from finished()
 
@@ -221,7 +265,7 @@ def score_alignments(documents: DataFrame, a_tokenizer: str, b_model: str, key:
     A pair of ids counts the documents that hold it linked. Columns: the key, n_a and n_b
     (tokens), n_groups, n_links, n_best (links whose count is the highest of their first
     id, ties included), count_sum (the counts of all links) and groups_sha256 (a hash of
-    the groups as :meth:`Aligner.written` gives them). All are zero, and the hash empty,
+    the groups as text: `a1,a2|b1;a3|b2`). All are zero, and the hash empty,
     for texts without tokens, as in :func:`align_tokens`. Repeated rows are documents of their own.
 
     Counts go back to the blocks of documents that asked for them, so no task holds

@@ -8,7 +8,7 @@ from collections import Counter
 
 import pytest
 
-from cairn.llm.alignment import Aligner, align_tokens, byte_alphabet, common_groups, score_alignments
+from cairn.llm.alignment import Aligner, align_tokens, byte_alphabet, common_groups, score_alignments, stretches
 
 SPECIAL = "<|endoftext|>"
 TEXTS = ["The quick brown fox.", "Naïve café – 東京タワー 🗼🏽 naïve", "  two  spaces\n\n\ttabs \r\n", "<s> </s> <|endoftext|> <unk> <0x0A>", "", None, "a", " ",
@@ -66,14 +66,26 @@ def test_figures_match_a_comparison_of_all_ranges(spark, files):
 def test_groups_cover_the_text(spark, files):
     rows = align_tokens(spark.createDataFrame([(str(n), t) for n, t in enumerate(TEXTS)], "name string, body string"), *files, key="name", text="body").collect()
     assert len(rows) == len(TEXTS)
+    with open(files[0], encoding="utf-8") as a, open(files[1], "rb") as b:
+        align = Aligner(a.read(), b.read())
     for row in rows:
-        assert (row.a_ends or [0])[-1] == len(row.a_ids) and (row.b_ends or [0])[-1] == len(row.b_ids)
+        assert all(group.a and group.b for group in row.groups)
+        assert b"".join(align.a_bytes[i] for group in row.groups for i in group.a) == (" " + TEXTS[int(row.name)]).encode() if row.groups else True
+        assert bool(row.groups) == bool(align([TEXTS[int(row.name)]]).groups[0])
 
 
 def test_groups_end_where_both_end():
-    assert common_groups([2, 1, 3], [1, 2, 3]) == ([2, 3], [2, 3])
-    assert common_groups([6], [1, 2, 3]) == ([1], [3])
-    assert common_groups([], []) == ([], [])
+    groups = lambda a, b: [ends.tolist() for ends in common_groups(a, b)]
+    assert groups([2, 3, 6], [1, 3, 6]) == [[2, 3], [2, 3]]
+    assert groups([6], [1, 3, 6]) == [[1], [3]]
+    assert groups([], []) == [[], []]
+
+
+def test_texts_are_cut_after_words():
+    assert stretches("one two\nthree") == ["one", "two\nthree"]
+    for text in (" one  two\n three \n ", "  ", "a", " a", "a ", "a  b" + " " * 9, "\n a\n\n  b"):
+        parts = stretches(text)
+        assert " ".join(parts) == text and all(part.strip() for part in parts[bool(not text.strip()):])
 
 
 def test_a_very_long_text_and_an_empty_table(spark, files):
@@ -89,4 +101,5 @@ def test_vocabularies_give_back_their_bytes(files):
     with open(files[0], encoding="utf-8") as a, open(files[1], "rb") as b:
         align = Aligner(a.read(), b.read())
     assert len({*align.a_bytes}) == 50_256 + (b"" in align.a_bytes)
-    assert next(align([SPECIAL])).a != []
+    found = align([SPECIAL, "", "a ▁"])
+    assert found.sizes[0, 0] > 1 and not found.sizes[1:].any() and found.groups[1:] == ["", ""]
