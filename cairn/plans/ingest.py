@@ -12,7 +12,7 @@ A run:
    the first batch with a violation stops the run, earlier batches stay;
 5. commits batches: stamps ``run_id`` and the batch's ``loaded_at`` and writes
    the three data tables, one ``(run_id, load_batch)`` partition per batch,
-   then records the batch in ``ingest_progress``;
+   notes their files and publishes them, then records the batch in ``ingest_progress``;
 6. completes the ledger as ``success`` (with counts and a QC row) or
    ``failed`` (zero counts, error text, no QC row).
 
@@ -100,15 +100,26 @@ class RunResult:
 def list_run_files(wh: Warehouse, bundle_source: DataFrame, options: IngestOptions) -> DataFrame:
     """Paths a run takes: listed, optionally unseen, capped, numbered into batches."""
     listed = B.list_bundles(bundle_source, options.prefix).select("path")
-    if options.only_new_files and wh.exists("files_seen"):
-        seen = wh.read("files_seen").select("path")
-        listed = listed.join(seen, "path", "left_anti")
+    if options.only_new_files:
+        listed = listed.join(taken_files(wh), "path", "left_anti")
     listed = B.cap_listing(listed, options.max_files)
     numbered = with_row_number(listed, "path", "_ordinal")
     return numbered.select(
         "path", (F.col("_ordinal") / F.lit(options.batch_size)).cast("int").alias("batch_no"))
 
 
+def taken_files(wh: Warehouse) -> DataFrame:
+    """Paths of the files whose batch is in the tables.
+
+    A file is noted before its batch is published and counts from then on, so a run
+    that stops in between leaves it new. Files of rolled-back runs are new again.
+    """
+    gone = sorted({run for table in schemas.DATA_TABLES for run in wh.rolled_back(table)})
+    loaded = wh.published(schemas.DATA_TABLES[0]).withColumnRenamed(BATCH_COLUMN, "batch_no")
+    return (wh.read("files_seen").filter(~F.col("run_id").isin(*gone))
+            .join(loaded, ["run_id", "batch_no"], "left_semi").select("path"))
+
+
 def batch_stamp(rows: DataFrame, run_id: str, loaded_at: dt.datetime,
                 batch: str = "batch_no") -> DataFrame:
     """Stamp flattened rows with the run id and their batch's load instant."""
@@ -243,6 +254,10 @@ def commit_batches(wh: Warehouse, staged: DataFrame, run_id: str, batches: list[
         rows = batch_stamp(flatten.from_staged(chosen, table, carry=("batch_no",)),
                            run_id, loaded_at)
         wh.write_batch(table, rows)
+    files = staged_files(staged).filter(F.col("batch_no").isin(*batches) if high - low + 1 != len(batches)
+                                        else F.col("batch_no").between(low, high))
+    wh.append("files_seen", files.select("path", F.lit(run_id).alias("run_id"), "batch_no", F.col("error").isNotNull().alias("failed"),
+                                         F.current_timestamp().alias("taken_at")))
     wh.publish_batches(run_id, batches)
     committed_at = ledger.utc_now()
     progress = [(run_id, b, counts[b]["files"], counts[b]["patients"], counts[b]["conditions"],
@@ -332,13 +347,6 @@ def ingest(wh: Warehouse, bundle_source: DataFrame, run_id: str | None = None,
             return RunResult(run_id, "running", committed_batches=sorted(done))
         files_processed = sum(c["files"] for c in counts.values())
         files_failed = sum(c["failed"] for c in counts.values())
-        # Files of a batch that was not loaded stay new, so a later run takes them once they are mended.
-        taken = F.lit(True) if stop_at is None else F.col("batch_no") < stop_at
-        seen = (staged_files(staged).where(taken)
-                .select("path", F.lit(run_id).alias("run_id"),
-                        F.col("error").isNotNull().alias("failed"),
-                        F.current_timestamp().alias("taken_at")))
-        wh.append("files_seen", seen)
         rejected = staged_files(staged).filter(F.col("error").isNotNull())
         wh.append("rejected_files",
                   rejected.select(F.lit(run_id).alias("run_id"), "path", "error"))

@@ -21,6 +21,7 @@ from cairn.operators import runs as ledger
 from cairn.plans import ingest as ingest_plan
 from cairn.session import apply_required_conf, scratch_path
 from cairn.sources import bundles as B
+from cairn.sources.landing import read_landing
 from cairn.sources.tables import BATCH_COLUMN, FolderTables, Warehouse, open_tables
 
 DEFAULT_RUN_ID = "20240201_000000_0a1b2c3d"
@@ -383,18 +384,18 @@ def write_modes(spark: SparkSession, warehouse: str, new_rows: dict[str, DataFra
             # Batches of its own, so that an earlier append of the same run stays.
             rows = rows.withColumn(BATCH_COLUMN, F.col(BATCH_COLUMN) + wh.next_batch(name))
             wh.write_batch(name, rows)
-            wh.publish(rows)
+            wh.publish(rows, name)
             out.append((name, mode, "written", n, wh.read(name).count()))
         elif mode == "truncate":
             wh.replace(name, rows)
-            wh.publish(rows)
+            wh.publish(rows, name)
             out.append((name, mode, "written", n, wh.read(name).count()))
         elif mode == "empty_only":
             if existing > 0:
                 out.append((name, mode, "refused", 0, existing))
             else:
                 wh.write_batch(name, rows)
-                wh.publish(rows)
+                wh.publish(rows, name)
                 out.append((name, mode, "written", n, wh.read(name).count()))
         else:
             raise ValueError(f"unknown write mode: {mode!r}")
@@ -403,11 +404,36 @@ def write_modes(spark: SparkSession, warehouse: str, new_rows: dict[str, DataFra
 
 def stamped_rows(bundles: DataFrame, run_id: str, loaded_at: dt.datetime | None = None,
                  prefix: str = "") -> dict[str, DataFrame]:
-    """Flattened rows of the processed bundle files, stamped as one batch of ``run_id``."""
-    kept = bundle_reports.kept(bundles, prefix).withColumn("batch_no", F.lit(0))
-    at = loaded_at or ledger.utc_now()
-    return {name: ingest_plan.batch_stamp(build(kept, carry=("batch_no",)), run_id, at)
-            for name, build in flatten.ROW_BUILDERS.items()}
+    """Flattened rows of the processed bundle files, stamped as one batch of ``run_id``.
+
+    The files are parsed once, into a table that all three results read.
+    """
+    spark, at = bundles.sparkSession, loaded_at or ledger.utc_now()
+    listed = B.list_bundles(bundles, prefix).withColumn("batch_no", F.lit(0))
+    ingest_plan.staged_items(listed).write.parquet(path := scratch_path(spark, "flattened"))
+    kept = ingest_plan.staged_kept(spark.read.schema(ingest_plan.staged_ddl()).parquet(path))
+    return {name: ingest_plan.batch_stamp(flatten.from_staged(kept, name, carry=("batch_no",)), run_id, at)
+            for name in schemas.DATA_TABLES}
+
+
+def ingest_feeds(spark: SparkSession, warehouse: str, landing: str, feeds: list[str], source: str,
+                 batch_size: int = 100) -> DataFrame:
+    """Ingest each feed's folder below ``landing`` as a run of its own; one row per feed.
+
+    ``feeds`` are name prefixes such as ``landing/feed_a/``. A feed whose data breaks the
+    table rules ends as ``failed`` and leaves the others alone. The ledger names the
+    bucket ``source`` and the feed's prefix.
+    """
+    apply_required_conf(spark)
+    wh, rows = Warehouse(spark, warehouse), []
+    for feed in feeds:
+        files = read_landing(spark, landing, feed)
+        options = ingest_plan.IngestOptions(prefix=feed, source_bucket=source, batch_size=batch_size, per_batch_commit=False)
+        run = ingest_plan.ingest(wh, files, ledger.new_run_id(), options)
+        rows.append((source, feed, run.status, B.list_bundles(files, feed).count(), run.files_processed,
+                     *[run.loaded[name] for name in schemas.DATA_TABLES]))
+    return spark.createDataFrame(rows, "source_bucket string, source_prefix string, status string, files_listed bigint, files_processed bigint, "
+                                       "patients_loaded bigint, conditions_loaded bigint, observations_loaded bigint")
 
 
 def read_bundles(spark: SparkSession, location: str) -> DataFrame:
@@ -422,7 +448,7 @@ def read_bundles(spark: SparkSession, location: str) -> DataFrame:
     folder = FolderTables(spark, location)
     if folder.exists("bundle_files"):
         return folder.read("bundle_files")
-    return B.read_landing(spark, location)
+    return read_landing(spark, location)
 
 
 def condition_date_anomalies(spark: SparkSession, location: str,

@@ -51,7 +51,7 @@ INGEST_PROGRESS = (
 )
 
 # Files an earlier run has taken, so an incremental run can skip them.
-FILES_SEEN = "path string, run_id string, failed boolean, taken_at timestamp"
+FILES_SEEN = "path string, run_id string, batch_no int, failed boolean, taken_at timestamp"
 
 # Files set aside by a run, with the reason.
 REJECTED_FILES = "run_id string, path string, error string"

@@ -3,7 +3,7 @@
 A bundle source is any DataFrame with ``path``, ``modified_at`` and
 ``content`` (the whole file text), one row per file. It comes from a landing
 table (:func:`read_bundle_table`) or straight from files in storage
-(:func:`read_landing`).
+(:func:`cairn.sources.landing.read_landing`).
 
 Decoding reads each file's entries as one VARIANT each, so the size of a file is
 not bound by the size of a VARIANT. A file fails as a whole when
@@ -15,8 +15,6 @@ setting failed files aside needs no shuffle. A failed file gives no rows.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,28 +27,6 @@ def read_bundle_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.BUNDLE_FILES).parquet(path)
 
 
-def read_landing(spark: SparkSession, root: str, name_glob: str = "*.json") -> DataFrame:
-    """Read bundle files from storage, one row per file, at any depth under ``root``.
-
-    ``path`` is relative to ``root``, so a name prefix means the same for every
-    way to address the folder. Spark's file listing skips names starting with
-    ``_`` or ``.`` and empty files; use a landing table when those must be seen.
-    """
-    # Spark gives the address in URI encoding, where a plus sign stands for itself.
-    address = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    folder = re.sub(r"^[\w.+-]+:(//[^/]*)?", "", root).rstrip("/") + "/"
-    place = F.locate(folder, address)
-    raw = (spark.read.option("recursiveFileLookup", "true")
-           .option("pathGlobFilter", name_glob)
-           .option("wholetext", "true")
-           .text(root))
-    return raw.select(
-        F.when(place > 0, F.substring(address, place + len(folder), F.length(address))).otherwise(address).alias("path"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.col("value").alias("content"),
-    )
-
-
 def list_bundles(bundles: DataFrame, prefix: str = "") -> DataFrame:
     """Files to ingest: names starting with ``prefix`` and ending in lower-case ``.json``.
 

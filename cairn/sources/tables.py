@@ -9,7 +9,7 @@ storage detail: reads return the declared columns only.
 
 A batch becomes visible only when it is published: once all of its tables
 are written, its ``(run_id, load_batch)`` pair is appended to
-``visible_batches``, and reads keep only published partitions (a semi-join
+``visible_batches`` for each table at once, and reads keep only published partitions (a semi-join
 on the partition columns, which the planner broadcasts when the list is
 small). A batch therefore appears in the three tables together or not at
 all.
@@ -35,9 +35,9 @@ from cairn import schemas
 
 BATCH_COLUMN = "load_batch"
 
-# Published (run_id, load_batch) pairs; reads see only these partitions.
+# Published (run_id, load_batch) pairs of each data table; reads see only these partitions.
 VISIBLE = "visible_batches"
-VISIBLE_DDL = f"run_id string, {BATCH_COLUMN} int, published_at timestamp"
+VISIBLE_DDL = f"table_name string, run_id string, {BATCH_COLUMN} int, published_at timestamp"
 
 # Log of rolled-back runs per data table.
 ROLLBACKS = "rolled_back_runs"
@@ -112,9 +112,7 @@ class Warehouse:
             gone = self.rolled_back(table)
             if gone:
                 df = df.filter(~F.col("run_id").isin(*gone))
-            published = (self.spark.read.schema(VISIBLE_DDL).parquet(self.path(VISIBLE))
-                         .select("run_id", BATCH_COLUMN))
-            df = df.join(published, ["run_id", BATCH_COLUMN], "left_semi")
+            df = df.join(self.published(table), ["run_id", BATCH_COLUMN], "left_semi")
         return df
 
     def _stored(self, table: str) -> DataFrame:
@@ -128,16 +126,24 @@ class Warehouse:
         last = self._stored(table).agg(F.max(BATCH_COLUMN)).first()[0]
         return 0 if last is None else last + 1
 
-    def publish(self, pairs: DataFrame) -> None:
-        """Make the given (run_id, load_batch) partitions visible to reads."""
+    def published(self, table: str) -> DataFrame:
+        """The (run_id, load_batch) partitions of a data table that reads see."""
+        if not self.exists(VISIBLE):
+            return self.spark.createDataFrame([], f"run_id string, {BATCH_COLUMN} int")
+        pairs = self.spark.read.schema(VISIBLE_DDL).parquet(self.path(VISIBLE))
+        return pairs.filter(F.col("table_name") == table).select("run_id", BATCH_COLUMN)
+
+    def publish(self, pairs: DataFrame, *tables: str) -> None:
+        """Make the given (run_id, load_batch) partitions of ``tables`` visible to reads, all at once."""
         (pairs.select("run_id", F.col(BATCH_COLUMN).cast("int").alias(BATCH_COLUMN)).distinct()
+         .select(F.explode(F.array(*[F.lit(t) for t in tables])).alias("table_name"), "run_id", BATCH_COLUMN)
          .withColumn("published_at", F.current_timestamp())
          .write.mode("append").parquet(self.path(VISIBLE)))
 
     def publish_batches(self, run_id: str, batches: list[int]) -> None:
-        """Publish batches of one run (a short list of batch numbers)."""
+        """Publish batches of one run (a short list of batch numbers) in all data tables."""
         rows = [(run_id, int(b)) for b in batches]
-        self.publish(self.spark.createDataFrame(rows, f"run_id string, {BATCH_COLUMN} int"))
+        self.publish(self.spark.createDataFrame(rows, f"run_id string, {BATCH_COLUMN} int"), *schemas.DATA_TABLES)
 
     def rolled_back(self, table: str) -> list[str]:
         """Run ids rolled back from a data table (a short list: one per rollback)."""
@@ -177,7 +183,7 @@ class Warehouse:
     def import_table(self, table: str, df: DataFrame, batch_no: int = 0) -> None:
         """Load existing rows of a data table (from another store) as one published batch per run."""
         self.replace(table, df.withColumn(BATCH_COLUMN, F.lit(batch_no)))
-        self.publish(df.select("run_id", F.lit(batch_no).alias(BATCH_COLUMN)))
+        self.publish(df.select("run_id", F.lit(batch_no).alias(BATCH_COLUMN)), table)
 
     # ---- runs ----------------------------------------------------------------
 
@@ -207,6 +213,7 @@ class Warehouse:
             entries.write.mode("append").parquet(self.path(ROLLBACKS))
         return removed
 
+
 class FolderTables:
     """Tables exported as ``<folder>/<name>.parquet``, read with their declared schemas."""
 

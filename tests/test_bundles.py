@@ -11,6 +11,7 @@ import pytest
 from cairn.operators import bundle_reports as R
 from cairn.plans import ingest as I
 from cairn.sources import bundles as B
+from cairn.sources.landing import read_landing
 
 from . import bruteforce as BF
 
@@ -130,13 +131,17 @@ def test_landing_files_read_from_storage(spark, tmp_path):
     (tmp_path / "a" / "two.json").write_text('{"entry": [] } trailing')
     (tmp_path / "a" / "skip.ndjson").write_text("{}")
     (tmp_path / "a" / "b" / "1+1 é.json").write_text("{}")
-    landing = B.read_landing(spark, str(tmp_path))
+    (tmp_path / "_late").mkdir()
+    for name in ("_late/.hidden.json", "_late/_empty.json"):
+        (tmp_path / name).write_text("")
+    landing = read_landing(spark, str(tmp_path))
     for root in (str(tmp_path), f"file://{tmp_path}/"):
-        listed = B.list_bundles(B.read_landing(spark, root), "a/b/")
+        listed = B.list_bundles(read_landing(spark, root), "a/b/")
         assert sorted(r.path for r in listed.collect()) == ["a/b/1+1 é.json", "a/b/one.json"]
-    assert sorted(r.path for r in landing.collect()) == ["a/b/1+1 é.json", "a/b/one.json", "a/two.json"]
+    assert sorted(r.path for r in landing.collect()) == ["_late/.hidden.json", "_late/_empty.json", "a/b/1+1 é.json", "a/b/one.json", "a/two.json"]
     assert [r.patient_id for r in R.flatten_patients(landing).collect()] == ["p1"]
-    assert [os.path.basename(r.path) for r in R.bundle_rejects(landing).collect()] == ["two.json"]
+    assert sorted(os.path.basename(r.path) for r in R.bundle_rejects(landing).collect()) == [".hidden.json", "_empty.json", "two.json"]
+    assert read_landing(spark, str(tmp_path), "nowhere/").count() == 0
 
 
 def test_lineage_stamps_follow_path_order_batches(source):
@@ -190,5 +195,5 @@ def test_a_bundle_of_150_mb_is_processed(spark, tmp_path):
     # A made-up bundle of many long notes.
     note = '{"resource":{"resourceType":"Observation","id":"o","note":"' + "x" * 1_000_000 + '"}}'
     (tmp_path / "large.json").write_text('{"entry":[' + ",".join([note] * 150) + "]}")
-    row = B.decode(B.read_landing(spark, str(tmp_path))).select("is_object", "entry_count", "error").first()
+    row = B.decode(read_landing(spark, str(tmp_path))).select("is_object", "entry_count", "error").first()
     assert tuple(row) == (True, 150, None)

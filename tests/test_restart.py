@@ -65,3 +65,51 @@ def test_appends_of_one_run_add_up(spark):
         written = jobs.write_modes(spark, root, rows, "append")
         assert written[0][3:] == (2, expected)
     assert Warehouse(spark, root).read("patients").agg(F.count("*")).first()[0] == 4
+
+
+def test_an_incremental_run_goes_on_where_an_error_stopped_one(spark, monkeypatch):
+    warehouse, files = Warehouse(spark, scratch_path(spark, "wh")), bundles(spark, ["2000-01-01"] * 3)
+    options, write, calls = IngestOptions(batch_size=1, only_new_files=True), Warehouse.write_batch, []
+
+    def fails_once(self, table, rows):
+        calls.append(table)
+        if len(calls) == 2:
+            raise OSError("the disk is full")
+        write(self, table, rows)
+
+    monkeypatch.setattr(Warehouse, "write_batch", fails_once)
+    with pytest.raises(OSError):
+        ingest(warehouse, files, None, options)
+    assert ingest(warehouse, files, None, options).files_processed == 2
+    assert sorted(r.patient_id for r in warehouse.read("patients").collect()) == ["p0", "p1", "p2"]
+    assert ingest(warehouse, files, None, options).files_processed == 0
+
+
+def test_files_of_a_removed_run_are_new_again(spark):
+    warehouse, options = Warehouse(spark, scratch_path(spark, "wh")), IngestOptions(batch_size=1, only_new_files=True)
+    first = ingest(warehouse, bundles(spark, ["2000-01-01"] * 2), None, options)
+    jobs.rollback_run(spark, warehouse.root, first.run_id)
+    broken = bundles(spark, ["2000-01-01", "2000"])
+    assert ingest(warehouse, broken, None, options).status == "failed"
+    assert warehouse.read("patients").count() == 1
+    jobs.cleanup_failed_runs(spark, warehouse.root)
+    assert ingest(warehouse, bundles(spark, ["2000-01-01"] * 2), None, options).files_processed == 2
+    assert warehouse.read("patients").count() == 2
+
+
+def test_an_append_that_stops_shows_only_whole_tables(spark, monkeypatch):
+    root, publish = scratch_path(spark, "wh"), Warehouse.publish
+    condition = json.dumps({"entry": [{"resource": {"resourceType": "Patient", "id": "p"}}, {"resource": {
+        "resourceType": "Condition", "id": "c", "subject": {"reference": "Patient/p"}}}]})
+    files = spark.createDataFrame([("a.json", dt.datetime(2024, 1, 1), condition)], "path string, modified_at timestamp, content string")
+
+    def stops(self, pairs, *tables):
+        if "conditions" in tables:
+            raise OSError("the disk is full")
+        publish(self, pairs, *tables)
+
+    monkeypatch.setattr(Warehouse, "publish", stops)
+    with pytest.raises(OSError):
+        jobs.write_modes(spark, root, jobs.stamped_rows(files, RUN), "append")
+    warehouse = Warehouse(spark, root)
+    assert (warehouse.read("patients").count(), warehouse.read("conditions").count()) == (1, 0)
