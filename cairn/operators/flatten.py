@@ -144,6 +144,27 @@ def observation_columns(R: Column, with_raw: bool = False) -> list[Column]:
     return cols
 
 
+def component_rows(kept: DataFrame) -> DataFrame:
+    """One row per object in the ``component`` list of an Observation, with its place in the list from 1.
+
+    A panel such as a blood pressure holds its readings there. A component in
+    an unexpected shape never fails a file: an item that is not an object gives
+    no row, and text or a number where an object or a list belongs gives NULL.
+    """
+    R, C = F.col("resource"), F.col("component")
+    parent = {name: col for name, col in zip(schemas.columns("observations"), observation_columns(R))}
+    rows = _of_type(kept, "Observation").select(
+        *[parent[n] for n in ("observation_id", "patient_id", "category", "effective_date")],
+        F.posexplode(fhir.as_list(R, "$.component")).alias("_at", "component")).filter(fhir.is_object(C))
+    has_quantity, has_string = fhir.present(C, "$.valueQuantity"), fhir.present(C, "$.valueString")
+    concept = fhir.text(C, "$.valueCodeableConcept.coding[0].display")
+    return rows.select(
+        "observation_id", (F.col("_at") + 1).alias("component_no"), "patient_id",
+        fhir.text(C, "$.code.coding[0].code").alias("code"), fhir.text(C, "$.code.coding[0].display").alias("code_display"), "category",
+        F.try_variant_get(C, "$.valueQuantity.value", "double").alias("value_quantity"), fhir.text(C, "$.valueQuantity.unit").alias("value_unit"),
+        F.when(~has_quantity, F.when(has_string, fhir.text(C, "$.valueString")).otherwise(concept)).alias("value_string"), "effective_date")
+
+
 COLUMN_BUILDERS = {
     "patients": ("Patient", patient_columns),
     "conditions": ("Condition", condition_columns),

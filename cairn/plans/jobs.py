@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn import schemas
-from cairn.operators import analytics, bundle_reports, flatten, quality
+from cairn.operators import analytics, bundle_reports, courses, export, flatten, quality
 from cairn.operators import runs as ledger
 from cairn.plans import ingest as ingest_plan
 from cairn.session import apply_required_conf, scratch_path
@@ -121,6 +121,11 @@ def flatten_observations(spark: SparkSession, location: str, prefix: str = "") -
     return bundle_reports.flatten_observations(_bundles(spark, location), prefix)
 
 
+def panel_components(spark: SparkSession, location: str, prefix: str = "") -> DataFrame:
+    """The readings inside panel observations, which the observations table leaves out."""
+    return flatten.component_rows(bundle_reports.kept(_bundles(spark, location), prefix))
+
+
 def load_totals(spark: SparkSession, location: str, prefix: str = "") -> DataFrame:
     return bundle_reports.load_totals(_bundles(spark, location), prefix)
 
@@ -311,6 +316,28 @@ def risk_tier_counts(spark: SparkSession, location: str,
     return analytics.risk_tier_counts(d["patients"], d["conditions"], d["observations"], as_of)
 
 
+def condition_resolution_time(spark: SparkSession, location: str, as_of: dt.datetime | str | None = None) -> DataFrame:
+    return courses.condition_resolution_time(_tables(spark, location).read("conditions"), as_of)
+
+
+def comorbidity_pairs(spark: SparkSession, location: str) -> DataFrame:
+    return courses.comorbidity_pairs(_tables(spark, location).read("conditions"))
+
+
+def current_rows(spark: SparkSession, location: str) -> dict[str, DataFrame]:
+    """One current row per id of each data table."""
+    return {name: quality.latest_rows(rows, schemas.ID_COLUMN[name]) for name, rows in _data(spark, location).items()}
+
+
+def export_bundles(spark: SparkSession, location: str, out_dir: str | None = None, max_entries: int = 1000) -> DataFrame:
+    """Write the current tables as bundle files below ``out_dir`` and list the files with their text."""
+    bundles = export.export_bundles(*current_rows(spark, location).values(), max_entries)
+    bundles.write.parquet(path := scratch_path(spark, "bundles"))
+    bundles = spark.read.parquet(path)
+    export.write_bundles(bundles, out_dir or scratch_path(spark, "export"))
+    return bundles
+
+
 # ---- jobs that change a warehouse -----------------------------------------------------------
 
 def _result_frame(spark: SparkSession, result: ingest_plan.RunResult) -> DataFrame:

@@ -82,7 +82,7 @@ class Warehouse:
 
     # ---- reads -------------------------------------------------------------
 
-    def _stored_schema(self, table: str) -> StructType:
+    def stored_schema(self, table: str) -> StructType:
         declared = schemas.struct(table)
         if table in schemas.DATA_TABLES:
             return StructType(list(declared.fields) + [StructField(BATCH_COLUMN, IntegerType())])
@@ -94,7 +94,7 @@ class Warehouse:
 
     def read_batches(self, table: str) -> DataFrame:
         """A table as stored; data tables keep their ``load_batch`` column."""
-        empty = self.spark.createDataFrame([], self._stored_schema(table))
+        empty = self.spark.createDataFrame([], self.stored_schema(table))
         if table in schemas.DATA_TABLES:
             if not self.exists(VISIBLE):
                 return empty
@@ -109,6 +109,7 @@ class Warehouse:
         else:
             df = self._stored(table)
         if table in schemas.DATA_TABLES:
+            df = df.filter(F.col(schemas.ID_COLUMN[table]).isNotNull())  # a partition emptied by an erasure keeps one such row
             gone = self.rolled_back(table)
             if gone:
                 df = df.filter(~F.col("run_id").isin(*gone))
@@ -116,7 +117,7 @@ class Warehouse:
         return df
 
     def _stored(self, table: str) -> DataFrame:
-        return (self.spark.read.schema(self._stored_schema(table))
+        return (self.spark.read.schema(self.stored_schema(table))
                 .option("basePath", self.path(table)).parquet(self.path(table)))
 
     def next_batch(self, table: str) -> int:
