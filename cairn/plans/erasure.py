@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cairn import schemas
-from cairn.session import apply_required_conf, scratch_path
+from cairn.operators import runs as ledger
+from cairn.plans import ingest
+from cairn.session import apply_required_conf, checkpoint_root, scratch_path
 from cairn.sources.tables import BATCH_COLUMN, Warehouse, path_exists
 
 #: A landing table is partitioned by the day on which files were written.
@@ -39,6 +41,8 @@ def mentions(text: Column, ids: Sequence[str]) -> Column:
 
 def _remove(spark: SparkSession, path: str, ddl: StructType | str, parts: Sequence[str], key: str, doomed: Column) -> None:
     """Rewrite the partitions of a table that hold rows to be removed; ``key`` is never null in a row that counts."""
+    checkpoint_root(spark)
+    doomed = F.coalesce(doomed, F.lit(False))
     stored = lambda: spark.read.schema(ddl).option("basePath", path).parquet(path).where(F.col(key).isNotNull())
     touched = stored().where(doomed).select(*parts).distinct().checkpoint()
     if touched.isEmpty():
@@ -74,6 +78,12 @@ def erase_patients(spark: SparkSession, warehouse: str, landing: str, patient_id
         if path_exists(spark, wh.path(table)):
             _remove(spark, wh.path(table), wh.stored_schema(table), ["run_id", BATCH_COLUMN], schemas.ID_COLUMN[table], F.col("patient_id").isin(names))
         rows.append((table, before - (left := wh.read(table).count()), left))
+    # A run that stopped half-way would bring back what it has staged.
+    runs = ledger.current_state(wh.read("ingest_runs")).where("status <> 'success'").select("run_id").collect()
+    for path in [ingest.staging_path(wh, run.run_id) for run in runs]:
+        if path_exists(spark, f"{path}/_SUCCESS"):
+            staged = F.coalesce(*[F.col(f"{table}__patient_id") for table in schemas.DATA_TABLES]).isin(names)
+            _remove(spark, path, ingest.staged_ddl(), ["batch_no"], "path", staged)
     return spark.createDataFrame(rows, "table_name string, rows_deleted bigint, rows_left bigint")
 
 

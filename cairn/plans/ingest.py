@@ -202,6 +202,11 @@ def stage(wh: Warehouse, bundle_source: DataFrame, run_id: str,
     return wh.spark.read.schema(staged_ddl()).parquet(path)
 
 
+def clear_staging(wh: Warehouse, run_id: str) -> None:
+    """Drop the staged rows of a run that has ended; the tables hold what was loaded."""
+    wh.spark.createDataFrame([], staged_ddl()).write.mode("overwrite").parquet(staging_path(wh, run_id))
+
+
 def staged_files(staged: DataFrame) -> DataFrame:
     return staged.filter(F.col("file_row")).select("batch_no", "path", "error")
 
@@ -354,6 +359,7 @@ def ingest(wh: Warehouse, bundle_source: DataFrame, run_id: str | None = None,
         if violation is not None:
             wh.append("ingest_runs", ledger.completion_row(
                 current, run_id, "failed", {}, violation[1]))
+            clear_staging(wh, run_id)
             return RunResult(run_id, "failed", error_message=violation[1],
                              committed_batches=sorted(done))
         loaded = {t: sum(counts[b][t] for b in allowed) for t in schemas.DATA_TABLES}
@@ -367,6 +373,7 @@ def ingest(wh: Warehouse, bundle_source: DataFrame, run_id: str | None = None,
                                            min(mins) if mins else None, max(maxs) if maxs else None,
                                            time.monotonic() - start))
         wh.append("ingest_runs", ledger.completion_row(current, run_id, "success", totals, None))
+        clear_staging(wh, run_id)
         return RunResult(run_id, "success", files_processed, files_failed, loaded, None,
                          sorted(done))
     except Exception as exc:

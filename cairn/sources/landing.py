@@ -71,7 +71,7 @@ def read_landing(spark: SparkSession, root: str, prefix: str = "", suffix: str =
     ``path`` starts below ``root``, so a prefix means the same for every way to address
     the folder. Bytes that are not UTF-8 become U+FFFD.
     """
-    def content(path: str) -> str:
+    def content(path):
         store, folder = open_store(root)
         with store.open_input_stream(f"{folder}/{path}") as file:
             return file.read().decode("utf-8", "replace")
