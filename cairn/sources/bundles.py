@@ -22,6 +22,14 @@ from cairn import schemas
 from cairn.functions import fhir
 
 
+#: Texts of up to so many bytes fit into a VARIANT in any case.
+VARIANT_TEXT = 16_000_000
+ANY_LENGTH = {"maxStringLen": "2147483647"}
+#: The fields that the flattening reads from any of the three kept types.
+READ_FIELDS = ("resourceType", "id", "birthDate", "gender", "extension", "address", "deceasedDateTime", "deceasedBoolean", "subject", "code", "clinicalStatus",
+               "onsetDateTime", "abatementDateTime", "category", "valueQuantity", "valueString", "valueCodeableConcept", "effectiveDateTime", "component")
+
+
 def read_bundle_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a landing table of bundle files (path, modified_at, content)."""
     return spark.read.schema(schemas.BUNDLE_FILES).parquet(path)
@@ -138,6 +146,27 @@ def _entry_problem(entry: Column) -> Column:
     )
 
 
+def _bounded_entry(text: Column) -> Column:
+    """An entry of a large file as a VARIANT, without what nobody reads if it is large itself.
+
+    A VARIANT cannot hold a scanned report of 150 MB. Of a large resource only the
+    fields that the flattening reads are kept, and of an ignored type none but the type.
+    """
+    kind = F.from_json(text, "resource struct<resourceType:string>", ANY_LENGTH)["resource"]["resourceType"]
+    read = F.from_json(text, f"resource struct<{', '.join(f'{name}:variant' for name in READ_FIELDS)}>", ANY_LENGTH)
+    named = F.struct(F.struct(kind.alias("resourceType")).alias("resource"))
+    short = F.when(kind.isin(*fhir.KEPT_TYPES), F.to_json(read)).otherwise(F.to_json(named))
+    return F.try_parse_json(F.when(F.octet_length(text) <= VARIANT_TEXT, text).otherwise(short))
+
+
+def _entries(content: Column) -> Column:
+    """The top-level ``entry`` list as ``array<variant>``; NULL where the text has none or is broken."""
+    options = ANY_LENGTH | {"columnNameOfCorruptRecord": "_bad", "allowSingleQuotes": "false"}
+    as_read = F.from_json(content, "entry array<variant>, _bad string", options)["entry"]
+    as_text = F.from_json(content, "entry array<string>, _bad string", options)["entry"]
+    return F.when(F.octet_length(content) <= VARIANT_TEXT, as_read).otherwise(F.transform(as_text, _bounded_entry))
+
+
 def decode(listed: DataFrame) -> DataFrame:
     """Parse each listed file once and attach its verdict.
 
@@ -149,23 +178,23 @@ def decode(listed: DataFrame) -> DataFrame:
     """
     content = F.col("content")
     carry = [c for c in listed.columns if c != "content"]
-    strict = {"columnNameOfCorruptRecord": "_bad", "allowSingleQuotes": "false"}
+    strict = ANY_LENGTH | {"columnNameOfCorruptRecord": "_bad", "allowSingleQuotes": "false"}
     parsed = listed.select(
         *carry, F.coalesce(content, F.lit("")).alias("content"),
     ).select(
         *carry, "content",
         _strict_single_object(content).alias("_single"),
-        F.from_json(content, "entry array<variant>, _bad string", strict).alias("_doc"),
+        _entries(content).alias("_list"),
     )
     # Where the list was not read, tell apart broken text, another kind of value, an explicit null and no entry at all.
-    listless = F.col("_doc.entry").isNull()
+    listless = F.col("_list").isNull()
     sound = ~listless | F.from_json(content, "_bad string", strict)["_bad"].isNull()
     has_entry = ~listless | F.array_contains(F.json_object_keys(content), "entry")
     with_entries = parsed.select(
         *carry,
         F.when(content.rlike(r"^\s*$"), F.lit("empty file")).alias("_empty"),
         (F.col("_single") & F.coalesce(sound, F.lit(False))).alias("is_object"),
-        F.col("_doc.entry").alias("_list"), has_entry.alias("_has_entry"),
+        "_list", has_entry.alias("_has_entry"),
     ).select(
         *carry, "is_object", "_empty",
         F.when(F.col("is_object"), F.col("_list")).alias("entries"),

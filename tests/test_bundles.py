@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import json
 import os
 
 import pytest
@@ -197,3 +198,15 @@ def test_a_bundle_of_150_mb_is_processed(spark, tmp_path):
     (tmp_path / "large.json").write_text('{"entry":[' + ",".join([note] * 150) + "]}")
     row = B.decode(read_landing(spark, str(tmp_path))).select("is_object", "entry_count", "error").first()
     assert tuple(row) == (True, 150, None)
+
+
+def test_large_resources_do_not_fail_their_file(spark, tmp_path):
+    # Made-up resources: a scan of an ignored type, a patient with a very long narrative, and an ordinary one.
+    long = "x" * 150_000_000
+    resources = [{"resourceType": "Binary", "code": [long]}, {"resourceType": "Patient", "id": "p1", "text": {"div": long}, "deceasedDateTime": None},
+                 {"resourceType": "Patient", "id": "p2", "gender": "other"}]
+    (tmp_path / "scan.json").write_text(json.dumps({"entry": [{"resource": r} for r in resources]}))
+    decoded = B.decode(read_landing(spark, str(tmp_path)))
+    assert tuple(decoded.select("is_object", "entry_count", "error").first()) == (True, 3, None)
+    rows = R.flatten_patients(read_landing(spark, str(tmp_path))).collect()
+    assert sorted((r.patient_id, r.gender or "", r.deceased or False) for r in rows) == [("p1", "", True), ("p2", "other", False)]
