@@ -3,7 +3,8 @@
 Each paragraph gives points for its length and commas to its parent and half
 of them to its grandparent. A container's points are discounted by the share
 of its text that is links. The article around the best container is kept whole,
-with those of its siblings that score well enough; page furniture never takes part.
+its linked titles and reference lists included, with those of its siblings that
+score well enough; page furniture never takes part.
 """
 
 from __future__ import annotations
@@ -16,17 +17,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|select|title)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
-    r"|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>", re.S | re.I)
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
-_HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
-#: Elements that hold page furniture, and words of class names and ids that mark it.
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|select|title)\b.*?(?:</\1\s*>|\Z)|<[!?][^<>]*>"
+    r"|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\"<>])*)>", re.S | re.I)
+_ATTRIBUTE = re.compile(r"([^\s=/>\"']+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?")
+_TELLING = re.compile(r"class|id|role|hidden|style", re.I)
+#: Elements that hold page furniture, and the words whose names mark other containers as such.
 FURNITURE = {"nav", "footer", "aside", "form", "button", "menu", "dialog"}
-_FURNITURE_NAMES = re.compile(
-    r"(?:^|[\W_])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|modal|nav|navbar|navigation|"
-    r"newsletter|notices?|pagination|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\W_])", re.I)
-#: Parts of class names that speak of furniture elsewhere on the page, such as has-sidebar.
-_LAYOUT_NAMES = re.compile(r"(?:^|(?<=[\W_]))(?:has|no|with|without)[-_][\w-]+", re.I)
+CONTAINERS = {"article", "details", "div", "dl", "figure", "main", "ol", "p", "section", "span", "table", "ul"}
+FURNITURE_NAME = re.compile(
+    r"ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|modal|nav|navbar|navigation|"
+    r"newsletter|notices?|pagination|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget")
+#: Words that may stand beside them: a related-posts list is furniture, a section on related-work is not.
+NEUTRAL_NAME = re.compile(
+    r"\d+(?:x\d+)?|area|articles?|bar|block|bottom|box|buttons?|container|content|desktop|form|global|icons?|inner|items?|left|links?|list|media|mobile|outer|"
+    r"page|panel|posts?|primary|reader|right|secondary|section|signup|site|slot|sticky|stories|story|thread|top|unit|user|wrap|wrapper")
 BLOCKS = {"address", "article", "aside", "blockquote", "body", "caption", "center", "dd", "details", "dialog", "div", "dl", "dt", "fieldset",
           "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "html", "li", "main", "menu", "nav", "ol",
           "p", "pre", "section", "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul"}
@@ -34,15 +38,26 @@ _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "me
 #: Elements whose end tag may be left out, with the open elements that their start closes.
 _CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
            "option": {"option"}}
+#: Elements are not nested deeper, as in browsers.
+DEEPEST = 512
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: Points that a part of an article without an article element has at least: about two paragraphs.
+LEAST_PART = 5.0
 _WRAPPERS = {"article": 25.0, "main": 25.0}
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "furniture", "score", "chars", "linked", "plain")
+    __slots__ = ("tag", "parent", "furniture", "score", "chars", "linked", "plain", "depth")
 
     def __init__(self, tag: str, parent: _Element | None, furniture: bool):
         self.tag, self.parent, self.furniture = tag, parent, furniture
         self.score, self.chars, self.linked, self.plain = _WRAPPERS.get(tag, 0.0), 0, 0, 0
+        self.depth = parent.depth + 1 if parent else 0
+
+    @property
+    def container(self) -> _Element | None:
+        """Where the points of a paragraph go: text that lies in a container directly is a paragraph of that container."""
+        return self if self.tag in ("article", "body", "div", "html", "main", "section", "td") else self.parent
 
     def points(self) -> float:
         return self.score * (1 - self.linked / self.chars) if self.chars else 0.0
@@ -56,8 +71,24 @@ class _Element:
         return False
 
 
-def _named_furniture(names: str) -> bool:
-    return any(_FURNITURE_NAMES.search(_LAYOUT_NAMES.sub("", name)) for found in _NAMES.findall(names) for name in found.strip("\"'").split())
+def _attributes(text: str) -> dict[str, str]:
+    """Names, in lower case, and values of a tag's attributes."""
+    return {name.lower(): value.strip("\"'") for name, value in reversed(_ATTRIBUTE.findall(text))}
+
+
+def _is_hidden(attributes: dict[str, str]) -> bool:
+    return ("hidden" in attributes or attributes.get("aria-hidden", "").lower() == "true"
+            or "display:none" in "".join(attributes.get("style", "").lower().split()))
+
+
+def _named_furniture(attributes: dict[str, str]) -> bool:
+    """True where a class name, id or role says furniture as a whole, not just in a part."""
+    for name in " ".join(attributes.get(key, "") for key in ("class", "id", "role")).lower().split():
+        parts = [part for part in re.split(r"[\W_]+", name) if part]
+        marked = [part for part in parts if FURNITURE_NAME.fullmatch(part)]
+        if marked and all(part in marked or NEUTRAL_NAME.fullmatch(part) for part in parts):
+            return True
+    return False
 
 
 def _outside(named: set[_Element], articles: list[_Element], blocks: list[tuple[_Element, str, int]]) -> list[tuple[_Element, str, int]]:
@@ -114,7 +145,7 @@ def _blocks(page: str) -> list[tuple[_Element, str, int]]:
     for token in _TOKEN.finditer(page):
         if token.start() > end:
             text.append(piece := page[end : token.start()])
-            linked += len(piece) if links else 0
+            linked += len(" ".join(html.unescape(piece).split())) if links else 0
         end = token.end()
         if not token[3]:
             continue
@@ -127,18 +158,19 @@ def _blocks(page: str) -> list[tuple[_Element, str, int]]:
             if opened.get(tag):
                 leave(tag)
             continue
-        if tag in _VOID:
+        if tag in _VOID or at.depth >= DEEPEST:
             continue
         while at.tag in _CLOSES.get(tag, ()) or (tag in _CLOSES and at.tag not in BLOCKS and at is not root and any(opened.get(x) for x in _CLOSES[tag])):
             leave(at.tag)
         # The header of an article holds its title, that of a page its furniture.
         furniture = at.furniture or tag in FURNITURE or tag == "header" and not (opened.get("article") or opened.get("main"))
         own = tag in ("html", "body", "article", "main")
-        if not furniture and names and not own:
-            furniture = bool(_HIDDEN.search(names))
+        attributes = _attributes(names) if names and not furniture and _TELLING.search(names) else {}
+        if not own:
+            furniture = furniture or _is_hidden(attributes)
         at = _Element(tag, at, furniture)
         if not furniture and tag not in ("html", "body"):
-            by_name = bool(names) and _named_furniture(names)
+            by_name = tag in CONTAINERS and _named_furniture(attributes)
             if by_name and not own:
                 named.add(at)
             elif own and not by_name:  # a single comment can be an article too
@@ -150,20 +182,12 @@ def _blocks(page: str) -> list[tuple[_Element, str, int]]:
     return _outside(named, articles, out) if named else out
 
 
-def _whole(best: _Element) -> _Element:
-    """The article or main element around the best container, or else the highest container whose other text is not mostly links."""
+def _article(best: _Element) -> _Element | None:
+    """The article or main element around the best container."""
     at = best
-    while at is not None:
-        if at.tag in _WRAPPERS:
-            return at
-        at = at.parent
-    at = top = best
-    while at.parent is not None:
+    while at is not None and at.tag not in _WRAPPERS:
         at = at.parent
-        if 2 * (at.linked - top.linked) > at.chars - top.chars:
-            break
-        top = at
-    return top
+    return at
 
 
 def main_text(page: str | None) -> str:
@@ -172,8 +196,7 @@ def main_text(page: str | None) -> str:
     seen: dict[_Element, None] = {}
     for owner, text, linked in blocks:
         points = (1 + text.count(",") + text.count("，") + min(len(text) / 100, 3)) * (1 - linked / len(text))
-        # Text that lies in a container directly is a paragraph of that container.
-        at = owner if owner.tag in ("article", "body", "div", "html", "main", "section", "td") else owner.parent
+        at = owner.container
         for share in (1, 0.5):
             if at is not None:
                 at.score += share * points
@@ -187,10 +210,24 @@ def main_text(page: str | None) -> str:
     if not seen:
         return ""
     best = max(seen, key=_Element.points)
-    enough = max(10.0, best.points() / 5)
-    whole = _whole(best)
-    kept = {whole} | {other for other in seen if other.parent in (best.parent, whole.parent) and other.points() >= enough}
-    return "\n\n".join(text for owner, text, linked in blocks if owner.inside(kept) and linked <= len(text) / 2)
+    article = _article(best)
+    if article is not None:
+        enough = max(10.0, best.points() / 5)
+        kept = {article} | {other for other in seen if other.parent in (best.parent, article.parent) and other.points() >= enough}
+        return "\n\n".join(text for owner, text, linked in blocks if owner.inside({article}) or owner.inside(kept) and linked <= len(text) / 2)
+    # Without an article element, the highest element below the body with a title or paragraph of its own is the article.
+    holders, top, around, at = {owner.container for owner, _, _ in blocks}, best, set(), best.parent
+    while at is not None:
+        if at.tag in ("body", "html"):
+            around.add(at)
+        elif at in holders:
+            top, around = at, set()
+        else:
+            around.add(at)
+        at = at.parent
+    kept = {top} | {other for other in seen if other not in around and other.parent in around and other.points() >= LEAST_PART}
+    return "\n\n".join(text for owner, text, linked in blocks if (owner.container in around or owner.inside(kept))
+                       and (linked <= len(text) / 2 or owner.tag in HEADINGS))
 
 
 def extract_main_text(pages: DataFrame, page: str = "html", into: str = "main_text") -> DataFrame:

@@ -1,5 +1,9 @@
 """Main text of pages made up for the test."""
 
+import time
+
+import pytest
+
 from cairn.llm.html_text import extract_main_text, main_text
 
 BODY = "The river rose, the mill stopped, and the village waited for three long days."
@@ -43,3 +47,31 @@ def test_odd_rows(spark):
     pages = spark.createDataFrame([(None, 1), ("", 2), ("<p>", 3), ("<p>a</p>", 4), ("<p>a</p>", 4)], "html string, text int")
     assert [r.main_text for r in extract_main_text(pages).collect()] == ["", "", "", "a", "a"]
     assert extract_main_text(pages.limit(0)).count() == 0
+
+
+def test_an_article_keeps_its_links_and_odd_names():
+    body = "".join(f"<p>Sentence {n} of the text, with a comma, and more words to read.</p>" for n in range(6))
+    inside = ('<h1><a href="/">My Title</a></h1><h2 id="cookies">On cookies</h2><section id="related-work"><p>Earlier work, briefly.</p></section>'
+              '<p title="the hidden city">A city nobody knows.</p><p>See <a href="x">\n' + " " * 400 + 'this</a> too.</p>'
+              '<ol><li><a href="1">First reference</a></li><li><a href="2">Second reference</a></li></ol>')
+    outside = ('<div class="related-posts"><p>More, and more, and more of it here.</p></div><div style="display : none"><p>Not shown, ever.</p></div>'
+               '<div class="cookie-banner"><p>We use cookies, many of them.</p></div>')
+    text = main_text(f"<body>{outside}<article>{inside}{body}</article></body>")
+    for part in ("My Title", "On cookies", "Earlier work, briefly.", "A city nobody knows.", "See this too.", "First reference", "Second reference", "Sentence 5"):
+        assert part in text
+    for part in ("More, and", "Not shown", "We use"):
+        assert part not in text
+
+
+def test_blocks_beside_a_text_without_article_element_stay_out():
+    body = "".join(f"<p>Sentence {n} of the text, with a comma, and more words to read.</p>" for n in range(9))
+    page = f"<body><div><h1>Title</h1><div>{body}</div></div><div>Weather: sunny, 20 degrees. Open from 9 to 5, Monday to Friday.</div></body>"
+    text = main_text(page)
+    assert text.startswith("Title\n\nSentence 0") and "Weather" not in text
+
+
+@pytest.mark.parametrize("broken", ["<a ", "<div>", "<!x ", "<a '", "<p class=x ", "<b><p>"])
+def test_long_broken_pages_take_seconds(broken):
+    start = time.process_time()
+    main_text(broken * 100_000 + "<p>The end.</p>")
+    assert time.process_time() - start < 20
