@@ -4,8 +4,8 @@ Card numbers (checked by their check digit), phone and social security
 numbers, IP addresses and dates are permuted by a Feistel network over all
 values of their format. The permutation depends on a secret key alone, so
 equal values get equal pseudonyms in every document, and different values
-different ones. A card number stays valid and a date stays a date, written as
-before; a numeric date that can be read both ways has its day first. E-mail
+different ones. A phone number has one pseudonym however it is written. Card and
+social security numbers stay valid and a date stays a date, written as before; a numeric date that can be read both ways has its day first. E-mail
 addresses have no fixed format; their local part becomes a keyed hash. All
 steps are Spark expressions.
 """
@@ -28,7 +28,13 @@ ISO_DATE = r"(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])"
 DATE = "|".join([*(rf"{YEAR}{s}{MONTH}{s}{DAY}|(?:{DAY}{s}{MONTH}|{MONTH}{s}{DAY}){s}{YEAR}" for s in ("-", "/", r"\.")),
                  rf"{NTH}\.?[ -](?:of )?{NAME},?[ -]{YEAR}", rf"{NAME}[ -]{NTH},?[ -]{YEAR}"])
 SOCIAL = r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}"
-PHONE = r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4}"
+SOCIAL_DIGITS = r"^(?!000|666|9)\d{3}(?!00)\d\d(?!0000)\d{4}$"
+#: Country codes of one and two digits; all others have three.
+COUNTRY = r"1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}"
+EXTENSION = r" ?(?:[xX]|[eE]xt\.?) ?\d{1,6}"
+#: International numbers, ten digits in groups of 3, 3 and 4 with or without a 1 before them, and numbers with a trunk 0.
+PHONE = (r"(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|(?:1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}"
+         r"|(?:1 )?[2-9]\d\d \d{3}[ -]\d{4}(?! \d)|1?[2-9]\d{9}|\(?0\d{2,4}\)?[ -]\d{3,4}[ -]?\d{3,4}(?! \d))" rf"(?:{EXTENSION})?")
 #: Groups of four, perhaps with other numbers of four or three digits beside the card number; ``card_parts`` parts them.
 FOURS = r"\d{4}(?:[ -]\d{4}){3,}(?:[ -]\d{3})?"
 GROUPED = r"\d{4}[ -]\d{6}[ -]\d{4,5}|\d{13,19}"
@@ -67,6 +73,30 @@ def permute_digits(digits: Column, secret: str) -> Column:
     return bind(digits, halves)
 
 
+def permute_valid(digits: Column, secret: str, rule: str) -> Column:
+    """Another digit string of the same length that fits the pattern ``rule`` if ``digits`` does.
+
+    The permutation is repeated until it does, which keeps it one to one. Fewer
+    than a third of all strings are ever passed over, so 40 times suffice.
+    """
+    return bind(digits, lambda old: F.aggregate(F.sequence(F.lit(1), F.lit(40)), permute_digits(old, secret), lambda new, _: F.when(
+        new.rlike(rule) == old.rlike(rule), new).otherwise(permute_digits(new, secret))))
+
+
+def phone_pseudonym(value: Column, secret: str) -> Column:
+    """Permute the digits that a number has in every way to write it.
+
+    Country code, trunk 0 and extension stay, so a number keeps one pseudonym with
+    and without them. The area code does not begin with 0 or 1.
+    """
+    number = F.regexp_replace(value, rf"{EXTENSION}$", "")
+    def put(digits: Column) -> Column:
+        before = F.when(value.startswith("+"), F.regexp_extract(digits, rf"^(?:{COUNTRY})0?", 0)).otherwise(F.regexp_extract(digits, r"^(?:1(?=\d{10}$)|0)", 0))
+        new = bind(before, lambda kept: F.concat(kept, permute_valid(F.substr(digits, F.length(kept) + 1), secret, "^[2-9]")))
+        return put_digits(number, new)
+    return F.concat(bind(F.regexp_replace(number, r"\D", ""), put), F.substr(value, F.length(number) + 1))
+
+
 def luhn_sum(digits: Column) -> Column:
     """The check sum of a card number: valid if it ends in 0. Every second digit from the right counts double, less 9 if over 9."""
     return F.aggregate(F.transform(F.split(F.reverse(digits), ""), lambda d, at: bind(
@@ -158,13 +188,10 @@ def pseudonym(value: Column, kind: Column, secret: str) -> Column:
     moved = lambda days: F.when(days >= DAYS[0] * DAYS[1], value).otherwise(bind(feistel(F.floor(days / DAYS[1]), days % DAYS[1], a, b, secret), lambda s: bind(
         F.date_add(F.lit(FIRST_DAY).cast("date"), (s["left"] * DAYS[1] + s["right"]).cast("int")), lambda day: write_date(day, value))))
     date = bind(F.datediff(day_of(value), F.lit(FIRST_DAY).cast("date")), moved)
-    # The country code of a phone number is kept, as it is part of the format.
-    code = F.regexp_extract(value, r"^\+\d{1,3}(?=[ .(-])", 0)
-    phone = F.concat(code, bind(F.substr(value, F.length(code) + 1), lambda rest: put_digits(rest, permute_digits(F.regexp_replace(rest, r"\D", ""), secret))))
     card = put_digits(value, bind(permute_digits(F.left(digits, F.length(digits) - 1), secret), lambda body: F.concat(
         body, F.pmod(10 - luhn_sum(F.concat(body, F.lit("0"))), F.lit(10)).cast("string"))))
     return (F.when(kind == "email", email).when(kind == "address", address).when(kind == "date", date)
-            .when(kind == "phone", phone).when(kind == "social", put_digits(value, permute_digits(digits, secret)))
+            .when(kind == "phone", phone_pseudonym(value, secret)).when(kind == "social", put_digits(value, permute_valid(digits, secret, SOCIAL_DIGITS)))
             .when(kind == "card", card).otherwise(value))
 
 
@@ -187,7 +214,7 @@ def pseudonymise(documents: DataFrame, secret: str, text: str = "text", into: st
         F.filter(F.transform(F.flatten("_found"), lambda x: x["kind"]), lambda kind: kind.isNotNull()).alias("kinds")).alias(into))
 
 
-def pseudonym_report(spark: SparkSession, tables: str, secret: str = "rotate me") -> DataFrame:
+def pseudonym_report(spark: SparkSession, tables: str, secret: str) -> DataFrame:
     """Each row of documents with its personal values replaced, and how many there were."""
     done = F.col("private")
     return pseudonymise(spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text"), secret).select(

@@ -65,3 +65,24 @@ def test_dates_in_other_formats(spark):
     assert [r.text[5:-1] for r in rows] == [f"{y}-{m}-{d}", f"{d}/{m}/{y}", f"{m}/{d}/{y}", f"{d}.{m}.{y}", f"{d}-{m}-{y}", f"{y}/{m}/{d}", f"{n} {day:%B} {y}",
                                             f"{day:%B} {n}, {y}", f"{n} {day:%b} {y}".upper(), f"{n}{nth} {day:%B} {y}", f"{y}-{m}-{d}T00:00"]
     assert all(r.kinds == ["date"] for r in rows) and replaced(spark, ["31/02/1987"])[0].text == "31/02/1987"
+
+
+def test_phone_numbers_keep_one_pseudonym_in_all_formats(spark):
+    # Made-up numbers.
+    forms = ["+1 868 555 8142", "+18685558142", "868 555 8142", "1-868-555-8142", "(868) 555-8142", "8685558142", "868.555.8142x12", "868-555-8142 ext. 9"]
+    british = ["020 7946 0958", "+44 20 7946 0958", "+442079460958", "+44 (0)20 7946 0958"]
+    others = ["1-800-555-0199", "5551234567", "555-123-4567x12"]
+    rows = spark.createDataFrame([(n, f"call {form}, or not") for n, form in enumerate(forms + british + others)], "n int, text string")
+    found = {r.n: r.private for r in pseudonymise(rows, "made up").collect()}
+    digits = [re.sub(r"\D", "", re.sub(r" ?(x|ext).*", "", found[n].text[5:].split(",")[0])) for n in range(len(found))]
+    assert all(found[n].kinds == ["phone"] and found[n].text != f"call {form}, or not" for n, form in enumerate(forms + british + others))
+    assert len({d[-10:] for d in digits[:8]}) == 1 and len({d[-10:] for d in digits[8:12]}) == 1
+    assert found[6].text.endswith("x12, or not") and found[0].text.startswith("call +1 ") and digits[0][1] in "23456789"
+    plain = "In 1990 200 3000 people, 12 345 6789, order 1234567890."
+    assert pseudonymise(spark.createDataFrame([(plain,)], "text string"), "made up").first().private.text == plain
+
+
+def test_social_security_numbers_stay_valid(spark):
+    rows = spark.range(600).selectExpr("concat(lpad(1 + id, 3, '0'), '-', lpad(1 + id % 99, 2, '0'), '-', lpad(1 + id * 7, 4, '0')) as text").where("text not like '666%'")
+    found = [r.private.text for r in pseudonymise(rows, "made up").collect()]
+    assert all(re.fullmatch(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", value) for value in found) and len({*found}) == len(found)
