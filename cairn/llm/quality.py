@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 WORD = r"[^\x20\x09-\x0D]"
 SPACES = " \t\n\x0b\f\r"
 SYMBOLS = r"[#*$%&|<>]"
-#: A line ends a sentence with one of these, closing quotes, brackets and spaces aside.
-CLOSED = r"[.!?:;…。！？।؟]['\"»”’)\]\x20\x09-\x0D]*$"
+#: A line ends a sentence with a mark of its script, closing quotes, brackets and spaces aside. Thai and Lao have no such mark.
+CLOSED = r"[.!?:;…。｡！？।॥؟۔։።፧။។៕།\u0E00-\u0EFF]['\"»”’)\]」』）】》〉\x20\x09-\x0D]*$"
 #: Menus and breadcrumbs: several short entries between bars, arrows or dots.
 NAVIGATION = r"^[^|›»>•·]{0,40}([|›»>•·][^|›»>•·]{0,40}){2,}$"
 #: Phrases of page furniture, in lower case.

@@ -41,3 +41,15 @@ def test_lines_are_removed_before_the_verdict(spark):
     for row in judge_documents(spark.createDataFrame([(t,) for t in pages], "text string")).collect():
         assert row.quality.kept == pages[row.text], row.text
         assert "Home" not in row.quality.clean_text
+
+
+def test_sentences_of_other_scripts_are_kept(spark):
+    # Made-up lines; each ends as sentences of its script do.
+    lines = {"ሰላም ለዓለም {} ነው።": True, "คน {} เดิน ไป ตลาด": True, "「村 は {} 静か だった。」": True, "नदी {} बहती है।": True, "word {} without stop": False}
+    texts = {"\n".join(line.format(n) for n in range(12)): kept for line, kept in lines.items()}
+    for row in judge_documents(spark.createDataFrame([(t,) for t in texts], "text string")).collect():
+        assert row.quality.kept == texts[row.text], row.text
+
+
+def test_an_empty_table(spark):
+    assert judge_documents(spark.createDataFrame([], "text string")).count() == 0
