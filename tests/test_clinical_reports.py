@@ -50,3 +50,10 @@ def test_risk_tiers(spark):
         "high": (5, "HIGH"), "medium": (3, "MEDIUM"), "low": (2, "LOW"), "none": (None, "LOW")}
     assert full["high"].last_systolic_bp == 150.0 and full["low"].last_systolic_bp is None
     assert [r.patient_id for r in analytics.risk_cohort(patients, conditions, observations, top=2).collect()] == ["high", "medium"]
+
+
+def test_active_conditions_count_once_per_patient(spark):
+    rows = [("a", "c1", "One", "active")] * 3 + [("a", "c2", "Two", "resolved"), ("b", "c1", "One", "Active"), ("x", "c1", "One", "active"), ("b", "c3", None, "active")]
+    found = analytics.active_patient_conditions(spark.createDataFrame(rows, CONDITIONS), people(spark, ["a", "b"])).collect()
+    assert sorted((r.patient_id, r.code) for r in found) == [("a", "c1"), ("b", "c3")]
+    assert {(r.patient_id, r.gender, r.race) for r in found} == {("a", "female", "r"), ("b", "male", "r")}
