@@ -316,3 +316,16 @@ def violations_of(kept_resources: DataFrame, carry: tuple[str, ...] = ()) -> Dat
 
 def schema_violations(bundle_source: DataFrame, prefix: str = "") -> DataFrame:
     return violations_of(kept(bundle_source, prefix))
+
+
+def unloaded_resources(bundle_source: DataFrame, loaded: DataFrame, prefix: str = "") -> DataFrame:
+    """Processed files with resources that are in no table, and how many ids of each kind are missing.
+
+    ``loaded`` has the ``table_name`` and ``resource_id`` of all rows in the tables. Ids
+    are compared as text. Resources without an id are always missing and
+    count as one per file and kind.
+    """
+    sent = kept(bundle_source, prefix).select("path", "modified_at", "table_name", "resource_id").distinct()
+    missing = sent.join(loaded.distinct(), ["table_name", "resource_id"], "left_anti")
+    return missing.groupBy("path", "modified_at").agg(
+        *[F.count_if(F.col("table_name") == table).alias(f"{table}_missing") for table in fhir.KEPT_TYPES.values()])

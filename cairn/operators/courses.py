@@ -1,4 +1,4 @@
-"""How conditions run: how long they last, and which ones patients have together."""
+"""How conditions and readings run: how long conditions last, which ones come together, and which values rise or fall."""
 
 from __future__ import annotations
 
@@ -7,8 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cairn.functions import calc
+from cairn.functions import calc, fhir
 
+MICROSECONDS_A_YEAR = 365.25 * 86_400 * 1e6
 #: A share this close to one half counts as one half.
 HALF = 0.5 + 1e-9
 
@@ -58,3 +59,21 @@ def comorbidity_pairs(conditions: DataFrame) -> DataFrame:
     lift = F.col("patients_both").cast("double") * F.col("everyone") / (F.col("patients_a").cast("double") * F.col("patients_b"))
     return (pairs.join(alone, "code_a").join(alone.toDF("code_b", "patients_b"), "code_b").crossJoin(F.broadcast(everyone))
             .select("code_a", "code_b", "patients_both", "patients_a", "patients_b", lift.alias("lift")))
+
+
+def reading_trends(observations: DataFrame, as_of: dt.datetime | str | None = None) -> DataFrame:
+    """Per patient, code and unit, by how much a value changes a year: the slope of its least-squares line.
+
+    Of each observation the latest row counts. Rows without code, time or finite
+    number, and those after the clock, are left out, and so are groups with
+    readings at one time only. Sums are combined before the shuffle, so a
+    patient with very many readings costs no more than others.
+    """
+    clock, value = calc.as_of_literal(as_of), F.col("value_quantity")
+    order = F.struct("loaded_at", "run_id", "effective_date", "value_quantity", "code", "value_unit", "patient_id")
+    current = observations.groupBy("observation_id").agg(F.max(order).alias("row")).select("row.*")
+    rows = current.where(F.col("code").isNotNull() & (F.col("effective_date") <= clock) & ~F.isnan(value) & (F.abs(value) != float("inf")))
+    at = (F.unix_micros("effective_date") - F.unix_micros(clock)).cast("double")
+    return rows.groupBy(fhir.strip_urn(F.col("patient_id")).alias("patient_id"), "code", "value_unit").agg(
+        F.count(F.lit(1)).alias("readings"), F.min("effective_date").alias("first_at"), F.max("effective_date").alias("last_at"),
+        (F.regr_slope(value, at) * MICROSECONDS_A_YEAR).alias("change_per_year")).where("first_at < last_at")

@@ -324,6 +324,16 @@ def comorbidity_pairs(spark: SparkSession, location: str) -> DataFrame:
     return courses.comorbidity_pairs(_tables(spark, location).read("conditions"))
 
 
+def reading_trends(spark: SparkSession, location: str, as_of: dt.datetime | str | None = None) -> DataFrame:
+    return courses.reading_trends(_tables(spark, location).read("observations"), as_of)
+
+
+def unloaded_resources(spark: SparkSession, location: str, bundles: str | None = None, prefix: str = "") -> DataFrame:
+    """Landing files at ``bundles`` (default: ``location``) with resources that the tables at ``location`` lack."""
+    ids = [rows.select(F.lit(name).alias("table_name"), F.col(schemas.ID_COLUMN[name]).alias("resource_id")) for name, rows in _data(spark, location).items()]
+    return bundle_reports.unloaded_resources(_bundles(spark, bundles or location), ids[0].union(ids[1]).union(ids[2]), prefix)
+
+
 def current_rows(spark: SparkSession, location: str) -> dict[str, DataFrame]:
     """One current row per id of each data table."""
     return {name: quality.latest_rows(rows, schemas.ID_COLUMN[name]) for name, rows in _data(spark, location).items()}

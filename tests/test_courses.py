@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 from itertools import combinations
 
 from cairn import schemas
-from cairn.operators.courses import comorbidity_pairs, condition_resolution_time
+from cairn.operators.courses import comorbidity_pairs, condition_resolution_time, reading_trends
 
 CLOCK = dt.date(2024, 2, 1)
 
@@ -63,3 +63,23 @@ def test_pairs_match_a_count_of_every_patient(spark):
     assert {tuple(r)[:5] for r in found} == {(a, b, n, alone[a], alone[b]) for (a, b), n in pairs.items()}
     assert all(abs(r.lift - r.patients_both * len(codes) / (r.patients_a * r.patients_b)) < 1e-12 for r in found)
     assert comorbidity_pairs(spark.createDataFrame([], schemas.CONDITIONS)).count() == 0
+
+
+def test_trends_match_a_line_through_the_readings(spark):
+    draw, rows = random.Random(4), []
+    for n in range(200):
+        at = draw.choice([None, dt.datetime(2023, draw.randrange(1, 13), 1, draw.randrange(24)), dt.datetime(2024, 3, 1)])
+        rows.append((f"o{n}", draw.choice(["p", "urn:uuid:p", "q"]), draw.choice(["x", "y", None]), None, None, draw.choice([1.5, 2.0, 9.0, None, float("nan"), float("inf")]),
+                     draw.choice(["u", None]), None, at, "r", dt.datetime(2024, 1, 1)))
+    groups = defaultdict(list)
+    for r in rows:
+        if r[2] and r[8] and r[8].date() <= CLOCK and r[5] in (1.5, 2.0, 9.0):
+            groups[r[1].removeprefix("urn:uuid:"), r[2], r[6]].append(((r[8] - dt.datetime(2024, 2, 1)).total_seconds() / 86400 / 365.25, r[5]))
+    wanted = {}
+    for key, own in groups.items():
+        x, y = (sum(v) / len(own) for v in zip(*own))
+        if len({at for at, _ in own}) > 1:
+            wanted[key] = (len(own), sum((a - x) * (b - y) for a, b in own) / sum((a - x) ** 2 for a, _ in own))
+    older = [(*r[:5], 77.0, *r[6:10], dt.datetime(2023, 1, 1)) for r in rows]
+    found = {tuple(r)[:3]: (r.readings, r.change_per_year) for r in reading_trends(spark.createDataFrame(rows + older, schemas.OBSERVATIONS)).collect()}
+    assert found.keys() == wanted.keys() and all(found[k][0] == n and abs(found[k][1] - slope) < 1e-6 for k, (n, slope) in wanted.items())

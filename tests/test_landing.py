@@ -27,6 +27,7 @@ def test_one_feeds_violation_leaves_the_others_alone(spark, tmp_path):
     warehouse = Warehouse(spark, root)
     assert sorted(r.patient_id for r in warehouse.read("patients").collect()) == ["p1", "p2", "p3"]
     assert warehouse.read("qc_summary").count() == 3
+    assert [tuple(r)[:1] + tuple(r)[2:] for r in jobs.unloaded_resources(spark, root, str(tmp_path)).collect()] == [("in/b/1.json", 1, 0, 0)]
     runs = warehouse.read("ingest_runs").where("status <> 'running'").collect()
     assert {(r.source_bucket, r.source_prefix) for r in runs} == {("bucket", feed) for feed in found}
 
