@@ -50,6 +50,8 @@ def _handle_batch(wh: Warehouse, run_id: str, prefix: str, batch: DataFrame,
         F.lit(run_id).alias("run_id"), "path", "error", F.col("batch_no").alias(BATCH_COLUMN))
     (rejected.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("run_id", BATCH_COLUMN).parquet(wh.path(REJECTS)))
+    # The tables hold the batch now; a replay stages it again.
+    wh.spark.createDataFrame([], ingest_plan.staged_ddl()).write.mode("overwrite").parquet(staging)
 
 
 def start_stream(spark: SparkSession, landing: str, wh: Warehouse, checkpoint: str,
