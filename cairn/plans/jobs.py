@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn import schemas
-from cairn.operators import analytics, bundle_reports, courses, export, flatten, quality
+from cairn.operators import analytics, bundle_reports, cohorts, courses, export, flatten, quality
 from cairn.operators import runs as ledger
 from cairn.plans import ingest as ingest_plan
 from cairn.session import apply_required_conf, scratch_path
@@ -328,6 +328,23 @@ def reading_trends(spark: SparkSession, location: str, as_of: dt.datetime | str
     return courses.reading_trends(_tables(spark, location).read("observations"), as_of)
 
 
+def condition_incidence(spark: SparkSession, location: str, as_of: dt.datetime | str | None = None) -> DataFrame:
+    d = _data(spark, location)
+    return cohorts.condition_incidence(d["conditions"], d["patients"], as_of)
+
+
+def matched_controls(spark: SparkSession, location: str, code: str | None = None, controls_per_case: int = 2) -> DataFrame:
+    d = _data(spark, location)
+    return cohorts.matched_controls(d["patients"], d["conditions"], code, controls_per_case)
+
+
+def patient_history(spark: SparkSession, location: str, out_dir: str | None = None) -> DataFrame:
+    """Write every version of every patient's record as a table and return it."""
+    history = cohorts.patient_history(_tables(spark, location).read("patients"))
+    history.write.mode("errorifexists").parquet(out := out_dir or scratch_path(spark, "patient_history"))
+    return spark.read.schema(history.schema).parquet(out)
+
+
 def unloaded_resources(spark: SparkSession, location: str, bundles: str | None = None, prefix: str = "") -> DataFrame:
     """Landing files at ``bundles`` (default: ``location``) with resources that the tables at ``location`` lack."""
     ids = [rows.select(F.lit(name).alias("table_name"), F.col(schemas.ID_COLUMN[name]).alias("resource_id")) for name, rows in _data(spark, location).items()]
