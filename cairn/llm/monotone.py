@@ -29,12 +29,11 @@ def encode(values: np.ndarray, first: int, limit: int) -> dict[str, np.ndarray]:
     bits[high + np.arange(n)] = 1
     upper = np.packbits(bits, bitorder="little").view("<u8")
     zeros = np.concatenate(([0], np.cumsum(64 - np.bitwise_count(upper).astype(np.int64))))
-    marks = np.searchsorted(zeros, np.arange(1, zeros[-1] + 1, 64)) - 1
     lows = np.empty((n, low), np.uint8)
     for bit in range(low):
         lows[:, bit] = (relative >> np.uint64(bit)) & _ONE
     packed = np.append(np.packbits(lows.ravel(), bitorder="little"), np.zeros(8, np.uint8))
-    return {"upper": upper, "zeros": zeros.astype("<u4"), "marks": marks.astype("<u4"), "lows": packed,
+    return {"upper": upper, "zeros": zeros.astype("<u4"), "lows": packed,
             "shape": np.array([n, low, first], "<u8")}
 
 
@@ -42,7 +41,7 @@ class Monotone:
     """Search an encoded sequence, for many values at once."""
 
     def __init__(self, parts: dict[str, np.ndarray]):
-        self.upper, self.zeros, self.marks = parts["upper"], parts["zeros"], parts["marks"]
+        self.upper, self.zeros = parts["upper"], parts["zeros"]
         n, low, first = parts["shape"].tolist()
         self.n, self.low, self.first = int(n), int(low), np.uint64(first)
         lows = parts["lows"]
@@ -51,11 +50,7 @@ class Monotone:
 
     def _before(self, step: np.ndarray) -> np.ndarray:
         """How many values have a high part below ``step``: the ones before the step-th zero."""
-        word = self.marks[np.maximum(step - 1, 0) >> 6].astype(np.int64)
-        late = np.flatnonzero(self.zeros[word + 1] < step)
-        while len(late):
-            word[late] += 1
-            late = late[self.zeros[word[late] + 1] < step[late]]
+        word = np.maximum(np.searchsorted(self.zeros, step.astype(self.zeros.dtype)) - 1, 0)
         rest = ~self.upper[word]
         left = (step - self.zeros[word]).astype(np.int64)
         place = np.zeros(len(step), np.int64)
@@ -73,7 +68,7 @@ class Monotone:
         return (self.lows[bit >> 3] >> (bit & 7).astype(np.uint64)) & self.mask
 
     def find(self, values: np.ndarray) -> np.ndarray:
-        """The place of each value, or -1; all must lie in the encoded range."""
+        """The place of each value, or -1; all must lie in the encoded range. Sorted values are found fastest."""
         if not self.n:
             return np.full(len(values), -1)
         relative = values - self.first

@@ -33,8 +33,6 @@ DISCOUNT = 0.75
 #: Characters of training text per file of a level.
 FILE_CHARS = 8_000_000
 BATCH_BYTES = 12_000_000
-#: Places for words that a task has met and that are common enough to keep at hand.
-COMMON = 1 << 16
 #: Shares are stored in two bytes as steps of their logarithm, down to 10 ** -12, and rounded down.
 STEP = 12 / 65535
 COUNTED = "part int, keys binary, counts binary"
@@ -63,13 +61,22 @@ class Level:
             self.files[part] = Monotone(arrays), arrays
         return self.files[part]
 
-    def by_file(self, contexts: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Each file that holds some of the contexts, and where those are."""
-        part = np.searchsorted(self.firsts, contexts, "right") - 1
-        order = np.argsort(part.astype(np.uint16 if len(self.firsts) < 65536 else np.int64), kind="stable")
-        cuts = np.searchsorted(part[order], np.arange(len(self.firsts) + 1))
-        for at in np.flatnonzero(np.diff(cuts)).tolist():
-            yield at, order[cuts[at] : cuts[at + 1]]
+    def by_file(self, contexts: np.ndarray) -> Iterator[tuple[int, slice]]:
+        """Each file that holds some of the sorted contexts, and where those are."""
+        cuts = np.append(np.searchsorted(contexts, self.firsts), len(contexts))
+        for part in np.flatnonzero(np.diff(cuts)).tolist():
+            yield part, slice(cuts[part], cuts[part + 1])
+
+
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct keys, and each key's place among them."""
+    order = np.argsort(keys)
+    ordered = keys[order]
+    new = np.ones(len(keys), bool)
+    new[1:] = ordered[1:] != ordered[:-1]
+    places = np.empty(len(keys), np.int64)
+    places[order] = np.cumsum(new) - 1
+    return ordered[new], places
 
 
 class Trie:
@@ -77,46 +84,39 @@ class Trie:
 
     def __init__(self, tokens: int = 0, words: int = 0, levels: list[Level] | None = None):
         self.tokens, self.words, self.levels = tokens, words, levels or []
-        self.common = None
-
-    def __getstate__(self) -> dict:
-        return self.__dict__ | {"common": None}
 
     def word_ids(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The id of each word, -1 if unknown, and its count."""
-        if self.common is None:
-            self.common = np.zeros((3, COMMON), np.uint64)
-        slot = (hashes & np.uint64(COMMON - 1)).astype(np.int64)
-        known, ids, counts = (side[slot] for side in self.common)
-        ids, counts = ids.astype(np.int64), counts.astype(np.int64)
-        left = np.flatnonzero((known != hashes) | (counts == 0))
-        ids[left], counts[left] = -1, 0
-        for part, some in self.levels[0].by_file(hashes[left]):
+        words, each = _distinct(hashes)
+        ids, counts = np.full(len(words), -1), np.zeros(len(words), np.int64)
+        for part, some in self.levels[0].by_file(words):
             file, arrays = self.levels[0].file(part)
-            some = left[some]
-            place = file.find(hashes[some])
-            some, place = some[place >= 0], place[place >= 0]
-            ids[some] = place + self.levels[0].bases[part]
-            counts[some] = arrays["counts"][place]
-        often = left[counts[left] * (COMMON >> 3) > self.tokens]
-        self.common[:, slot[often]] = hashes[often], ids[often].astype(np.uint64), counts[often].astype(np.uint64)
-        return ids, counts
+            place = file.find(words[some])
+            known = place >= 0
+            ids[some][known] = place[known] + self.levels[0].bases[part]
+            counts[some][known] = arrays["counts"][place[known]]
+        return ids[each], counts[each]
 
     def extend(self, level: int, contexts: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Place, share and rest for words after known contexts, on 0-based ``level``.
 
         The place is -1 and the share 0 where training has not seen the n-gram. The rest is what the context leaves to shorter ones.
+        Each distinct n-gram is looked up once, in the order of the files. An unknown word stands as the vocabulary's size.
         """
-        places, share, rest = np.full(len(ids), -1), np.zeros(len(ids)), np.ones(len(ids))
-        for part, some in self.levels[level].by_file(contexts.astype(np.uint64)):
+        scale = np.uint64(self.words + 1)
+        grams, each = _distinct(contexts.astype(np.uint64) * scale + np.where(ids < 0, self.words, ids).astype(np.uint64))
+        contexts = grams // scale
+        ids = grams - contexts * scale
+        places, share, rest = np.full(len(grams), -1), np.zeros(len(grams)), np.ones(len(grams))
+        for part, some in self.levels[level].by_file(contexts):
             file, arrays = self.levels[level].file(part)
-            rest[some] = arrays["rest"][contexts[some] - int(self.levels[level].firsts[part])] / 65535
-            some = some[ids[some] >= 0]
-            place = file.find(contexts[some].astype(np.uint64) * np.uint64(self.words) + ids[some].astype(np.uint64))
-            known = place >= 0
-            places[some[known]] = place[known] + self.levels[level].bases[part]
-            share[some[known]] = 10 ** (-STEP * arrays["shares"][place[known]])
-        return places, share, rest
+            rest[some] = arrays["rest"][contexts[some] - self.levels[level].firsts[part]] / 65535
+            known = some.start + np.flatnonzero(ids[some] < self.words)
+            place = file.find(contexts[known] * np.uint64(self.words) + ids[known])
+            known, place = known[place >= 0], place[place >= 0]
+            places[known] = place + self.levels[level].bases[part]
+            share[known] = 10 ** (-STEP * arrays["shares"][place])
+        return places[each], share[each], rest[each]
 
     def follow(self, ids: np.ndarray, first: np.ndarray, score: np.ndarray | None = None) -> np.ndarray:
         """Places on the last level of the n-grams that end at each word; ``score`` is mixed with each level's share.
@@ -195,7 +195,7 @@ def _build(trie: Trie, firsts: list[int], limit: int, folder: str):
             scale = trie.words
         else:
             scale = 1
-        save_arrays(f"{folder}/{part}", encode(keys, begin * scale, end * scale) | {"counts": counts.astype("<u4" if trie.levels else "<u8")} | extra)
+        save_arrays(f"{folder}/{part}", encode(keys, begin * scale, end * scale) | {"counts": counts.astype("<u4" if counts.max() < 1 << 32 else "<u8")} | extra)
         places = np.unique(np.linspace(0, len(keys), 65).astype(np.int64))
         sums = np.concatenate(([0], np.cumsum(counts)))[places]
         return pa.Table.from_pylist([{"part": part, "n": len(keys), "total": int(counts.sum()), "places": places.tolist(), "sums": sums.tolist()}],
@@ -237,6 +237,8 @@ def train(documents: DataFrame, order: int = 3, text: str = "text") -> Trie:
             sums += [total + value for value in about[part].sums[1:]]
             total += about[part].total
         limit = bases[-1]
+        if level + 1 < order and limit * (trie.words + 1) >= 1 << 64:
+            raise OverflowError(f"{limit} contexts of {trie.words} words are too many for keys of 64 bits; train on fewer texts or with a lower order")
         firsts = np.unique(np.interp(np.arange(parts) * total / parts, sums, places).astype(np.int64)).tolist()
         parts = len(firsts)
         if not limit:
@@ -257,7 +259,7 @@ def score_texts(documents: DataFrame, trie: Trie, text: str = "text", into: str
 
     def score(texts: pa.Array) -> pa.Array:
         out = []
-        for part in slices(texts):
+        for part in slices(texts, BATCH_BYTES):
             hashes, offsets = _texts(part)
             ids, counts = trie.word_ids(hashes) if trie.levels else (np.full(len(hashes), -1), np.zeros(len(hashes)))
             base = (counts + 0.5) / (trie.tokens + 0.5 * (trie.words + 1))
