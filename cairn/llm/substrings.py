@@ -1,11 +1,12 @@
 """Remove passages that occur more than once in a corpus.
 
-Every word of a document begins a suffix. Two suffixes share an inner node of
-the corpus's suffix tree at depth ``length`` exactly if their first ``length``
-words are equal, so the tree is only needed down to that depth. Suffixes are
-dealt into groups by a hash of that prefix; a task sorts its group, and equal
-neighbours are the leaves below one deep node. Overlapping prefixes of a
-document then merge into its longest repeated spans.
+Every word of a document begins a suffix. The suffix tree of the corpus is cut
+into subtrees by prefixes of varying length: one word where few suffixes begin
+with it, and more words until a prefix has few enough. A group of subtrees fits
+in a task's memory. Within a group, suffixes below the same inner node at depth
+``length`` begin with the same words; such a node with more than one leaf is a
+repeat. Leaves that follow each other in a document are parts of one longer
+repeat and are merged into maximal spans.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from cairn.llm.words import covered, hash_runs, hash_words, run_starts, slices
 
 #: Characters of text whose suffixes make up one group (about a sixth as many suffixes of ten bytes).
 GROUP_CHARS = 8_000_000
+#: A prefix with more suffixes than this is made longer, so that no subtree fills a group.
+MOST_SUFFIXES = 500_000
 #: Texts of so many bytes are hashed together. A prefix found twice there is sent on once.
 BATCH_BYTES = 16_000_000
 _SENT = pa.schema([("dealt", pa.int32()), ("batch", pa.string()), ("prefixes", pa.binary()), ("places", pa.binary()),
@@ -40,8 +43,55 @@ def _unpack(data: bytes) -> np.ndarray:
     return np.cumsum(np.frombuffer(data, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel().astype(np.int64))
 
 
-def _deal(length: int, groups: int):
-    """Send each suffix's prefix hash to its group; one more row says where the batch's texts begin."""
+def _among(values: np.ndarray, some: np.ndarray) -> np.ndarray:
+    """Which values are among ``some``, which are sorted."""
+    return some[np.minimum(np.searchsorted(some, values), len(some) - 1)] == values if len(some) else np.zeros(len(values), bool)
+
+
+def _depths(length: int) -> list[int]:
+    """Lengths that a prefix may have: 1, 2, 4 and so on up to ``length`` words."""
+    return [1 << n for n in range((length - 1).bit_length())] + [length]
+
+
+def _subtrees(hashes: np.ndarray, places: np.ndarray, length: int, frequent: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each suffix's shortest prefix that is not known to be frequent, and which suffixes needed the longest one."""
+    prefixes, longest = hash_runs(hashes, 1)[places], np.arange(len(places))
+    for depth, known in zip(_depths(length)[1:], frequent):
+        longest = longest[_among(prefixes[longest], known)]
+        prefixes[longest] = hash_runs(hashes, depth)[places[longest]]
+    return prefixes, longest
+
+
+def _survey(length: int, frequent: list[np.ndarray]):
+    """Count suffixes by the prefix that follows the known frequent ones."""
+    def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in slices(batch["text"], BATCH_BYTES):
+                words = hash_words(texts, lower=False)
+                prefixes, longest = _subtrees(words.hashes, np.flatnonzero(run_starts(words.offsets, length, len(words.hashes))), length, frequent)
+                found, counts = np.unique(prefixes[longest], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], ["prefix", "n"])
+    return survey
+
+
+def frequent_prefixes(rows: DataFrame, length: int) -> list[np.ndarray]:
+    """For each prefix length that needs it, the hashes of the prefixes with too many suffixes for one subtree.
+
+    Each pass counts only suffixes that begin with a frequent shorter prefix.
+    All suffixes are counted, and ``MOST_SUFFIXES`` bounds how many prefixes can be frequent: a few for each group.
+    """
+    frequent: list[np.ndarray] = []
+    for _ in _depths(length)[1:]:
+        counts = rows.select("text").mapInArrow(_survey(length, frequent), "prefix bigint, n bigint").groupBy("prefix").agg(F.sum("n").alias("n"))
+        found = [row.prefix for row in counts.where(F.col("n") > MOST_SUFFIXES).select("prefix").collect()]
+        if not found:
+            break
+        frequent.append(np.sort(np.array(found, np.int64).view(np.uint64)))
+    return frequent
+
+
+def _deal(length: int, groups: int, frequent: list[np.ndarray]):
+    """Send each suffix to the group of its subtree, with the hash of its first ``length`` words; one more row says where the batch's texts begin."""
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, number = TaskContext.get().partitionId(), 0
         for batch in batches:
@@ -62,7 +112,8 @@ def _deal(length: int, groups: int):
                          "ids": batch["id"].slice(at, len(texts)).to_pylist(), "texts": batch["hash"].slice(at, len(texts)).to_pylist(),
                          "offsets": words.offsets.tolist()}]
                 places, prefixes = places[once], prefixes[once]
-                group = ((prefixes >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)).astype(np.int64)
+                subtrees, _ = _subtrees(words.hashes, places, length, frequent)
+                group = ((subtrees >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)).astype(np.int64)
                 order = np.argsort(group, kind="stable")
                 cuts = np.searchsorted(group[order], np.arange(groups + 1))
                 for g in np.flatnonzero(np.diff(cuts)).tolist():
@@ -74,7 +125,7 @@ def _deal(length: int, groups: int):
 
 
 def _repeated(group: pa.Table) -> pa.Table:
-    """Keep the places whose prefix more than one batch of the group has."""
+    """Keep the leaves of inner nodes at the full depth: places whose first words more than one batch of the group has."""
     out, parts = [], []
     for row in group.to_pylist():
         if row["prefixes"] is None:
@@ -86,7 +137,7 @@ def _repeated(group: pa.Table) -> pa.Table:
         twice = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
         if len(twice):
             for row, own in parts:
-                found = twice[np.minimum(np.searchsorted(twice, own), len(twice) - 1)] == own
+                found = _among(own, twice)
                 if found.any():
                     out.append(row | {"prefixes": b"", "places": _pack(_unpack(row["places"])[found])})
     return pa.Table.from_pylist(out, schema=_SENT)
@@ -113,13 +164,13 @@ def _spans(length: int):
 def repeated_spans(documents: DataFrame, length: int = 35, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Spans of words covered by a run of ``length`` words that occurs elsewhere in the corpus.
 
-    One row (``id``, ``hash`` of the text, ``spans``) for each distinct document
-    that has any. Prefix hashes have 64 bits. ``documents`` should be a stored
-    table, so that a task run again reads the same rows in the same order.
+    One row (``id`` and ``hash``, the hashes of key and text, and ``spans``) for each
+    distinct document that has any. Hashes have 64 bits. ``documents`` should be a
+    stored table, so that a task run again reads the same rows in the same order.
     """
-    rows = documents.select(F.col(key).cast("bigint").alias("id"), F.xxhash64(text).alias("hash"), F.col(text).alias("text"))
+    rows = documents.select(F.xxhash64(key).alias("id"), F.xxhash64(text).alias("hash"), F.col(text).alias("text"))
     groups = max(32, ceil((documents.agg(F.sum(F.length(text))).first()[0] or 0) / GROUP_CHARS))
-    sent = rows.mapInArrow(_deal(length, groups), SENT)
+    sent = rows.mapInArrow(_deal(length, groups, frequent_prefixes(rows, length)), SENT)
     found = sent.groupBy("dealt").applyInArrow(_repeated, SENT)
     return found.groupBy("batch").applyInArrow(_spans(length), f"id bigint, hash bigint, spans {SPANS}").dropDuplicates(["id", "hash"])
 
@@ -142,14 +193,13 @@ def remove_repeats(documents: DataFrame, length: int = 35, key: str = "doc_id",
 
     Words are parted by ASCII white space and compared as they are. Every copy of
     a repeated passage goes, the first included. A null or wordless text has no
-    words. Repeated rows count as copies of each other. Null keys are allowed. An
-    existing column ``into`` is replaced.
+    words. Repeated rows count as copies of each other. Keys may have any type and be
+    null. An existing column ``into`` is replaced.
     """
-    spans = repeated_spans(documents, length, key, text).withColumnsRenamed({"id": "_id", "hash": "_hash", "spans": "_spans"})
-    same = documents[key].cast("bigint").eqNullSafe(F.col("_id")) & (F.xxhash64(documents[text]) == F.col("_hash"))
-    joined = documents.join(spans, same, "left")
-    return joined.withColumn(into, F.arrow_udf(_cut, "struct<n_words:bigint,n_removed:bigint,text:string>")(documents[text], "_spans")).drop(
-        "_id", "_hash", "_spans")
+    spans = repeated_spans(documents, length, key, text)
+    rows = documents.drop(into).select(F.struct("*").alias("row"), F.xxhash64(key).alias("id"), F.xxhash64(text).alias("hash"))
+    cut = F.arrow_udf(_cut, "struct<n_words:bigint,n_removed:bigint,text:string>")
+    return rows.join(spans, ["id", "hash"], "left").select("row", cut(F.col("row")[text], "spans").alias("rest")).select("row.*", F.col("rest").alias(into))
 
 
 def repeats_report(spark: SparkSession, tables: str) -> DataFrame:
