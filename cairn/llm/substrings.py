@@ -20,12 +20,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.llm.words import covered, hash_runs, hash_words, run_starts, slices
+from cairn.llm.words import covered, hash_runs, hash_words, mix, run_starts, slices
 
 #: Characters of text whose suffixes make up one group (about a sixth as many suffixes of ten bytes).
 GROUP_CHARS = 8_000_000
 #: A prefix with more suffixes than this is made longer, so that no subtree fills a group.
 MOST_SUFFIXES = 500_000
+#: Prefixes are counted in classes of their hashes, so many for each group.
+CLASSES = 64
 #: Texts of so many bytes are hashed together. A prefix found twice there is sent on once.
 BATCH_BYTES = 16_000_000
 _SENT = pa.schema([("dealt", pa.int32()), ("batch", pa.string()), ("prefixes", pa.binary()), ("places", pa.binary()),
@@ -48,45 +50,52 @@ def _among(values: np.ndarray, some: np.ndarray) -> np.ndarray:
     return some[np.minimum(np.searchsorted(some, values), len(some) - 1)] == values if len(some) else np.zeros(len(values), bool)
 
 
+def _spread(hashes: np.ndarray, n: int) -> np.ndarray:
+    """A number below ``n`` for each hash."""
+    return ((hashes >> np.uint64(32)) * np.uint64(n) >> np.uint64(32)).astype(np.int64)
+
+
 def _depths(length: int) -> list[int]:
     """Lengths that a prefix may have: 1, 2, 4 and so on up to ``length`` words."""
     return [1 << n for n in range((length - 1).bit_length())] + [length]
 
 
-def _subtrees(hashes: np.ndarray, places: np.ndarray, length: int, frequent: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+def _subtrees(hashes: np.ndarray, places: np.ndarray, length: int, classes: int, frequent: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """The hash of each suffix's shortest prefix that is not known to be frequent, and which suffixes needed the longest one."""
     prefixes, longest = hash_runs(hashes, 1)[places], np.arange(len(places))
     for depth, known in zip(_depths(length)[1:], frequent):
-        longest = longest[_among(prefixes[longest], known)]
+        longest = longest[_among(_spread(prefixes[longest], classes), known)]
         prefixes[longest] = hash_runs(hashes, depth)[places[longest]]
     return prefixes, longest
 
 
-def _survey(length: int, frequent: list[np.ndarray]):
-    """Count suffixes by the prefix that follows the known frequent ones."""
+def _survey(length: int, classes: int, frequent: list[np.ndarray]):
+    """Count suffixes by the class of the prefix that follows the known frequent ones."""
     def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in slices(batch["text"], BATCH_BYTES):
                 words = hash_words(texts, lower=False)
-                prefixes, longest = _subtrees(words.hashes, np.flatnonzero(run_starts(words.offsets, length, len(words.hashes))), length, frequent)
-                found, counts = np.unique(prefixes[longest], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], ["prefix", "n"])
+                places = np.flatnonzero(run_starts(words.offsets, length, len(words.hashes)))
+                prefixes, longest = _subtrees(words.hashes, places, length, classes, frequent)
+                found, counts = np.unique(_spread(prefixes[longest], classes), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts)], ["class", "n"])
     return survey
 
 
-def frequent_prefixes(rows: DataFrame, length: int) -> list[np.ndarray]:
-    """For each prefix length that needs it, the hashes of the prefixes with too many suffixes for one subtree.
+def frequent_prefixes(rows: DataFrame, length: int, classes: int) -> list[np.ndarray]:
+    """For each prefix length that needs it, the classes of prefixes with too many suffixes for one subtree.
 
-    Each pass counts only suffixes that begin with a frequent shorter prefix.
-    All suffixes are counted, and ``MOST_SUFFIXES`` bounds how many prefixes can be frequent: a few for each group.
+    Each pass counts only suffixes whose shorter prefix is frequent, but all of
+    those. A rare prefix in the class of a frequent one is made longer with it, which
+    changes no result. ``MOST_SUFFIXES`` bounds how many classes can be frequent: a few for each group.
     """
     frequent: list[np.ndarray] = []
     for _ in _depths(length)[1:]:
-        counts = rows.select("text").mapInArrow(_survey(length, frequent), "prefix bigint, n bigint").groupBy("prefix").agg(F.sum("n").alias("n"))
-        found = [row.prefix for row in counts.where(F.col("n") > MOST_SUFFIXES).select("prefix").collect()]
+        counts = rows.select("text").mapInArrow(_survey(length, classes, frequent), "class bigint, n bigint").groupBy("class").agg(F.sum("n").alias("n"))
+        found = [row["class"] for row in counts.where(F.col("n") > MOST_SUFFIXES).select("class").collect()]
         if not found:
             break
-        frequent.append(np.sort(np.array(found, np.int64).view(np.uint64)))
+        frequent.append(np.sort(np.array(found)))
     return frequent
 
 
@@ -112,8 +121,7 @@ def _deal(length: int, groups: int, frequent: list[np.ndarray]):
                          "ids": batch["id"].slice(at, len(texts)).to_pylist(), "texts": batch["hash"].slice(at, len(texts)).to_pylist(),
                          "offsets": words.offsets.tolist()}]
                 places, prefixes = places[once], prefixes[once]
-                subtrees, _ = _subtrees(words.hashes, places, length, frequent)
-                group = ((subtrees >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)).astype(np.int64)
+                group = _spread(mix(_subtrees(words.hashes, places, length, groups * CLASSES, frequent)[0]), groups)
                 order = np.argsort(group, kind="stable")
                 cuts = np.searchsorted(group[order], np.arange(groups + 1))
                 for g in np.flatnonzero(np.diff(cuts)).tolist():
@@ -170,7 +178,7 @@ def repeated_spans(documents: DataFrame, length: int = 35, key: str = "doc_id",
     """
     rows = documents.select(F.xxhash64(key).alias("id"), F.xxhash64(text).alias("hash"), F.col(text).alias("text"))
     groups = max(32, ceil((documents.agg(F.sum(F.length(text))).first()[0] or 0) / GROUP_CHARS))
-    sent = rows.mapInArrow(_deal(length, groups, frequent_prefixes(rows, length)), SENT)
+    sent = rows.mapInArrow(_deal(length, groups, frequent_prefixes(rows, length, groups * CLASSES)), SENT)
     found = sent.groupBy("dealt").applyInArrow(_repeated, SENT)
     return found.groupBy("batch").applyInArrow(_spans(length), f"id bigint, hash bigint, spans {SPANS}").dropDuplicates(["id", "hash"])
 

@@ -40,7 +40,7 @@ def test_empty_table(spark):
 def test_frequent_prefixes_grow_until_few_suffixes_share_them(spark, monkeypatch):
     monkeypatch.setattr(substrings, "MOST_SUFFIXES", 5)
     texts = [(f"a b {n} x y z",) for n in range(9)] + [("c d e f g h",)] * 9
-    found = substrings.frequent_prefixes(spark.createDataFrame(texts, "text string"), 5)
+    found = substrings.frequent_prefixes(spark.createDataFrame(texts, "text string"), 5, 1 << 20)
     # a, b, c, d; then "a b", "c d", "d e"; then "c d e f" and "d e f g"
     assert [len(prefixes) for prefixes in found] == [4, 3, 2]
 
