@@ -26,8 +26,8 @@ from cairn.llm.words import covered, hash_runs, hash_words, mix, run_starts, sli
 GROUP_CHARS = 8_000_000
 #: A prefix with more suffixes than this is made longer, so that no subtree fills a group.
 MOST_SUFFIXES = 500_000
-#: Prefixes are counted in classes of their hashes, so many for each group.
-CLASSES = 64
+#: Prefixes are counted in so many classes of their hashes. In a corpus where every class is frequent, all prefixes grow to the full length.
+CLASSES = 1 << 16
 #: Texts of so many bytes are hashed together. A prefix found twice there is sent on once.
 BATCH_BYTES = 16_000_000
 _SENT = pa.schema([("dealt", pa.int32()), ("batch", pa.string()), ("prefixes", pa.binary()), ("places", pa.binary()),
@@ -60,29 +60,31 @@ def _depths(length: int) -> list[int]:
     return [1 << n for n in range((length - 1).bit_length())] + [length]
 
 
-def _subtrees(hashes: np.ndarray, places: np.ndarray, length: int, classes: int, frequent: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+def _subtrees(hashes: np.ndarray, places: np.ndarray, length: int, frequent: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """The hash of each suffix's shortest prefix that is not known to be frequent, and which suffixes needed the longest one."""
     prefixes, longest = hash_runs(hashes, 1)[places], np.arange(len(places))
     for depth, known in zip(_depths(length)[1:], frequent):
-        longest = longest[_among(_spread(prefixes[longest], classes), known)]
+        longest = longest[_among(_spread(prefixes[longest], CLASSES), known)]
         prefixes[longest] = hash_runs(hashes, depth)[places[longest]]
     return prefixes, longest
 
 
-def _survey(length: int, classes: int, frequent: list[np.ndarray]):
+def _survey(length: int, frequent: list[np.ndarray]):
     """Count suffixes by the class of the prefix that follows the known frequent ones."""
     def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(CLASSES, np.int64)
         for batch in batches:
             for texts in slices(batch["text"], BATCH_BYTES):
                 words = hash_words(texts, lower=False)
                 places = np.flatnonzero(run_starts(words.offsets, length, len(words.hashes)))
-                prefixes, longest = _subtrees(words.hashes, places, length, classes, frequent)
-                found, counts = np.unique(_spread(prefixes[longest], classes), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts)], ["class", "n"])
+                prefixes, longest = _subtrees(words.hashes, places, length, frequent)
+                counts += np.bincount(_spread(prefixes[longest], CLASSES), minlength=CLASSES)
+        found = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], ["class", "n"])
     return survey
 
 
-def frequent_prefixes(rows: DataFrame, length: int, classes: int) -> list[np.ndarray]:
+def frequent_prefixes(rows: DataFrame, length: int) -> list[np.ndarray]:
     """For each prefix length that needs it, the classes of prefixes with too many suffixes for one subtree.
 
     Each pass counts only suffixes whose shorter prefix is frequent, but all of
@@ -91,7 +93,7 @@ def frequent_prefixes(rows: DataFrame, length: int, classes: int) -> list[np.nda
     """
     frequent: list[np.ndarray] = []
     for _ in _depths(length)[1:]:
-        counts = rows.select("text").mapInArrow(_survey(length, classes, frequent), "class bigint, n bigint").groupBy("class").agg(F.sum("n").alias("n"))
+        counts = rows.select("text").mapInArrow(_survey(length, frequent), "class bigint, n bigint").groupBy("class").agg(F.sum("n").alias("n"))
         found = [row["class"] for row in counts.where(F.col("n") > MOST_SUFFIXES).select("class").collect()]
         if not found:
             break
@@ -121,7 +123,7 @@ def _deal(length: int, groups: int, frequent: list[np.ndarray]):
                          "ids": batch["id"].slice(at, len(texts)).to_pylist(), "texts": batch["hash"].slice(at, len(texts)).to_pylist(),
                          "offsets": words.offsets.tolist()}]
                 places, prefixes = places[once], prefixes[once]
-                group = _spread(mix(_subtrees(words.hashes, places, length, groups * CLASSES, frequent)[0]), groups)
+                group = _spread(mix(_subtrees(words.hashes, places, length, frequent)[0]), groups)
                 order = np.argsort(group, kind="stable")
                 cuts = np.searchsorted(group[order], np.arange(groups + 1))
                 for g in np.flatnonzero(np.diff(cuts)).tolist():
@@ -178,7 +180,7 @@ def repeated_spans(documents: DataFrame, length: int = 35, key: str = "doc_id",
     """
     rows = documents.select(F.xxhash64(key).alias("id"), F.xxhash64(text).alias("hash"), F.col(text).alias("text"))
     groups = max(32, ceil((documents.agg(F.sum(F.length(text))).first()[0] or 0) / GROUP_CHARS))
-    sent = rows.mapInArrow(_deal(length, groups, frequent_prefixes(rows, length, groups * CLASSES)), SENT)
+    sent = rows.mapInArrow(_deal(length, groups, frequent_prefixes(rows, length)), SENT)
     found = sent.groupBy("dealt").applyInArrow(_repeated, SENT)
     return found.groupBy("batch").applyInArrow(_spans(length), f"id bigint, hash bigint, spans {SPANS}").dropDuplicates(["id", "hash"])
 
