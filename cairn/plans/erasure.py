@@ -77,6 +77,8 @@ def erase_patients(spark: SparkSession, warehouse: str, landing: str, patient_id
         before = wh.read(table).count()
         if path_exists(spark, wh.path(table)):
             _remove(spark, wh.path(table), wh.stored_schema(table), ["run_id", BATCH_COLUMN], schemas.ID_COLUMN[table], F.col("patient_id").isin(names))
+        if path_exists(spark, wh.merged_path(table)):
+            _remove(spark, wh.merged_path(table), wh.merged_schema(table), ["part"], schemas.ID_COLUMN[table], F.col("patient_id").isin(names))
         rows.append((table, before - (left := wh.read(table).count()), left))
     # A run that stopped half-way would bring back what it has staged.
     runs = ledger.current_state(wh.read("ingest_runs")).where("status <> 'success'").select("run_id").collect()

@@ -20,6 +20,11 @@ Spark resolves while planning, so those files are never opened. The engine
 deletes no folders itself; reclaiming the space of rolled-back partitions is
 left to the storage's own lifecycle rules.
 
+Compaction copies the rows of small partitions into large files of a folder
+beside the table, where ``run_id`` and ``load_batch`` are ordinary columns. One
+file in ``merged_files`` then names the copies to read and the partitions that
+they stand for, so readers switch from one to the other at once.
+
 The ledger (``ingest_runs``), ``qc_summary`` and the run bookkeeping tables
 are small append-only tables.
 """
@@ -27,9 +32,9 @@ are small append-only tables.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from cairn import schemas
 
@@ -43,6 +48,10 @@ VISIBLE_DDL = f"table_name string, run_id string, {BATCH_COLUMN} int, published_
 ROLLBACKS = "rolled_back_runs"
 ROLLBACK_DDL = "table_name string, run_id string, rolled_back_at timestamp"
 
+# What reads take from merged files: per table and version, the parts to read and the batches that they replace.
+MERGED = "merged_files"
+MERGED_DDL = f"table_name string, version bigint, part string, run_id string, {BATCH_COLUMN} int"
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` exists; resolving a read checks it without reading any data."""
@@ -94,32 +103,72 @@ class Warehouse:
 
     def read_batches(self, table: str) -> DataFrame:
         """A table as stored; data tables keep their ``load_batch`` column."""
-        empty = self.spark.createDataFrame([], self.stored_schema(table))
-        if table in schemas.DATA_TABLES:
-            if not self.exists(VISIBLE):
-                return empty
-            try:
-                df = self._stored(table)
-            except AnalysisException as exc:
-                if exc.getCondition() == "PATH_NOT_FOUND":
-                    return empty
-                raise
-        elif not self.exists(table):
-            return empty
-        else:
-            df = self._stored(table)
         if table in schemas.DATA_TABLES:
-            df = df.filter(F.col(schemas.ID_COLUMN[table]).isNotNull())  # a partition emptied by an erasure keeps one such row
-            gone = self.rolled_back(table)
+            return self.read_pieces(table, *self.pieces(table))
+        if not self.exists(table):
+            return self.spark.createDataFrame([], self.stored_schema(table))
+        return self._stored(table)
+
+    def pieces(self, table: str) -> tuple[DataFrame, DataFrame | None]:
+        """What a data table consists of now: its (run_id, load_batch) partitions and its merged parts, if any."""
+        merged = self.merged(table)  # one listing for both, so that no row is seen twice or missed
+        if merged is None:
+            return self.published(table), None
+        replaced = merged.where("part IS NULL").select("run_id", BATCH_COLUMN)
+        return self.published(table).join(replaced, ["run_id", BATCH_COLUMN], "left_anti"), merged.where("part IS NOT NULL").select("part")
+
+    def read_pieces(self, table: str, batches: DataFrame, parts: DataFrame | None, *more: Column) -> DataFrame:
+        """Rows of some partitions and merged parts of a data table, with ``more`` columns of their files."""
+        gone, columns = self.rolled_back(table), self.stored_schema(table).fieldNames()
+
+        def rows(stored: DataFrame, chosen: DataFrame) -> DataFrame:
+            stored = stored.filter(F.col(schemas.ID_COLUMN[table]).isNotNull())  # a partition emptied by an erasure keeps one such row
             if gone:
-                df = df.filter(~F.col("run_id").isin(*gone))
-            df = df.join(self.published(table), ["run_id", BATCH_COLUMN], "left_semi")
-        return df
+                stored = stored.filter(~F.col("run_id").isin(*gone))
+            return stored.select("*", *more).join(chosen, chosen.columns, "left_semi")
+
+        try:
+            out = rows(self._stored(table), batches)
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
+            out = self.spark.createDataFrame([], self.stored_schema(table))
+        if parts is not None:
+            out = out.unionByName(rows(self._merged_rows(table), parts), allowMissingColumns=True)
+        return out if more else out.select(*columns)
 
     def _stored(self, table: str) -> DataFrame:
         return (self.spark.read.schema(self.stored_schema(table))
                 .option("basePath", self.path(table)).parquet(self.path(table)))
 
+    def merged_path(self, table: str) -> str:
+        return f"{self.path(table)}_merged"
+
+    def merged_schema(self, table: str) -> StructType:
+        return StructType(list(self.stored_schema(table).fields) + [StructField("part", StringType())])
+
+    def _merged_rows(self, table: str) -> DataFrame:
+        if not path_exists(self.spark, self.merged_path(table)):
+            return self.spark.createDataFrame([], self.merged_schema(table))
+        return self.spark.read.schema(self.merged_schema(table)).parquet(self.merged_path(table))
+
+    def merged(self, table: str) -> DataFrame | None:
+        """The newest state of a table's merged files; None if it has none."""
+        if not self.exists(MERGED):
+            return None
+        log = self.spark.read.schema(MERGED_DDL).parquet(self.path(MERGED)).where(F.col("table_name") == table)
+        version = log.agg(F.max("version")).first()[0]
+        return None if version is None else log.where(F.col("version") == version)
+
+    def set_merged(self, table: str, parts: DataFrame, replaced: DataFrame) -> None:
+        """Make reads take ``parts`` instead of the ``replaced`` partitions, by adding a single file."""
+        before = self.merged(table)
+        version = 1 if before is None else before.first().version + 1
+        state = parts.select("part").unionByName(replaced.select("run_id", BATCH_COLUMN), allowMissingColumns=True)
+        mark = self.spark.createDataFrame([("",)], "part string")  # a state without parts and batches is one as well
+        (state.unionByName(mark, allowMissingColumns=True).select(F.lit(table).alias("table_name"), F.lit(version).cast("bigint").alias("version"), "part", "run_id", BATCH_COLUMN)
+         .coalesce(1).write.mode("append").parquet(self.path(MERGED)))
+
     def next_batch(self, table: str) -> int:
         """A batch number above all that a data table holds, published or not."""
         if not path_exists(self.spark, self.path(table)):
@@ -175,6 +224,8 @@ class Warehouse:
     def replace(self, table: str, df: DataFrame) -> None:
         """Replace a whole table with ``df`` (a fresh table when it did not exist)."""
         if table in schemas.DATA_TABLES:
+            if self.merged(table) is not None:  # back to the partitions, which hold the same rows
+                self.set_merged(table, self.spark.createDataFrame([], "part string"), self.published(table).limit(0))
             cols = schemas.columns(table) + [BATCH_COLUMN]
             (df.select(*cols).hint("rebalance", "run_id", BATCH_COLUMN).write.mode("overwrite")
              .partitionBy("run_id", BATCH_COLUMN).parquet(self.path(table)))
