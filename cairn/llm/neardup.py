@@ -31,8 +31,8 @@ SHINGLE = 5
 BANDS, ROWS = 24, 5
 #: Signature values compared before each look at the posterior.
 BATCH = 24
-#: Members of a group that are compared with the strangers in its buckets at a time.
-CELL = 500
+#: Members and strangers of a group are dealt into blocks of about this size; a cell compares two blocks.
+BLOCK = 1000
 _FACTORS = mix(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 SKETCH = "struct<n:bigint,node:bigint,bands:array<bigint>,signature:binary>"
 
@@ -128,29 +128,31 @@ def _similar(percent: int):
 
 
 def _across(fewest: list[int], percent: int | None):
-    """Compare strangers with the other groups in each cell of a home group.
+    """Compare the strangers of a block with another block, in each cell of a home group.
+
+    Blocks of settled members count from 0 up and blocks of strangers from -1 down. A
+    cell holds the block ``other`` of strangers and a block ``one`` of either kind; the
+    strangers of one block are compared among themselves where ``one`` is 0.
 
     Without ``percent``, return the rows of members that stay candidates by their
     signatures. With it, look at the full sets of those, and return one link for
     each stranger and other group that it is similar enough to.
     """
-    names = ["home", "cell", "own", "node", "root"]
+    names = ["home", "one", "other", "own", "node", "root"]
     kind = pa.schema([(name, pa.int64()) for name in (names if percent is None else ["a", "b"])])
 
     def across(cells: pa.Table) -> pa.Table:
-        # Every cell, and both passes, must see strangers in the same order.
-        cells = cells.sort_by([("home", "ascending"), ("cell", "ascending"), ("node", "ascending")])
-        home, cell, own, node, root = (cells[name].to_numpy() for name in names)
+        cells = cells.sort_by([(name, "ascending") for name in ("home", "one", "other", "node")])
+        home, one, other, own, node, root = (cells[name].to_numpy() for name in names)
         signature = _signatures(cells["signature"].combine_chunks())
         sets = None if percent is None else [np.frombuffer(value.as_buffer(), np.uint64) for value in cells["set"]]
-        cuts = np.flatnonzero(np.concatenate(([True], (home[1:] != home[:-1]) | (cell[1:] != cell[:-1]), [True])))
+        new = (home[1:] != home[:-1]) | (one[1:] != one[:-1]) | (other[1:] != other[:-1])
+        cuts = np.flatnonzero(np.concatenate(([True], new, [True])))
         good, links = np.zeros(len(node), bool), []
         for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
-            settled = root[a:b] == home[a:b]
-            for i in (a + np.flatnonzero(~settled)).tolist():
-                # Strangers are in every cell; each pair of them is compared in the first one's own.
-                others = settled | ((own[i] == cell[i]) & (np.arange(a, b) > i) & (root[a:b] != root[i]))
-                others = a + np.flatnonzero(others)
+            for i in (a + np.flatnonzero(own[a:b] == other[a])).tolist():
+                others = (own[a:b] != own[i]) | ((one[a] == 0) & (np.arange(a, b) > i))
+                others = a + np.flatnonzero(others & (root[a:b] != root[i]))
                 others = others[survivors(np.broadcast_to(signature[i], (len(others), BANDS * ROWS)), signature[others], fewest)]
                 if not len(others):
                     continue
@@ -213,13 +215,17 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8, miss: float =
     members = _stored(root_of(root_of(crowded.where("members > 2"), "node", "root"), "drawn", "home"), "members")
     mixed = members.groupBy("key").agg(F.max(F.col("root") != F.col("home")).alias("mixed")).where("mixed").select("key")
     rest = members.join(mixed, "key").select("home", "node", "root").distinct()
-    sizes = rest.where("root = home").groupBy("home").agg(F.ceil(F.count("*") / CELL).alias("cells"))
-    rest = rest.join(sizes, "home").withColumn("own", F.pmod(F.xxhash64("node"), F.col("cells")))
-    rest = _stored(rest.withColumn("cell", F.explode(F.when(F.col("root") == F.col("home"), F.array("own")).otherwise(
-        F.sequence(F.lit(0).cast("bigint"), F.col("cells") - 1)))).drop("cells"), "cells")
-    task = F.pmod(F.xxhash64("home", "cell"), F.lit(max(32, ceil(rest.count() / 20_000))))
+    settled = F.col("root") == F.col("home")
+    sizes = rest.groupBy("home").agg(F.ceil(F.count_if(settled) / BLOCK).alias("settled"), F.ceil(F.count_if(~settled) / BLOCK).alias("strangers"))
+    block = F.when(settled, F.pmod(F.xxhash64("node"), F.col("settled"))).otherwise(-1 - F.pmod(F.xxhash64("node"), F.col("strangers")))
+    strangers = F.sequence(-F.col("strangers"), F.lit(-1).cast("bigint"))
+    # A settled member meets every block of strangers, and a stranger every other block.
+    met = F.when(settled, strangers).otherwise(F.concat(F.sequence(F.lit(0).cast("bigint"), F.col("settled") - 1), F.array_remove(strangers, F.col("own"))))
+    rest = rest.join(sizes, "home").withColumn("own", block).withColumn("met", F.explode(met))
+    rest = _stored(rest.select("home", F.greatest("own", "met").alias("one"), F.least("own", "met").alias("other"), "own", "node", "root"), "cells")
+    task = F.pmod(F.xxhash64("home", "one", "other"), F.lit(max(32, ceil(rest.count() / 20_000))))
     rest = _stored(rest.join(signatures, "node").groupBy(task).applyInArrow(
-        _across(fewest, None), "home bigint, cell bigint, own bigint, node bigint, root bigint"), "candidates")
+        _across(fewest, None), "home bigint, one bigint, other bigint, own bigint, node bigint, root bigint"), "candidates")
     if not rest.isEmpty():
         full = rest.join(signatures, "node").join(sets_of(rest.select("node")), "node")
         more = full.groupBy(task).applyInArrow(_across(fewest, percent), "a bigint, b bigint")

@@ -37,7 +37,7 @@ def test_components(spark):
 
 
 def test_groups_match_a_comparison_of_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr(neardup, "CELL", 20)
+    monkeypatch.setattr(neardup, "BLOCK", 20)
     rng = random.Random(9)
     pick = lambda n: [f"{rng.choice('abcdefgh')}{rng.randint(0, 99)}" for _ in range(n)]
     texts = [None, "", " \n", None, "one", "ONE", "one two", "a b c d e", "a b c d e f"]
@@ -73,9 +73,22 @@ def test_null_keys_repeated_rows_and_empty_tables(spark):
     assert near_duplicates(documents.limit(0)).count() == 0
 
 
-def test_strangers_meet_whatever_order_their_rows_arrive_in():
-    signature = bytes(neardup.BANDS * neardup.ROWS)
-    row = lambda cell, node: {"home": 1, "cell": cell, "own": node % 2, "node": node, "root": node, "signature": signature}
-    for order in ([row(0, 11), row(0, 10), row(1, 10), row(1, 11)], [row(0, 10), row(0, 11), row(1, 11), row(1, 10)]):
-        found = neardup._across(neardup.fewest_matches(0.85, 1e-5), None)(pa.Table.from_pylist(order))
-        assert set(found["node"].to_pylist()) == {10, 11}
+def test_many_documents_that_share_a_passage(spark, monkeypatch):
+    """Few of them are similar, so most members of a bucket are strangers to its group."""
+    monkeypatch.setattr(neardup, "BLOCK", 7)
+    passage, rows = " ".join(f"s{n}" for n in range(150)), []
+    for pair in range(60):
+        own = " ".join(f"p{pair}-{n}" for n in range(60))
+        rows += [(2 * pair, f"{passage} {own}"), (2 * pair + 1, f"{passage} {own} end")]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 0.85).collect()
+    assert {r.doc_id: r.component_id for r in found} == {n: n - n % 2 for n in range(120)}
+
+
+def test_strangers_meet_once_whatever_order_their_rows_arrive_in():
+    signature, across = bytes(neardup.BANDS * neardup.ROWS), neardup._across(neardup.fewest_matches(0.85, 1e-5), 85)
+    row = lambda one, other, own, node: {"home": 1, "one": one, "other": other, "own": own, "node": node, "root": node, "signature": signature, "set": bytes(8)}
+    same, apart = [row(0, -1, -1, 11), row(0, -1, -1, 10)], [row(-1, -2, -1, 11), row(-1, -2, -2, 10)]
+    elsewhere = [row(1, -1, -1, 11), row(1, -1, -1, 10)]  # strangers of one block are compared beside block 0 only
+    for rows, links in ((same, 1), (same[::-1], 1), (apart, 1), (apart[::-1], 1), (elsewhere, 0), (same + elsewhere, 1)):
+        found = across(pa.Table.from_pylist(rows)).to_pylist()
+        assert [{link["a"], link["b"]} for link in found] == [{10, 11}] * links
