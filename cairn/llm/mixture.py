@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
-#: A source's documents are summed up in this many ranges of their keys, so that no task has to sort a whole source.
-KEY_RANGES = 1024
+#: A source's documents are summed up in ranges of about this many, so that no task has to sort a whole source.
+RANGE_ROWS = 10_000
 
 
 def symbol_quality(text: str = "text") -> Column:
@@ -54,18 +54,20 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), sh
     sources in code-point order, with the null source last; all targets add up
     to ``share`` times all words unless every source is full. ``copies`` says how
     often the mix holds the document. A null or wordless text has size 0 and a
-    null ``key`` is drawn by its text. Repeated rows follow each other in the
+    null ``key`` is drawn by its text. Documents whose ``quality`` is null weigh 1, and those at or below 0
+    come last. Repeated rows follow each other in the
     order and count each. An existing column ``into`` is replaced; ``_source``,
     ``_size``, ``_order``, ``_range`` and ``_inside`` are reserved names.
     """
-    quality = symbol_quality(text) if quality is None else quality
+    quality = symbol_quality(text) if quality is None else F.greatest(F.coalesce(quality, F.lit(1.0)), F.lit(1e-9))
+    ranges_of_keys = max(1024, documents.count() // RANGE_ROWS)
     draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(key), F.col(text)), 11) + 0.5) / float(1 << 53)
     names = [c for c in documents.columns if c != into]
     rows = documents.select(
         *names, F.coalesce(F.concat(F.lit("="), F.col(source)), F.lit("")).alias("_source"),
         F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("bigint").alias("_size"),
         (-F.log(draw) / quality).alias("_order"))
-    rows = rows.withColumn("_range", F.floor((1 - F.exp(-F.col("_order"))) * KEY_RANGES))
+    rows = rows.withColumn("_range", F.floor((1 - F.exp(-F.col("_order"))) * ranges_of_keys))
     ranges = rows.groupBy("_source", "_range").agg(F.sum("_size").alias("_range_size"))
     targets = source_targets(ranges.groupBy("_source").agg(F.sum("_range_size").alias("_source_size")), weights, share, most)
     before = Window.partitionBy("_source").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)

@@ -56,6 +56,14 @@ def test_better_documents_are_taken_first(spark):
     assert 0.72 < good < 0.84  # 1-q^4 of the good and 1-q of the others make up a quarter at q = 0.891: 77%
 
 
+def test_documents_without_a_quality_stay(spark):
+    rows = [(n, "a b", "s", quality) for n, quality in enumerate([None, 0.0, -1.0, 2.0] * 50)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string, quality double")
+    out = mix_sources(documents, share=0.5, quality=F.col("quality")).select("quality", "mix.copies").collect()
+    assert len(out) == 200 and sum(row.copies for row in out) == 100
+    assert all(row.copies == (row.quality is None or row.quality > 0) for row in out)
+
+
 def test_empty_table(spark):
     documents = spark.createDataFrame([], "doc_id long, text string, source string")
     assert mix_sources(documents).count() == 0
