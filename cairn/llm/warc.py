@@ -15,17 +15,25 @@ from pyspark.sql import functions as F
 RANGE_BITS = (20, 26, 32, 44)
 
 
-def as_records(pages: DataFrame, files: int, key: str = "page_id", url: str = "url", page: str = "html") -> DataFrame:
+def archive_files(pages: DataFrame, page: str = "html", file_bytes: int = 256 << 20) -> int:
+    """How many archive files of about ``file_bytes`` the pages fill; 64 at least, so that small archives are written in parallel."""
+    return max(64, (pages.agg(F.sum(F.octet_length(page))).first()[0] or 0) // file_bytes)
+
+
+def as_records(pages: DataFrame, files: int, date: Column | None = None, key: str = "page_id", url: str = "url", page: str = "html") -> DataFrame:
     """One WARC resource record per page: ``file``, ``offset``, ``record`` bytes and the page's ``key``.
 
     Pages are dealt to ``files`` archive files by a hash of their key and follow each other in
     key order. A null page is an empty one; a null address is left out of the header.
+    ``date`` is the time of capture; where it is null or not given, the records bear the time of writing.
     """
     body = F.coalesce(F.col(page), F.lit(""))
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
+    now = F.current_timestamp()
+    date = F.date_format(F.to_utc_timestamp(now if date is None else F.coalesce(date, now), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
     head = F.concat(
         F.lit("WARC/1.1\r\nWARC-Type: resource\r\n"), line("WARC-Record-ID", F.concat(F.lit("<urn:sha256:"), F.sha2(F.concat_ws("|", key, url, body), 256), F.lit(">"))),
-        F.coalesce(line("WARC-Target-URI", F.col(url)), F.lit("")), line("Content-Type", F.lit("text/html; charset=utf-8")),
+        line("WARC-Date", date), F.coalesce(line("WARC-Target-URI", F.col(url)), F.lit("")), line("Content-Type", F.lit("text/html; charset=utf-8")),
         line("Content-Length", F.octet_length(body).cast("string")), F.lit("\r\n"))
     rows = pages.select(F.pmod(F.xxhash64(key), F.lit(files)).alias("file"), key, F.concat(head, body, F.lit("\r\n\r\n")).cast("binary").alias("record"))
     order = Window.partitionBy("file").orderBy(key, F.xxhash64("record")).rowsBetween(Window.unboundedPreceding, -1)
