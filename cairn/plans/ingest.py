@@ -135,30 +135,29 @@ def batch_stamp(rows: DataFrame, run_id: str, loaded_at: dt.datetime,
 def staged_items(contents: DataFrame) -> DataFrame:
     """One row per kept entry of a processed file, plus one row for every other file.
 
-    ``contents`` has ``path``, ``modified_at``, ``content`` and ``batch_no``.
+    ``contents`` has ``path``, ``modified_at``, ``content`` and ``batch_no``, dealt out for parsing.
     Each file is parsed once. A kept entry's row holds its flattened columns
     for its own table (``patients__*``, ``conditions__*``,
     ``observations__*``), the raw date texts and its rule violations, so the
     staged table is typed and small: no raw JSON is kept. ``file_row`` marks
     exactly one row per file, so file verdicts come from the same table.
     """
-    decoded = B.decode(B.spread(contents))
+    decoded = B.decode(contents)
 
     def item(e, i):
-        resource = fhir.field(e, "$.resource")
         return F.struct(i.alias("entry_no"),
-                        fhir.text(resource, "$.resourceType").alias("resource_type"),
-                        resource.alias("resource"))
+                        fhir.text(e, "$.resource.resourceType").alias("resource_type"),
+                        e.alias("entry"))
 
     kept = F.filter(F.transform(F.col("entries"), item),
                     lambda x: x["resource_type"].isin(*fhir.KEPT_TYPES))
-    kept = F.when(F.col("error").isNull(), kept)
+    kept = F.transform(kept, lambda x: F.struct(x["entry_no"].alias("entry_no"), x["resource_type"].alias("resource_type"),
+                                                fhir.field(x["entry"], "$.resource").alias("resource")))
     rows = decoded.select("batch_no", "path", "modified_at", "error",
-                          F.get(kept, 0)["entry_no"].alias("_first"),
-                          F.explode_outer(kept).alias("item"))
+                          F.posexplode_outer(F.when(F.col("error").isNull(), kept)).alias("_at", "item"))
     with_item = rows.select(
         "batch_no", "path", "modified_at", "error",
-        (F.col("item").isNull() | (F.col("item.entry_no") == F.col("_first"))).alias("file_row"),
+        (F.coalesce(F.col("_at"), F.lit(0)) == 0).alias("file_row"),
         F.col("item.entry_no").alias("entry_no"),
         F.col("item.resource_type").alias("resource_type"),
         F.col("item.resource").alias("resource"))
@@ -171,19 +170,15 @@ def staged_items(contents: DataFrame) -> DataFrame:
 
 
 def attach_batches(contents: DataFrame, batches: DataFrame) -> DataFrame:
-    """Add each listed file's batch number to its content, keeping parsing parallel.
+    """Add each listed file's batch number to its content, dealt out for parsing.
 
     A map of at most ``BROADCAST_FILES`` files is broadcast (its size is
-    checked first), so the file contents are not shuffled. A larger map is
-    joined by a shuffle on path with a fixed partition count, which adaptive
-    execution does not merge into too few tasks for the parsing that follows.
+    checked first), so files not taken are not shuffled. A larger map is
+    joined by a shuffle on path.
     """
-    spark = contents.sparkSession
     if batches.count() <= BROADCAST_FILES:
-        return contents.join(F.broadcast(batches), "path")
-    parts = max(spark.sparkContext.defaultParallelism,
-                int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return contents.repartition(parts, "path").join(batches.repartition(parts, "path"), "path")
+        return B.spread(contents.join(F.broadcast(batches), "path"))
+    return B.spread(contents).join(B.spread(batches), "path")
 
 
 def staging_path(wh: Warehouse, run_id: str) -> str:
@@ -395,8 +390,7 @@ def ingest_stamps(bundle_source: DataFrame, run_id: str, options: IngestOptions,
                            options.max_files)
     batches = with_row_number(listed, "path", "_ordinal").select(
         "path", (F.col("_ordinal") / F.lit(options.batch_size)).cast("int").alias("batch_no"))
-    decoded = B.decode(B.spread(
-        attach_batches(bundle_source.select("path", "modified_at", "content"), batches)))
+    decoded = B.decode(attach_batches(bundle_source.select("path", "modified_at", "content"), batches))
     kept = B.processed(decoded)
     types = F.transform(F.col("entries"),
                         lambda e: fhir.text(fhir.field(e, "$.resource"), "$.resourceType"))

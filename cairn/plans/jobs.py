@@ -464,7 +464,7 @@ def stamped_rows(bundles: DataFrame, run_id: str, loaded_at: dt.datetime | None
     """
     spark, at = bundles.sparkSession, loaded_at or ledger.utc_now()
     listed = B.list_bundles(bundles, prefix).withColumn("batch_no", F.lit(0))
-    ingest_plan.staged_items(listed).write.parquet(path := scratch_path(spark, "flattened"))
+    ingest_plan.staged_items(B.spread(listed)).write.parquet(path := scratch_path(spark, "flattened"))
     kept = ingest_plan.staged_kept(spark.read.schema(ingest_plan.staged_ddl()).parquet(path))
     return {name: ingest_plan.batch_stamp(flatten.from_staged(kept, name, carry=("batch_no",)), run_id, at)
             for name in schemas.DATA_TABLES}

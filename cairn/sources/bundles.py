@@ -56,16 +56,15 @@ def cap_listing(listed: DataFrame, max_files: int | None) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Give a too-coarse scan enough partitions to use every core.
+    """Deal the files out evenly, so that every core parses.
 
-    A landing table stored as one large file reads as a single task; parsing
-    is CPU bound, so it is spread round-robin. Inputs that already have
-    enough partitions are left as they are.
+    Parsing takes far longer than moving a text. The partitions of a scan
+    say little about the work in them: a Parquet file of one row group
+    is read by one task, however many tasks its bytes are split into.
+    Adaptive execution does not merge a fixed partition count into too few tasks.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
+    spark = df.sparkSession
+    return df.repartition(max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))), "path")
 
 
 def _strict_single_object(content: Column) -> Column:
@@ -133,11 +132,21 @@ def _observation_problem(r: Column) -> Column:
     )
 
 
-def _entry_problem(entry: Column) -> Column:
-    resource = fhir.field(entry, "$.resource")
-    rtype = fhir.text(resource, "$.resourceType")
+def _first_problem(entries: Column) -> Column:
+    """The first problem of a list of entries; NULL if there is none.
+
+    Reading a resource out of its entry copies it, so each is read once, in
+    a step before the one with the many checks.
+    """
+    read = F.transform(entries, lambda e: F.struct(fhir.is_object(e).alias("sound"), fhir.field(e, "$.resource").alias("resource")))
+    typed = F.transform(read, lambda x: F.struct(x["sound"].alias("sound"), x["resource"].alias("resource"),
+                                                 fhir.text(x["resource"], "$.resourceType").alias("type")))
+    return F.get(F.filter(F.transform(typed, lambda x: _entry_problem(x["sound"], x["resource"], x["type"])), lambda p: p.isNotNull()), 0)
+
+
+def _entry_problem(sound: Column, resource: Column, rtype: Column) -> Column:
     return (
-        F.when(~fhir.is_object(entry), F.lit("entry is not an object"))
+        F.when(~sound, F.lit("entry is not an object"))
         .when(resource.isNull(), F.lit(None).cast("string"))
         .when(~fhir.is_object(resource), F.lit("resource is not an object"))
         .when(rtype == "Patient", _patient_problem(resource))
@@ -201,13 +210,11 @@ def decode(listed: DataFrame) -> DataFrame:
         F.when(F.col("is_object"), F.when(~F.col("_has_entry"), F.lit(0)).otherwise(F.size("_list"))).cast("bigint").alias("entry_count"),
         (F.col("is_object") & F.col("_has_entry") & F.col("_list").isNull()).alias("_bad_entry"),
     )
-    first_problem = F.get(
-        F.filter(F.transform(F.col("entries"), _entry_problem), lambda p: p.isNotNull()), 0)
     error = (
         F.when(F.col("_empty").isNotNull(), F.col("_empty"))
         .when(~F.col("is_object"), F.lit("content is not exactly one JSON object"))
         .when(F.col("_bad_entry"), F.lit("entry is not a list"))
-        .otherwise(first_problem)
+        .otherwise(_first_problem(F.col("entries")))
     )
     return with_entries.select(*carry, "is_object", "entry_count", "entries", error.alias("error"))
 

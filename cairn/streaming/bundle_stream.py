@@ -37,7 +37,7 @@ def _handle_batch(wh: Warehouse, run_id: str, prefix: str, batch: DataFrame,
                   batch_id: int) -> None:
     listed = B.list_bundles(batch, prefix).withColumn("batch_no", F.lit(int(batch_id)))
     staging = f"{wh.root}/{ingest_plan.STAGING_FOLDER}/stream-{run_id}/batch={int(batch_id)}"
-    ingest_plan.staged_items(listed).write.mode("overwrite").parquet(staging)
+    ingest_plan.staged_items(B.spread(listed)).write.mode("overwrite").parquet(staging)
     staged = wh.spark.read.schema(ingest_plan.staged_ddl()).parquet(staging)
     loaded_at = ledger.utc_now()
     kept = ingest_plan.staged_kept(staged)

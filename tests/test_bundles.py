@@ -8,6 +8,7 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from cairn.operators import bundle_reports as R
 from cairn.plans import ingest as I
@@ -210,3 +211,15 @@ def test_large_resources_do_not_fail_their_file(spark, tmp_path):
     assert tuple(decoded.select("is_object", "entry_count", "error").first()) == (True, 3, None)
     rows = R.flatten_patients(read_landing(spark, str(tmp_path))).collect()
     assert sorted((r.patient_id, r.gender or "", r.deceased or False) for r in rows) == [("p1", "", True), ("p2", "other", False)]
+
+
+def test_files_of_one_row_group_are_parsed_by_many_tasks(spark, tmp_path):
+    at = spark.createDataFrame([(f"landing/{i}.json", "{}" * 200) for i in range(200)], "path string, content string").coalesce(1)  # made up for the test
+    at.write.parquet(str(tmp_path / "files"))
+    split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100")  # the scan has many tasks, but one of them has all rows
+    try:
+        rows = B.spread(spark.read.parquet(str(tmp_path / "files")))
+        assert rows.select(F.spark_partition_id()).distinct().count() > 4
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
