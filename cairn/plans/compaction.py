@@ -8,14 +8,12 @@ written, so the work follows what was loaded since the last call.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn import schemas
 from cairn.session import apply_required_conf, scratch_path
-from cairn.sources.tables import BATCH_COLUMN, Warehouse, path_exists
+from cairn.sources.tables import BATCH_COLUMN, Warehouse
 
 
 def data_files(wh: Warehouse, table: str) -> DataFrame:
@@ -39,12 +37,9 @@ def _merge(wh: Warehouse, table: str, files: DataFrame, target_bytes: int) -> No
     batches, parts = small.where("part IS NULL").select("run_id", BATCH_COLUMN), small.where("part IS NOT NULL").select("part")
     count = max(1, small.agg(F.sum("bytes")).first()[0] // target_bytes)
     rows = wh.read_pieces(table, batches, parts)
-    name = uuid.uuid4().hex[:12]
     # The hash of the row parts even a single id that has very many rows.
     order = ["run_id", BATCH_COLUMN, schemas.ID_COLUMN[table], F.xxhash64(*rows.columns)]
-    (rows.repartitionByRange(count, *order).sortWithinPartitions("run_id").withColumn("part", F.format_string(f"{name}-%06d", F.spark_partition_id()))
-     .write.mode("append").partitionBy("part").parquet(wh.merged_path(table)))
-    new = wh.spark.read.schema(wh.merged_schema(table)).parquet(wh.merged_path(table)).where(F.col("part").startswith(name)).select("part").distinct()
+    new = wh.write_parts(table, rows.repartitionByRange(count, *order).sortWithinPartitions("run_id"))
     before = wh.merged(table)
     if before is not None:
         new = new.union(before.where("part <> ''").select("part").join(parts, "part", "left_anti"))
@@ -64,7 +59,7 @@ def compact_tables(spark: SparkSession, warehouse: str, target_bytes: int = 128
     apply_required_conf(spark)
     wh, out = Warehouse(spark, warehouse), []
     for table in schemas.DATA_TABLES:
-        if not path_exists(spark, wh.path(table)):
+        if not wh.exists(table):
             out.append((table, 0, 0, 0))
             continue
         counts = []

@@ -31,6 +31,8 @@ are small append-only tables.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,11 +84,11 @@ class Warehouse:
         Small tables are checked by their ``_SUCCESS`` marker, which avoids
         listing files. Data tables are written by partition overwrite, which
         leaves no marker at the root; they exist once something is published
-        and their folder is there.
+        and their folder is there, or once they have merged files.
         """
         if table in schemas.DATA_TABLES:
             return (path_exists(self.spark, f"{self.path(VISIBLE)}/_SUCCESS")
-                    and path_exists(self.spark, self.path(table)))
+                    and path_exists(self.spark, self.path(table))) or path_exists(self.spark, self.merged_path(table))
         return path_exists(self.spark, f"{self.path(table)}/_SUCCESS")
 
     # ---- reads -------------------------------------------------------------
@@ -169,6 +171,13 @@ class Warehouse:
         (state.unionByName(mark, allowMissingColumns=True).select(F.lit(table).alias("table_name"), F.lit(version).cast("bigint").alias("version"), "part", "run_id", BATCH_COLUMN)
          .coalesce(1).write.mode("append").parquet(self.path(MERGED)))
 
+    def write_parts(self, table: str, rows: DataFrame) -> DataFrame:
+        """Write rows as new merged parts, one for each partition of ``rows``, and return their names; no read sees them yet."""
+        name = uuid.uuid4().hex[:12]
+        (rows.withColumn("part", F.format_string(f"{name}-%06d", F.spark_partition_id()))
+         .write.mode("append").partitionBy("part").parquet(self.merged_path(table)))
+        return self._merged_rows(table).where(F.col("part").startswith(name)).select("part").distinct()
+
     def next_batch(self, table: str) -> int:
         """A batch number above all that a data table holds, published or not."""
         if not path_exists(self.spark, self.path(table)):
@@ -224,7 +233,7 @@ class Warehouse:
     def replace(self, table: str, df: DataFrame) -> None:
         """Replace a whole table with ``df`` (a fresh table when it did not exist)."""
         if table in schemas.DATA_TABLES:
-            if self.merged(table) is not None:  # back to the partitions, which hold the same rows
+            if self.merged(table) is not None:  # back to the partitions, which are replaced now
                 self.set_merged(table, self.spark.createDataFrame([], "part string"), self.published(table).limit(0))
             cols = schemas.columns(table) + [BATCH_COLUMN]
             (df.select(*cols).hint("rebalance", "run_id", BATCH_COLUMN).write.mode("overwrite")
@@ -237,6 +246,14 @@ class Warehouse:
         self.replace(table, df.withColumn(BATCH_COLUMN, F.lit(batch_no)))
         self.publish(df.select("run_id", F.lit(batch_no).alias(BATCH_COLUMN)), table)
 
+    def import_merged(self, table: str, df: DataFrame) -> None:
+        """Make a data table consist of existing rows (from another store), kept in merged files.
+
+        The number of files follows the rows, not the runs that they come from.
+        """
+        parts = self.write_parts(table, df.select(*schemas.columns(table), F.lit(0).alias(BATCH_COLUMN)))
+        self.set_merged(table, parts, self.published(table))
+
     # ---- runs ----------------------------------------------------------------
 
     def run_rows(self, table: str, run_id: str) -> int:

@@ -106,3 +106,14 @@ def test_files_reach_their_size(spark, small_dir):
     assert merged[0] == store.read("observations").count() == 4 * count and 2 < merged[2] == len(files) < merged[1]
     assert sum(file.bytes < target / 2 for file in files) <= 1
     assert store.read("observations").exceptAll(rows.union(rows).union(rows).union(rows)).isEmpty()
+
+
+def test_imported_rows_of_many_runs_take_few_files(spark, warehouse):
+    at = dt.datetime(2023, 1, 1)
+    rows = [(f"q{i}", *[None] * 9, f"20230101_000000_{i:08x}", at) for i in range(60)]
+    warehouse.import_merged("patients", spark.createDataFrame(rows, schemas.struct("patients")).coalesce(2))
+    assert {r.patient_id for r in warehouse.read("patients").collect()} == {f"q{i}" for i in range(60)}
+    assert data_files(warehouse, "patients").count() == 2
+    assert warehouse.drop_run("patients", rows[0][10]) == 1 and warehouse.read("patients").count() == 59
+    ingest(warehouse, bundles(spark, ["p5"]), "20240203_000000_0a1b2c3d")
+    assert warehouse.read("patients").count() == 61  # the bundle names its patient twice
