@@ -45,6 +45,9 @@ STAGING_FOLDER = "_staging"
 # row); larger lists are joined by an explicit shuffle on path.
 BROADCAST_FILES = 200_000
 
+#: A commit takes over a second, however little it writes; runs of more batches commit several at a time.
+MAX_COMMITS = 50
+
 #: How the error text of a run begins that its own data stopped; other failed runs can go on.
 VIOLATION = "schema violation"
 
@@ -337,11 +340,9 @@ def ingest(wh: Warehouse, bundle_source: DataFrame, run_id: str | None = None,
         todo = [b for b in allowed if b not in done]
         if options.batch_limit is not None:
             todo = todo[:max(0, options.batch_limit)]
-        if options.per_batch_commit:
-            for b in todo:
-                commit_batches(wh, staged, run_id, [b], counts, ledger.utc_now())
-        else:
-            commit_batches(wh, staged, run_id, todo, counts, ledger.utc_now())
+        step = max(1, -(-len(todo) // MAX_COMMITS)) if options.per_batch_commit else max(1, len(todo))
+        for i in range(0, len(todo), step):
+            commit_batches(wh, staged, run_id, todo[i:i + step], counts, ledger.utc_now())
         done = done | set(todo)
         if any(b not in done for b in allowed):
             return RunResult(run_id, "running", committed_batches=sorted(done))

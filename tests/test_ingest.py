@@ -204,3 +204,14 @@ def test_ingest_job_reads_a_folder_of_bundle_files(spark, tmp_path):
     assert (row.status, row.files_processed, row.patients_loaded, row.conditions_loaded) == \
         ("success", 1, 1, 1)
     assert jobs.table_counts(spark, wh).collect()[0].row_count == 1
+
+
+def test_a_run_of_many_batches_commits_several_at_a_time(spark, monkeypatch):
+    text = '{"entry": [{"resource": {"resourceType": "Patient", "id": "p%d"}}]}'  # made up for the test
+    files = spark.createDataFrame([(f"{i}.json", dt.datetime(2024, 1, 1), text % i) for i in range(7)], "path string, modified_at timestamp, content string")
+    wh, commits, commit = _warehouse(spark), [], I.commit_batches
+    monkeypatch.setattr(I, "MAX_COMMITS", 3)
+    monkeypatch.setattr(I, "commit_batches", lambda *a: (commits.append(a[3]), commit(*a)))
+    assert I.ingest(wh, files, RUN_A, I.IngestOptions(batch_size=1)).status == "success"
+    assert commits == [[0, 1, 2], [3, 4, 5], [6]]
+    assert wh.read("patients").count() == 7 and wh.read("ingest_progress").count() == 7
