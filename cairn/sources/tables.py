@@ -174,7 +174,7 @@ class Warehouse:
     def write_parts(self, table: str, rows: DataFrame) -> DataFrame:
         """Write rows as new merged parts, one for each partition of ``rows``, and return their names; no read sees them yet."""
         name = uuid.uuid4().hex[:12]
-        (rows.withColumn("part", F.format_string(f"{name}-%06d", F.spark_partition_id()))
+        (rows.withColumn("part", F.concat(F.lit(f"{name}-"), F.spark_partition_id().cast("string")))
          .write.mode("append").partitionBy("part").parquet(self.merged_path(table)))
         return self._merged_rows(table).where(F.col("part").startswith(name)).select("part").distinct()
 
@@ -246,12 +246,17 @@ class Warehouse:
         self.replace(table, df.withColumn(BATCH_COLUMN, F.lit(batch_no)))
         self.publish(df.select("run_id", F.lit(batch_no).alias(BATCH_COLUMN)), table)
 
-    def import_merged(self, table: str, df: DataFrame) -> None:
-        """Make a data table consist of existing rows (from another store), kept in merged files.
+    def import_merged(self, table: str, df: DataFrame) -> DataFrame:
+        """Make a data table consist of existing rows (from another store), kept in merged files; returns the names of their parts.
 
         The number of files follows the rows, not the runs that they come from.
         """
         parts = self.write_parts(table, df.select(*schemas.columns(table), F.lit(0).alias(BATCH_COLUMN)))
+        self.restore(table, parts)
+        return parts
+
+    def restore(self, table: str, parts: DataFrame) -> None:
+        """Make a data table consist of the given merged parts alone, whatever was written since; no row is copied."""
         self.set_merged(table, parts, self.published(table))
 
     # ---- runs ----------------------------------------------------------------

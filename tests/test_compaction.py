@@ -117,3 +117,14 @@ def test_imported_rows_of_many_runs_take_few_files(spark, warehouse):
     assert warehouse.drop_run("patients", rows[0][10]) == 1 and warehouse.read("patients").count() == 59
     ingest(warehouse, bundles(spark, ["p5"]), "20240203_000000_0a1b2c3d")
     assert warehouse.read("patients").count() == 61  # the bundle names its patient twice
+
+
+def test_a_table_goes_back_to_its_imported_rows(spark, warehouse):
+    row = ("q1", *[None] * 9, "20230101_000000_0a1b2c3d", dt.datetime(2023, 1, 1))
+    parts = warehouse.import_merged("patients", spark.createDataFrame([row, row], schemas.struct("patients")))
+    new = jobs.stamped_rows(bundles(spark, ["p9"]), FIRST)
+    for mode, after in (("append", ["p9", "p9", "q1", "q1"]), ("truncate", ["p9", "p9"])):
+        jobs.write_modes(spark, warehouse.root, new, mode)
+        assert ids(warehouse) == after
+        warehouse.restore("patients", parts)
+        assert ids(warehouse) == ["q1", "q1"]
