@@ -11,11 +11,14 @@ from pyspark.sql import SparkSession
 # Settings every job here assumes. Timestamps are instants shown in UTC, ANSI
 # mode makes bad casts fail loudly (the engine uses try_* forms where a NULL is
 # wanted), and JSON objects may repeat a key (the last value wins) as in most
-# JSON readers.
+# JSON readers. Tables with a partition for each run or batch are listed by a
+# bounded number of tasks: by default each folder gets a task of its own, which
+# takes far longer to start than to list it.
 REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "128",
 }
 
 # Defaults that suit the jobs at any scale; a cluster may override them.

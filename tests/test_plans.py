@@ -7,6 +7,7 @@ import os
 import pytest
 
 from cairn.plans import jobs
+from cairn.session import apply_required_conf
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas",
                 "FlatMapGroupsInPandas")
@@ -53,3 +54,17 @@ def test_rolled_back_runs_are_pruned_at_planning(spark, small_dir, tmp_path):
     assert "PartitionFilters" in plan and run in plan
     assert wh.read("patients").filter(f"run_id = '{run}'").count() == 0
     assert os.path.isdir(str(tmp_path / "wh" / "patients" / f"run_id={run}"))
+
+
+def test_tables_of_many_partitions_are_listed_by_few_tasks(spark, tmp_path):
+    apply_required_conf(spark)
+    for run in range(300):
+        (tmp_path / "t" / f"run_id={run}").mkdir(parents=True)
+    spark.sparkContext.setJobGroup("listing", "listing")
+    try:
+        spark.read.schema("id int, run_id int").parquet(str(tmp_path / "t"))
+        tracker = spark.sparkContext.statusTracker()
+        stages = [stage for job in tracker.getJobIdsForGroup("listing") for stage in tracker.getJobInfo(job).stageIds]
+        assert 0 < sum(tracker.getStageInfo(stage).numTasks for stage in stages) <= 128
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
