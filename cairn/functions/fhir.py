@@ -49,15 +49,13 @@ def as_list(v: Column, path: str) -> Column:
 
 def bad_object(v: Column, path: str) -> Column:
     """True when the key is present but does not hold an object (null included)."""
-    return present(v, path) & ~is_object(v, path)
+    return ~is_object(v, path) & present(v, path)  # asking for presence copies the value, so that comes last
 
 
 def bad_object_list(v: Column, path: str) -> Column:
     """True when the key is present but is not a list whose items are all objects."""
-    items = as_list(v, path)
-    return present(v, path) & (
-        items.isNull() | ~F.forall(items, lambda item: is_object(item))
-    )
+    items = F.try_variant_get(v, path, "array<struct<resourceType:variant>>")  # an item that is no object is NULL
+    return ~F.coalesce(F.forall(items, lambda item: item.isNotNull()), F.lit(False)) & present(v, path)
 
 
 def reference_id(reference: Column) -> Column:

@@ -266,31 +266,31 @@ def observation_date_range(bundle_source: DataFrame, prefix: str = "") -> DataFr
     return date_range_of(kept(bundle_source, prefix))
 
 
-def violation_list(r: Column, rtype: Column) -> Column:
+def violation_list(r: Column, rtype: Column, parts: dict[str, Column] | None = None) -> Column:
     """The rule violations of one kept resource, as an array of (table, column, kind).
 
     Kinds: ``missing`` (a NULL required id), ``bad_date`` (non-empty date text
     whose first ten characters are not a date) and ``bad_timestamp``
     (non-empty date-time text that is not ISO 8601).
     """
-    resource_id = fhir.text(r, "$.id")
-    subject_id = fhir.reference_id(flatten.subject_reference(r))
+    parts = parts or flatten.shared_parts(r)
+    resource_id, subject_id = parts["id"], fhir.reference_id(parts["subject"])
     rules = [
         ("patients", "Patient", "patient_id", "missing", resource_id.isNull()),
         ("patients", "Patient", "birth_date", "bad_date",
-         fhir.bad_date(fhir.text(r, "$.birthDate"))),
+         fhir.bad_date(parts["birth"])),
         ("patients", "Patient", "deceased_date", "bad_date",
-         fhir.bad_date(fhir.text(r, "$.deceasedDateTime"))),
+         fhir.bad_date(parts["deceased"])),
         ("conditions", "Condition", "condition_id", "missing", resource_id.isNull()),
         ("conditions", "Condition", "patient_id", "missing", subject_id.isNull()),
         ("conditions", "Condition", "onset_date", "bad_date",
-         fhir.bad_date(fhir.text(r, "$.onsetDateTime"))),
+         fhir.bad_date(parts["onset"])),
         ("conditions", "Condition", "abatement_date", "bad_date",
-         fhir.bad_date(fhir.text(r, "$.abatementDateTime"))),
+         fhir.bad_date(parts["abatement"])),
         ("observations", "Observation", "observation_id", "missing", resource_id.isNull()),
         ("observations", "Observation", "patient_id", "missing", subject_id.isNull()),
         ("observations", "Observation", "effective_date", "bad_timestamp",
-         fhir.bad_timestamp(fhir.text(r, "$.effectiveDateTime"))),
+         fhir.bad_timestamp(parts["effective"])),
     ]
     found = F.array(*[
         F.when((rtype == kind_of) & test,

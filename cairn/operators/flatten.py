@@ -60,8 +60,8 @@ def observation_value(resource: Column) -> tuple[Column, Column, Column]:
     has_q = fhir.present(resource, "$.valueQuantity")
     has_s = fhir.present(resource, "$.valueString")
     has_c = fhir.present(resource, "$.valueCodeableConcept")
-    quantity = F.when(has_q, F.try_variant_get(resource, "$.valueQuantity.value", "double"))
-    unit = F.when(has_q, fhir.text(resource, "$.valueQuantity.unit"))
+    quantity = F.try_variant_get(resource, "$.valueQuantity.value", "double")
+    unit = fhir.text(resource, "$.valueQuantity.unit")
     concept = fhir.first_coding(resource, "$.valueCodeableConcept.coding", "display:string")
     string = (F.when(has_q, F.lit(None).cast("string"))
               .when(has_s, fhir.text(resource, "$.valueString"))
@@ -79,14 +79,26 @@ def subject_reference(resource: Column) -> Column:
     return fhir.text(resource, "$.subject.reference")
 
 
-def patient_columns(R: Column, with_raw: bool = False) -> list[Column]:
+def shared_parts(R: Column) -> dict[str, Column]:
+    """The parts of a resource that several columns and rules are made of, by name.
+
+    A caller that needs many of these can select them first and hand on the
+    selected columns, so that each is read once.
+    """
+    paths = {"id": "$.id", "subject": "$.subject.reference", "birth": "$.birthDate", "deceased": "$.deceasedDateTime",
+             "onset": "$.onsetDateTime", "abatement": "$.abatementDateTime", "effective": "$.effectiveDateTime"}
+    return {name: fhir.text(R, path) for name, path in paths.items()} | {"coding": fhir.first_coding(R, "$.code.coding")}
+
+
+def patient_columns(R: Column, with_raw: bool = False, parts: dict[str, Column] | None = None) -> list[Column]:
     """The patients columns of a Patient resource, as expressions."""
+    parts = parts or shared_parts(R)
     race, ethnicity = race_ethnicity(R)
     address = first_address(R)
     flag, date = deceased(R)
-    birth_raw = fhir.text(R, "$.birthDate")
+    birth_raw = parts["birth"]
     cols = [
-        fhir.text(R, "$.id").alias("patient_id"),
+        parts["id"].alias("patient_id"),
         fhir.date_prefix(birth_raw).alias("birth_date"),
         fhir.text(R, "$.gender").alias("gender"),
         race.alias("race"),
@@ -99,19 +111,19 @@ def patient_columns(R: Column, with_raw: bool = False) -> list[Column]:
     ]
     if with_raw:
         cols += [birth_raw.alias("raw_birth_date"),
-                 fhir.text(R, "$.deceasedDateTime").alias("raw_deceased_date")]
+                 parts["deceased"].alias("raw_deceased_date")]
     return cols
 
 
-def condition_columns(R: Column, with_raw: bool = False) -> list[Column]:
+def condition_columns(R: Column, with_raw: bool = False, parts: dict[str, Column] | None = None) -> list[Column]:
     """The conditions columns of a Condition resource, as expressions."""
-    coding = fhir.first_coding(R, "$.code.coding")
+    parts = parts or shared_parts(R)
+    coding = parts["coding"]
     status = fhir.first_coding(R, "$.clinicalStatus.coding", "code:string")
-    onset_raw = fhir.text(R, "$.onsetDateTime")
-    abatement_raw = fhir.text(R, "$.abatementDateTime")
+    onset_raw, abatement_raw = parts["onset"], parts["abatement"]
     cols = [
-        fhir.text(R, "$.id").alias("condition_id"),
-        fhir.reference_id(subject_reference(R)).alias("patient_id"),
+        parts["id"].alias("condition_id"),
+        fhir.reference_id(parts["subject"]).alias("patient_id"),
         coding["code"].alias("code"),
         coding["display"].alias("code_display"),
         status["code"].alias("clinical_status"),
@@ -123,14 +135,15 @@ def condition_columns(R: Column, with_raw: bool = False) -> list[Column]:
     return cols
 
 
-def observation_columns(R: Column, with_raw: bool = False) -> list[Column]:
+def observation_columns(R: Column, with_raw: bool = False, parts: dict[str, Column] | None = None) -> list[Column]:
     """The observations columns of an Observation resource; ``component[]`` is not read."""
-    coding = fhir.first_coding(R, "$.code.coding")
+    parts = parts or shared_parts(R)
+    coding = parts["coding"]
     quantity, unit, string = observation_value(R)
-    effective_raw = fhir.text(R, "$.effectiveDateTime")
+    effective_raw = parts["effective"]
     cols = [
-        fhir.text(R, "$.id").alias("observation_id"),
-        fhir.reference_id(subject_reference(R)).alias("patient_id"),
+        parts["id"].alias("observation_id"),
+        fhir.reference_id(parts["subject"]).alias("patient_id"),
         coding["code"].alias("code"),
         coding["display"].alias("code_display"),
         first_category(R).alias("category"),
@@ -202,7 +215,7 @@ ROW_BUILDERS = {
 }
 
 
-def staged_columns(R: Column, rtype: Column) -> list[Column]:
+def staged_columns(R: Column, rtype: Column, parts: dict[str, Column] | None = None) -> list[Column]:
     """All three tables' columns for one resource, prefixed ``patients__`` and so on.
 
     Only the columns of the resource's own type are filled; a staged row
@@ -210,7 +223,7 @@ def staged_columns(R: Column, rtype: Column) -> list[Column]:
     """
     cols = []
     for table, (name, build) in COLUMN_BUILDERS.items():
-        for field_name, col in zip(staged_names(table), build(R, with_raw=True)):
+        for field_name, col in zip(staged_names(table), build(R, with_raw=True, parts=parts)):
             cols.append(F.when(rtype == name, col).alias(f"{table}__{field_name}"))
     return cols
 

@@ -165,11 +165,13 @@ def staged_items(contents: DataFrame) -> DataFrame:
         F.col("item.resource_type").alias("resource_type"),
         F.col("item.resource").alias("resource"))
     r, rtype = F.col("resource"), F.col("resource_type")
-    return with_item.select(
+    read = with_item.select("*", *[part.alias(f"_{name}") for name, part in flatten.shared_parts(r).items()])
+    parts = {name: F.col(f"_{name}") for name in flatten.shared_parts(r)}
+    return read.select(
         "batch_no", "path", "modified_at", "error", "file_row", "entry_no", "resource_type",
-        fhir.text(r, "$.id").alias("resource_id"),
-        bundle_reports.violation_list(r, rtype).alias("violations"),
-        *flatten.staged_columns(r, rtype))
+        parts["id"].alias("resource_id"),
+        bundle_reports.violation_list(r, rtype, parts).alias("violations"),
+        *flatten.staged_columns(r, rtype, parts))
 
 
 def attach_batches(contents: DataFrame, batches: DataFrame) -> DataFrame:

@@ -80,54 +80,53 @@ def _strict_single_object(content: Column) -> Column:
     return content.rlike(r"^\s*\{") & F.coalesce((one == 1) & (two == 2), F.lit(False))
 
 
-def _patient_problem(r: Column) -> Column:
+def _patient_problem(e: Column) -> Column:
     inner_bad = F.exists(
-        fhir.as_list(r, "$.extension"),
+        fhir.as_list(e, "$.resource.extension"),
         lambda ext: fhir.bad_object_list(ext, "$.extension"),
     )
     return (
-        F.when(fhir.bad_object_list(r, "$.extension"),
+        F.when(fhir.bad_object_list(e, "$.resource.extension"),
                F.lit("Patient extension is not a list of objects"))
         .when(F.coalesce(inner_bad, F.lit(False)),
               F.lit("Patient inner extension is not a list of objects"))
-        .when(fhir.bad_object_list(r, "$.address"),
+        .when(fhir.bad_object_list(e, "$.resource.address"),
               F.lit("Patient address is not a list of objects"))
     )
 
 
-def _coded_problems(r: Column, kind: str) -> Column:
+def _coded_problems(e: Column, kind: str) -> Column:
     return (
-        F.when(fhir.bad_object(r, "$.code"), F.lit(f"{kind} code is not an object"))
-        .when(fhir.bad_object_list(r, "$.code.coding"),
+        F.when(fhir.bad_object(e, "$.resource.code"), F.lit(f"{kind} code is not an object"))
+        .when(fhir.bad_object_list(e, "$.resource.code.coding"),
               F.lit(f"{kind} code.coding is not a list of objects"))
-        .when(fhir.bad_object(r, "$.subject"), F.lit(f"{kind} subject is not an object"))
+        .when(fhir.bad_object(e, "$.resource.subject"), F.lit(f"{kind} subject is not an object"))
     )
 
 
-def _condition_problem(r: Column) -> Column:
+def _condition_problem(e: Column) -> Column:
     return F.coalesce(
-        _coded_problems(r, "Condition"),
-        F.when(fhir.bad_object(r, "$.clinicalStatus"),
+        _coded_problems(e, "Condition"),
+        F.when(fhir.bad_object(e, "$.resource.clinicalStatus"),
                F.lit("Condition clinicalStatus is not an object"))
-        .when(fhir.bad_object_list(r, "$.clinicalStatus.coding"),
+        .when(fhir.bad_object_list(e, "$.resource.clinicalStatus.coding"),
               F.lit("Condition clinicalStatus.coding is not a list of objects")),
     )
 
 
-def _observation_problem(r: Column) -> Column:
-    reads_concept = (~fhir.present(r, "$.valueQuantity") & ~fhir.present(r, "$.valueString")
-                     & fhir.present(r, "$.valueCodeableConcept"))
+def _observation_problem(e: Column) -> Column:
+    reads_concept = ~fhir.present(e, "$.resource.valueQuantity") & ~fhir.present(e, "$.resource.valueString")
     return F.coalesce(
-        _coded_problems(r, "Observation"),
-        F.when(fhir.bad_object_list(r, "$.category"),
+        _coded_problems(e, "Observation"),
+        F.when(fhir.bad_object_list(e, "$.resource.category"),
                F.lit("Observation category is not a list of objects"))
-        .when(fhir.bad_object_list(r, "$.category[0].coding"),
+        .when(fhir.bad_object_list(e, "$.resource.category[0].coding"),
               F.lit("Observation category.coding is not a list of objects"))
-        .when(fhir.bad_object(r, "$.valueQuantity"),
+        .when(fhir.bad_object(e, "$.resource.valueQuantity"),
               F.lit("Observation valueQuantity is not an object"))
-        .when(reads_concept & fhir.bad_object(r, "$.valueCodeableConcept"),
+        .when(fhir.bad_object(e, "$.resource.valueCodeableConcept") & reads_concept,
               F.lit("Observation valueCodeableConcept is not an object"))
-        .when(reads_concept & fhir.bad_object_list(r, "$.valueCodeableConcept.coding"),
+        .when(fhir.bad_object_list(e, "$.resource.valueCodeableConcept.coding") & reads_concept,
               F.lit("Observation valueCodeableConcept.coding is not a list of objects")),
     )
 
@@ -135,23 +134,19 @@ def _observation_problem(r: Column) -> Column:
 def _first_problem(entries: Column) -> Column:
     """The first problem of a list of entries; NULL if there is none.
 
-    Reading a resource out of its entry copies it, so each is read once, in
-    a step before the one with the many checks.
+    Reading a resource out of its entry would copy it, so the checks go through the entry.
     """
-    read = F.transform(entries, lambda e: F.struct(fhir.is_object(e).alias("sound"), fhir.field(e, "$.resource").alias("resource")))
-    typed = F.transform(read, lambda x: F.struct(x["sound"].alias("sound"), x["resource"].alias("resource"),
-                                                 fhir.text(x["resource"], "$.resourceType").alias("type")))
-    return F.get(F.filter(F.transform(typed, lambda x: _entry_problem(x["sound"], x["resource"], x["type"])), lambda p: p.isNotNull()), 0)
+    typed = F.transform(entries, lambda e: F.struct(e.alias("entry"), fhir.text(e, "$.resource.resourceType").alias("type")))
+    return F.get(F.filter(F.transform(typed, lambda x: _entry_problem(x["entry"], x["type"])), lambda p: p.isNotNull()), 0)
 
 
-def _entry_problem(sound: Column, resource: Column, rtype: Column) -> Column:
+def _entry_problem(e: Column, rtype: Column) -> Column:
     return (
-        F.when(~sound, F.lit("entry is not an object"))
-        .when(resource.isNull(), F.lit(None).cast("string"))
-        .when(~fhir.is_object(resource), F.lit("resource is not an object"))
-        .when(rtype == "Patient", _patient_problem(resource))
-        .when(rtype == "Condition", _condition_problem(resource))
-        .when(rtype == "Observation", _observation_problem(resource))
+        F.when(~fhir.is_object(e), F.lit("entry is not an object"))
+        .when(fhir.bad_object(e, "$.resource"), F.lit("resource is not an object"))
+        .when(rtype == "Patient", _patient_problem(e))
+        .when(rtype == "Condition", _condition_problem(e))
+        .when(rtype == "Observation", _observation_problem(e))
     )
 
 

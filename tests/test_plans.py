@@ -7,6 +7,7 @@ import os
 import pytest
 
 from cairn.plans import jobs
+from cairn.plans.ingest import staged_items
 from cairn.session import apply_required_conf
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas",
@@ -56,6 +57,13 @@ def test_rolled_back_runs_are_pruned_at_planning(spark, small_dir, tmp_path):
     assert os.path.isdir(str(tmp_path / "wh" / "patients" / f"run_id={run}"))
 
 
+def test_staging_reads_each_shared_part_of_a_resource_once(spark):
+    files = spark.createDataFrame([("a.json", None, "{}", 0)], "path string, modified_at timestamp, content string, batch_no int")
+    plan = staged_items(files)._jdf.queryExecution().optimizedPlan().toJSON()
+    for name in ("birthDate", "onsetDateTime", "abatementDateTime", "effectiveDateTime"):
+        assert plan.count(f"$.{name}") == 1
+
+
 def test_tables_of_many_partitions_are_listed_by_few_tasks(spark, tmp_path):
     apply_required_conf(spark)
     for run in range(300):
