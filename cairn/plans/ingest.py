@@ -25,8 +25,11 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import partial
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -246,19 +249,26 @@ def first_violation(counts: dict[int, dict]) -> tuple[int, str] | None:
 
 def commit_batches(wh: Warehouse, staged: DataFrame, run_id: str, batches: list[int],
                    counts: dict[int, dict[str, int]], loaded_at: dt.datetime) -> None:
-    """Write the given batches to the three tables, then record them as committed."""
+    """Write the given batches to the three tables, then record them as committed.
+
+    Most of the time of a small write is its start, so the tables are written side by side.
+    """
     if not batches:
         return
     low, high = min(batches), max(batches)
     chosen = staged_kept(staged).filter(F.col("batch_no").between(low, high))
     if high - low + 1 != len(batches):
         chosen = chosen.filter(F.col("batch_no").isin(*batches))
+    writes = []
     for table in schemas.DATA_TABLES:
         if sum(counts[b][table] for b in batches) == 0:
             continue
         rows = batch_stamp(flatten.from_staged(chosen, table, carry=("batch_no",)),
                            run_id, loaded_at)
-        wh.write_batch(table, rows)
+        writes.append(partial(wh.write_batch, table, rows))
+    with ThreadPoolExecutor(len(schemas.DATA_TABLES)) as pool:
+        for written in [pool.submit(inheritable_thread_target(wh.spark)(write)) for write in writes]:
+            written.result()
     files = staged_files(staged).filter(F.col("batch_no").isin(*batches) if high - low + 1 != len(batches)
                                         else F.col("batch_no").between(low, high))
     wh.append("files_seen", files.select("path", F.lit(run_id).alias("run_id"), "batch_no", F.col("error").isNotNull().alias("failed"),

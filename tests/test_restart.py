@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import threading
 
 import pytest
 from pyspark.sql import functions as F
 
 from cairn.plans import jobs
-from cairn.plans.ingest import IngestOptions, ingest
+from cairn.plans.ingest import IngestOptions, commit_batches, committed, ingest, staged_ddl
 from cairn.session import scratch_path
 from cairn.sources.tables import Warehouse
 
@@ -113,3 +114,12 @@ def test_an_append_that_stops_shows_only_whole_tables(spark, monkeypatch):
         jobs.write_modes(spark, root, jobs.stamped_rows(files, RUN), "append")
     warehouse = Warehouse(spark, root)
     assert (warehouse.read("patients").count(), warehouse.read("conditions").count()) == (1, 0)
+
+
+def test_a_commit_writes_its_tables_side_by_side(spark, monkeypatch):
+    wh, together = Warehouse(spark, scratch_path(spark, "wh")), threading.Barrier(3)
+    monkeypatch.setattr(wh, "write_batch", lambda table, rows: together.wait(timeout=20))
+    staged = spark.createDataFrame([], staged_ddl())
+    counts = {0: {"files": 1, "patients": 1, "conditions": 1, "observations": 1}}
+    commit_batches(wh, staged, RUN, [0], counts, dt.datetime(2024, 1, 1))
+    assert committed(wh, RUN) == {0}
